@@ -79,17 +79,18 @@ def rule_mapping(values: DataFrame, rules: DataFrame, source: str, target: str)
 
 def apply_rules(
     df: DataFrame,
-    rules: DataFrame,
+    rules: DataFrame | Sequence[Row],
     source: str = "Department",
     target: str = "DepartmentName",
     keep_unmatched: bool = False,
 ) -> DataFrame:
     """Add the standard name of each row; rows without a match are dropped unless kept.
 
-    With a bounded rule set this is a projection in the same stage as the scan; otherwise a
-    join against the per-name mapping (which adaptive execution broadcasts when it is small).
+    `rules` is a rule DataFrame, or rule rows already read. With a bounded rule set this is a
+    projection in the same stage as the scan; otherwise a join against the per-name mapping
+    (which adaptive execution broadcasts when it is small).
     """
-    rows = collect_bounded_rules(rules)
+    rows = list(rules) if not isinstance(rules, DataFrame) else collect_bounded_rules(rules)
     if rows is not None:
         out = df.withColumn(target, recode(F.col(source), rows))
         return out if keep_unmatched else out.filter(F.col(target).isNotNull())

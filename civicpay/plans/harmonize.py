@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicpay.operators.relational import sorted_domain, union_all
-from civicpay.operators.rules import apply_rules, rule_matches, select_rules
+from civicpay.operators.rules import MAX_INLINE_RULES, RULE_COLUMNS, apply_rules, collect_bounded_rules, select_rules
 from civicpay.plans import cleaning
 from civicpay.plans.cleaning import CLEANED_SOURCES_SQL
 from civicpay.sources import tables
@@ -28,37 +28,62 @@ NYC = "NYC"
 COMBINED_COLUMNS = ("City", "DepartmentName", "Title", "Salary")
 
 
-def harmonize_rows(cleaned: DataFrame, rules: DataFrame, city: str, rule_set: str = AS_PUBLISHED) -> DataFrame:
-    """Standard department name for each cleaned row; unmatched and null departments dropped."""
-    named = apply_rules(cleaned, select_rules(rules, rule_set, city), "Department", "DepartmentName")
+def harmonize_rows(
+    cleaned: DataFrame, rules: DataFrame, city: str, rule_set: str = AS_PUBLISHED, rule_rows: list | None = None
+) -> DataFrame:
+    """Standard department name for each cleaned row; unmatched and null departments dropped.
+
+    `rule_rows` may carry the rule set's rows already read (see `read_rule_set`).
+    """
+    if rule_rows is not None:
+        chosen = [r for r in rule_rows if r["city"] == city]
+    else:
+        chosen = select_rules(rules, rule_set, city)
+    named = apply_rules(cleaned, chosen, "Department", "DepartmentName")
     return named.select("DepartmentName", "Title", "Salary")
 
 
+def read_rule_set(rules: DataFrame, rule_set: str) -> list | None:
+    """All cities' rows of one rule set in one small read, or None beyond the inline bound."""
+    one_set = rules.filter(F.col("rule_set") == F.lit(rule_set)).select("city", *RULE_COLUMNS)
+    return collect_bounded_rules(one_set, 2 * MAX_INLINE_RULES)
+
+
 def combine(frames: dict[str, DataFrame]) -> DataFrame:
     """Tag each city's harmonized rows with the city and stack them, repeats kept."""
     tagged = [df.select(F.lit(city).alias("City"), "DepartmentName", "Title", "Salary") for city, df in frames.items()]
     return union_all(*tagged)
 
 
-def harmonized_chicago_rows(spark: SparkSession, data_dir: str, rule_set: str = AS_PUBLISHED) -> DataFrame:
+def harmonized_chicago_rows(
+    spark: SparkSession, data_dir: str, rule_set: str = AS_PUBLISHED, rule_rows: list | None = None
+) -> DataFrame:
     rules = tables.department_rules(spark, data_dir)
-    return harmonize_rows(cleaning.clean_chicago(spark, data_dir), rules, CHICAGO, rule_set)
+    if rule_rows is None:
+        rule_rows = read_rule_set(rules, rule_set)
+    return harmonize_rows(cleaning.clean_chicago(spark, data_dir), rules, CHICAGO, rule_set, rule_rows)
 
 
-def harmonized_nyc_rows(spark: SparkSession, data_dir: str, rule_set: str = AS_PUBLISHED) -> DataFrame:
+def harmonized_nyc_rows(
+    spark: SparkSession, data_dir: str, rule_set: str = AS_PUBLISHED, rule_rows: list | None = None
+) -> DataFrame:
     rules = tables.department_rules(spark, data_dir)
-    return harmonize_rows(cleaning.clean_nyc_2019(spark, data_dir), rules, NYC, rule_set)
+    if rule_rows is None:
+        rule_rows = read_rule_set(rules, rule_set)
+    return harmonize_rows(cleaning.clean_nyc_2019(spark, data_dir), rules, NYC, rule_set, rule_rows)
 
 
 def combined_rows(spark: SparkSession, data_dir: str, rule_set: str = AS_PUBLISHED) -> DataFrame:
     """The combined table (City, DepartmentName, Title, Salary) as a lazy plan.
 
-    Kept lazy so a later `City` filter removes the other city's branch of the union entirely.
+    The rule set is read once for both cities. The plan stays lazy so a later `City` filter
+    removes the other city's branch of the union entirely.
     """
+    rule_rows = read_rule_set(tables.department_rules(spark, data_dir), rule_set)
     return combine(
         {
-            NYC: harmonized_nyc_rows(spark, data_dir, rule_set),
-            CHICAGO: harmonized_chicago_rows(spark, data_dir, rule_set),
+            NYC: harmonized_nyc_rows(spark, data_dir, rule_set, rule_rows),
+            CHICAGO: harmonized_chicago_rows(spark, data_dir, rule_set, rule_rows),
         }
     )
 
