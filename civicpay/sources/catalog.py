@@ -8,8 +8,10 @@ and rerunning it publishes a fresh complete version. A rerun replaces, never app
 Partitioned tables are created with partitions discovered from the files, so the same switch
 covers them; one partition can be replaced in place with dynamic partition overwrite.
 
-Superseded versions written earlier in the same process are removed after the switch; versions
-from earlier runs are left for the storage's own retention policy.
+A DataFrame read from a table keeps reading the version it resolved, so superseded versions are
+not removed at once: of the versions this process wrote for a table, the newest
+`retained_versions` are kept and older ones are removed. Versions from earlier runs are left for
+the storage's own retention policy.
 """
 
 from __future__ import annotations
@@ -21,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_DATABASE = "civicpay"
 
-# Version directories this process wrote and currently owns.
-_WRITTEN_HERE: set[str] = set()
+# Version directories this process wrote and still owns, per table, oldest first.
+_WRITTEN_HERE: dict[str, list[str]] = {}
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -36,12 +38,17 @@ def _qualify(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(jpath).toString().rstrip("/")
 
 
-def _remove_own_version(spark: SparkSession, path: str) -> None:
-    key = _qualify(spark, path)
-    if key in _WRITTEN_HERE:
-        fs, jpath = _hadoop_fs(spark, key)
+def _prune_own_versions(spark: SparkSession, table_key: str, keep: int) -> None:
+    """Remove all but the newest `keep` version directories this process wrote for a table."""
+    versions = _WRITTEN_HERE.get(table_key, [])
+    while len(versions) > keep:
+        old = versions.pop(0)
+        fs, jpath = _hadoop_fs(spark, old)
         fs.delete(jpath, True)
-        _WRITTEN_HERE.discard(key)
+
+
+def _fields(df: DataFrame) -> set[tuple[str, str]]:
+    return {(f.name, f.dataType.simpleString()) for f in df.schema.fields}
 
 
 def _ddl(df: DataFrame) -> str:
@@ -51,10 +58,13 @@ def _ddl(df: DataFrame) -> str:
 class Publisher:
     """Writes DataFrames as catalog tables in one database, plus header CSV copies."""
 
-    def __init__(self, spark: SparkSession, root: str, database: str = DEFAULT_DATABASE):
+    def __init__(
+        self, spark: SparkSession, root: str, database: str = DEFAULT_DATABASE, retained_versions: int = 2
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        self.retained_versions = max(1, retained_versions)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
     @classmethod
@@ -92,7 +102,7 @@ class Publisher:
 
     def new_version_dir(self, name: str) -> str:
         path = _qualify(self.spark, f"{self.table_dir(name)}/v-{uuid.uuid4().hex}")
-        _WRITTEN_HERE.add(path)
+        _WRITTEN_HERE.setdefault(self.qualified(name), []).append(path)
         return path
 
     def publish(
@@ -118,20 +128,16 @@ class Publisher:
         """Point table `name` at a complete version directory."""
         q = self.qualified(name)
         previous = self.location(name)
-        if previous is not None and self.read(name).schema.simpleString() != df.schema.simpleString():
+        if previous is not None and _fields(self.read(name)) != _fields(df):
+            # A new schema needs a new table definition; the old files are left in place.
             self.spark.sql(f"DROP TABLE {q}")
-            previous_dropped = previous
             previous = None
-        else:
-            previous_dropped = None
         if previous is None:
             self._create(name, path, df, partition_by)
         else:
             self.spark.sql(f"ALTER TABLE {q} SET LOCATION '{path}'")
         self.spark.catalog.refreshTable(q)
-        for old in (previous, previous_dropped):
-            if old is not None and _qualify(self.spark, old) != _qualify(self.spark, path):
-                _remove_own_version(self.spark, old)
+        _prune_own_versions(self.spark, q, self.retained_versions)
 
     def _create(self, name: str, path: str, df: DataFrame, partition_by: Sequence[str]) -> None:
         q = self.qualified(name)
