@@ -58,8 +58,12 @@ def recode(value: Column, rules: Sequence[Row | dict]) -> Column:
     return expr if expr is not None else F.lit(None).cast("string")
 
 
-def collect_bounded_rules(rules: DataFrame, limit: int = MAX_INLINE_RULES) -> list[Row] | None:
-    """The rule rows when there are at most `limit` of them, else None (never more than limit+1 read)."""
+def collect_bounded_rules(rules: DataFrame, limit: int | None = None) -> list[Row] | None:
+    """The rule rows when there are at most `limit` (default `MAX_INLINE_RULES`), else None.
+
+    Never reads more than limit + 1 rows.
+    """
+    limit = MAX_INLINE_RULES if limit is None else limit
     rows = rules.limit(limit + 1).collect()
     return rows if len(rows) <= limit else None
 

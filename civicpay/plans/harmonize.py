@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicpay.operators.relational import sorted_domain, union_all
-from civicpay.operators.rules import MAX_INLINE_RULES, RULE_COLUMNS, apply_rules, collect_bounded_rules, select_rules
+from civicpay.operators import rules as rule_ops
+from civicpay.operators.rules import RULE_COLUMNS, apply_rules, collect_bounded_rules, select_rules
 from civicpay.plans import cleaning
 from civicpay.plans.cleaning import CLEANED_SOURCES_SQL
 from civicpay.sources import tables
@@ -46,7 +47,13 @@ def harmonize_rows(
 def read_rule_set(rules: DataFrame, rule_set: str) -> list | None:
     """All cities' rows of one rule set in one small read, or None beyond the inline bound."""
     one_set = rules.filter(F.col("rule_set") == F.lit(rule_set)).select("city", *RULE_COLUMNS)
-    return collect_bounded_rules(one_set, 2 * MAX_INLINE_RULES)
+    rows = collect_bounded_rules(one_set, 2 * rule_ops.MAX_INLINE_RULES)
+    if rows is None:
+        return None
+    per_city: dict[str, int] = {}
+    for r in rows:
+        per_city[r["city"]] = per_city.get(r["city"], 0) + 1
+    return rows if max(per_city.values(), default=0) <= rule_ops.MAX_INLINE_RULES else None
 
 
 def combine(frames: dict[str, DataFrame]) -> DataFrame:
