@@ -21,6 +21,7 @@ from civicpay.plans import cleaning, cohorts, dashboard, harmonize
 from civicpay.plans.profiling import profile_sources
 from civicpay.sources import tables
 from civicpay.sources.catalog import Publisher
+from civicpay.sources.files import read_csv
 from civicpay.sources.staging import materialize
 
 StepCallback = Callable[[str], None]
@@ -85,6 +86,20 @@ def ingest_raw_extracts(spark: SparkSession, data_dir: str, publisher: Publisher
     return union_all(*summaries)
 
 
+def ingest_csv_extracts(spark: SparkSession, csv_dir: str, publisher: Publisher | None = None) -> DataFrame:
+    """Check and land header CSV extracts (`{name}.csv` files or folders) as Parquet tables.
+
+    Every column is read as text by header name. Postings hold quoted line breaks in their
+    free-text fields and are read as multi-line records; payroll files stay splittable.
+    """
+    pub = _publisher(spark, publisher)
+    summaries = []
+    for name in tables.RAW_EXTRACTS:
+        raw = read_csv(spark, f"{csv_dir.rstrip('/')}/{name}.csv", multiline=name == tables.NYC_POSTINGS)
+        summaries.append(land_extract(pub, raw, name, REQUIRED_COLUMNS[name]))
+    return union_all(*summaries)
+
+
 # Cleaning job ----------------------------------------------------------------------------------
 
 

@@ -21,6 +21,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from civicpay.sources.files import write_csv
+
 DEFAULT_DATABASE = "civicpay"
 
 # Version directories this process wrote and still owns, per table, oldest first.
@@ -176,7 +178,7 @@ class Publisher:
 
     def export_csv(self, df: DataFrame, name: str) -> None:
         """Header CSV copy of a published table, replacing the previous copy."""
-        df.write.mode("overwrite").option("header", True).csv(self.csv_dir(name))
+        write_csv(df, self.csv_dir(name), mode="overwrite")
 
     def export_text(self, df: DataFrame, name: str) -> str:
         """Text copy (one line per row) of a single string column; returns its directory."""

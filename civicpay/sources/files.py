@@ -8,19 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 def read_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Read a header CSV file or directory of parts; every column is text.
 
-    Columns are bound by header name, never by position, and no types are inferred. Set
-    `multiline` for extracts whose quoted fields hold line breaks (job descriptions); payroll
-    files leave it off so large files still split across tasks.
+    Columns are bound by header name, never by position, and no types are inferred. Quotes
+    inside quoted fields are doubled (RFC 4180). Set `multiline` for extracts whose quoted
+    fields hold line breaks (job descriptions); payroll files leave it off so large files still
+    split across tasks.
     """
-    reader = spark.read.option("header", True).option("inferSchema", False)
+    reader = spark.read.option("header", True).option("inferSchema", False).option("escape", '"')
     if multiline:
-        reader = reader.option("multiLine", True).option("escape", '"')
+        reader = reader.option("multiLine", True)
     return reader.csv(path)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write header CSV parts; by default fail if the path exists."""
-    df.write.mode(mode).option("header", True).csv(path)
+    """Write header CSV parts (quotes doubled, RFC 4180); by default fail if the path exists."""
+    df.write.mode(mode).option("header", True).option("escape", '"').csv(path)
 
 
 def write_text(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
