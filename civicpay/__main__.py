@@ -25,6 +25,7 @@ from civicpay.plans import (
     postings,
     profiling,
     trends,
+    workforce,
 )
 from civicpay.sources.catalog import DEFAULT_DATABASE, Publisher
 
@@ -39,7 +40,7 @@ JOBS = {
     "quarantine": jobs.quarantine_bad_payroll_rows,
 }
 
-QUERY_MODULES = (cleaning, cohorts, comparisons, dashboard, estimates, harmonize, postings, profiling, trends)
+QUERY_MODULES = (cleaning, cohorts, comparisons, dashboard, estimates, harmonize, postings, profiling, trends, workforce)
 
 
 def find_query(name: str):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import decimal
 import math
 
 import duckdb
@@ -28,6 +29,8 @@ def _cell(v) -> str:
         return str([_cell(x) for x in list(v)])
     if hasattr(v, "item"):
         v = v.item()
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return "None"
