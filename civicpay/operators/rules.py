@@ -58,6 +58,33 @@ def recode(value: Column, rules: Sequence[Row | dict]) -> Column:
     return expr if expr is not None else F.lit(None).cast("string")
 
 
+def sql_literal(text: str) -> str:
+    """A Spark SQL string literal for any text (backslashes and quotes escaped)."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def recode_sql(column: str, rules: Sequence[Row | dict]) -> Column:
+    """`recode` of a named column, compiled as one SQL CASE expression.
+
+    Equivalent to `recode(F.col(column), rules)`, built in one call instead of one per clause.
+    """
+    ordered = sorted(rules, key=lambda r: (r["rule_order"], r["rule_id"]))
+    ref = "`" + column.replace("`", "``") + "`"
+    branches = []
+    for r in ordered:
+        kind, pattern, name = r["match_kind"], r["pattern"], r["standard_name"]
+        if kind == "equals":
+            cond = f"{ref} = {sql_literal(pattern)}"
+        elif kind == "contains":
+            cond = f"contains({ref}, {sql_literal(pattern)})"
+        else:
+            raise ValueError(f"unknown match_kind {kind!r} in rule {r['rule_id']}")
+        branches.append(f"WHEN {cond} THEN {sql_literal(name)}")
+    if not branches:
+        return F.lit(None).cast("string")
+    return F.expr("CASE " + " ".join(branches) + " END")
+
+
 def collect_bounded_rules(rules: DataFrame, limit: int | None = None) -> list[Row] | None:
     """The rule rows when there are at most `limit` (default `MAX_INLINE_RULES`), else None.
 
@@ -96,7 +123,7 @@ def apply_rules(
     """
     rows = list(rules) if not isinstance(rules, DataFrame) else collect_bounded_rules(rules)
     if rows is not None:
-        out = df.withColumn(target, recode(F.col(source), rows))
+        out = df.withColumn(target, recode_sql(source, rows))
         return out if keep_unmatched else out.filter(F.col(target).isNotNull())
     mapping = rule_mapping(df, rules, source, target)
     return df.join(mapping, source, "left" if keep_unmatched else "inner")

@@ -44,6 +44,19 @@ def harmonize_rows(
     return named.select("DepartmentName", "Title", "Salary")
 
 
+# Rule rows already read, by (fingerprint of the rule files, rule set, inline bound).
+_RULE_ROWS: dict[tuple[str, str, int], list | None] = {}
+
+
+def cached_rule_set(spark: SparkSession, data_dir: str, rule_set: str) -> list | None:
+    """`read_rule_set` of a data folder's rule table, read again only when its files change."""
+    fingerprint = tables.input_fingerprint(spark, data_dir, (tables.DEPARTMENT_RULES,))
+    key = (fingerprint, rule_set, rule_ops.MAX_INLINE_RULES)
+    if key not in _RULE_ROWS:
+        _RULE_ROWS[key] = read_rule_set(tables.department_rules(spark, data_dir), rule_set)
+    return _RULE_ROWS[key]
+
+
 def read_rule_set(rules: DataFrame, rule_set: str) -> list | None:
     """All cities' rows of one rule set in one small read, or None beyond the inline bound."""
     one_set = rules.filter(F.col("rule_set") == F.lit(rule_set)).select("city", *RULE_COLUMNS)
@@ -67,7 +80,7 @@ def harmonized_chicago_rows(
 ) -> DataFrame:
     rules = tables.department_rules(spark, data_dir)
     if rule_rows is None:
-        rule_rows = read_rule_set(rules, rule_set)
+        rule_rows = cached_rule_set(spark, data_dir, rule_set)
     return harmonize_rows(cleaning.clean_chicago(spark, data_dir), rules, CHICAGO, rule_set, rule_rows)
 
 
@@ -76,7 +89,7 @@ def harmonized_nyc_rows(
 ) -> DataFrame:
     rules = tables.department_rules(spark, data_dir)
     if rule_rows is None:
-        rule_rows = read_rule_set(rules, rule_set)
+        rule_rows = cached_rule_set(spark, data_dir, rule_set)
     return harmonize_rows(cleaning.clean_nyc_2019(spark, data_dir), rules, NYC, rule_set, rule_rows)
 
 
@@ -86,7 +99,7 @@ def combined_rows(spark: SparkSession, data_dir: str, rule_set: str = AS_PUBLISH
     The rule set is read once for both cities. The plan stays lazy so a later `City` filter
     removes the other city's branch of the union entirely.
     """
-    rule_rows = read_rule_set(tables.department_rules(spark, data_dir), rule_set)
+    rule_rows = cached_rule_set(spark, data_dir, rule_set)
     return combine(
         {
             NYC: harmonized_nyc_rows(spark, data_dir, rule_set, rule_rows),

@@ -48,6 +48,7 @@ REQUIRED_COLUMNS = {
 }
 
 CLEANED_DATASETS = ("chicago", "nyc", "nyc_history", "nyc_jobs")
+COMPARISON_INPUTS = (tables.NYC_PAYROLL, tables.CHICAGO_PAYROLL, tables.DEPARTMENT_RULES)
 ALL_SOURCES_COLUMNS = ("dataset", "Year", "Department", "Title", "Salary")
 
 
@@ -129,6 +130,7 @@ def run_cleaning_job(
     partitioned by Year.
     """
     pub = _publisher(spark, publisher)
+    source = tables.input_fingerprint(spark, data_dir, tables.RAW_EXTRACTS)
     raw_nyc = tables.nyc_payroll(spark, data_dir)
     staged = materialize(
         raw_nyc.filter(cleaning.nyc_keep()).select(
@@ -138,13 +140,15 @@ def run_cleaning_job(
     )
     _done(on_step, "read_nyc_payroll")
     out = {}
-    out["nyc_history"] = pub.publish(staged.drop("in_year"), "nyc_history", partition_by=("Year",))
+    out["nyc_history"] = pub.publish(staged.drop("in_year"), "nyc_history", partition_by=("Year",), source=source)
     _done(on_step, "nyc_history")
-    out["nyc"] = pub.publish(staged.filter(F.col("in_year")).select("Department", "Title", "Salary"), "nyc")
+    out["nyc"] = pub.publish(
+        staged.filter(F.col("in_year")).select("Department", "Title", "Salary"), "nyc", source=source
+    )
     _done(on_step, "nyc")
-    out["chicago"] = pub.publish(cleaning.clean_chicago(spark, data_dir), "chicago")
+    out["chicago"] = pub.publish(cleaning.clean_chicago(spark, data_dir), "chicago", source=source)
     _done(on_step, "chicago")
-    out["nyc_jobs"] = pub.publish(cleaning.clean_nyc_postings(spark, data_dir), "nyc_jobs")
+    out["nyc_jobs"] = pub.publish(cleaning.clean_nyc_postings(spark, data_dir), "nyc_jobs", source=source)
     _done(on_step, "nyc_jobs")
     return {k: out[k] for k in CLEANED_DATASETS}
 
@@ -214,6 +218,7 @@ def run_comparison_job(
     once per city.
     """
     pub = _publisher(spark, publisher)
+    source = tables.input_fingerprint(spark, data_dir, COMPARISON_INPUTS)
     out = {}
     out["chicago_departments_cleaned"] = pub.publish(
         harmonize.harmonize_chicago(spark, data_dir), "chicago_departments_cleaned"
@@ -223,7 +228,7 @@ def run_comparison_job(
     combined = harmonize.combine(
         {harmonize.NYC: out["nyc_departments_cleaned"], harmonize.CHICAGO: out["chicago_departments_cleaned"]}
     )
-    out["combined"] = pub.publish(combined, "combined")
+    out["combined"] = pub.publish(combined, "combined", source=source)
     _done(on_step, "combine")
     out["departments"] = pub.publish(sorted_domain(out["combined"], "City", "DepartmentName"), "departments")
     officers = cohorts.officer_rows(out["combined"])
@@ -242,7 +247,8 @@ def compare_cities(spark: SparkSession, data_dir: str, publisher: Publisher | No
 def combine_cities(spark: SparkSession, data_dir: str, publisher: Publisher | None = None) -> DataFrame:
     """Harmonized rows of both cities tagged with the city, published as `combined`."""
     pub = _publisher(spark, publisher)
-    return pub.publish(harmonize.combined_rows(spark, data_dir), "combined")
+    source = tables.input_fingerprint(spark, data_dir, COMPARISON_INPUTS)
+    return pub.publish(harmonize.combined_rows(spark, data_dir), "combined", source=source)
 
 
 # Dashboard -------------------------------------------------------------------------------------
@@ -315,11 +321,17 @@ def dashboard_worksheets(combined: DataFrame, history: DataFrame, jobs: DataFram
 
 
 def refresh_dashboard(spark: SparkSession, data_dir: str, publisher: Publisher | None = None) -> DataFrame:
-    """Republish the cleaned and combined tables from the extracts, then recompute all
-    seventeen worksheets from those published tables and publish them as one table."""
+    """Recompute all seventeen worksheets from the published tables and publish them as one.
+
+    The cleaned and combined tables are reused when they were published from the same input
+    files; otherwise the cleaning and comparison jobs republish them first.
+    """
     pub = _publisher(spark, publisher)
-    run_cleaning_job(spark, data_dir, pub)
-    run_comparison_job(spark, data_dir, pub)
+    cleaned = tables.input_fingerprint(spark, data_dir, tables.RAW_EXTRACTS)
+    if any(pub.built_from(t) != cleaned for t in ("nyc_history", "nyc_jobs")):
+        run_cleaning_job(spark, data_dir, pub)
+    if pub.built_from("combined") != tables.input_fingerprint(spark, data_dir, COMPARISON_INPUTS):
+        run_comparison_job(spark, data_dir, pub)
     sheets = dashboard_worksheets(pub.read("combined"), pub.read("nyc_history"), pub.read("nyc_jobs"))
     return pub.publish(union_all(*sheets.values()), "dashboard")
 

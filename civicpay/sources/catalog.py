@@ -98,6 +98,14 @@ class Publisher:
                 return r.data_type
         return None
 
+    def built_from(self, name: str) -> str | None:
+        """The `source` a table was last published with, or None."""
+        if not self.exists(name):
+            return None
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)} ('civicpay.source')").collect()
+        value = rows[0].value if rows else None
+        return value or None
+
     def read(self, name: str) -> DataFrame:
         """Scan a published table."""
         return self.spark.table(self.qualified(name))
@@ -113,14 +121,21 @@ class Publisher:
         name: str,
         partition_by: Sequence[str] = (),
         csv: bool = True,
+        source: str | None = None,
     ) -> DataFrame:
-        """Publish `df` as table `name` (atomically replacing it) and return the table."""
+        """Publish `df` as table `name` (atomically replacing it) and return the table.
+
+        `source` names the inputs the table was built from (see `tables.input_fingerprint`);
+        it is stored as a table property and read back by `built_from`.
+        """
         path = self.new_version_dir(name)
         writer = df.write.format("parquet").mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
         self.point_to(name, path, df, partition_by)
+        q = self.qualified(name)
+        self.spark.sql(f"ALTER TABLE {q} SET TBLPROPERTIES ('civicpay.source' = '{source or ''}')")
         out = self.read(name).select(*df.columns)
         if csv:
             self.export_csv(out, name)

@@ -7,7 +7,10 @@ times), so reading never fails on dirty values; cleaning casts once.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 NYC_PAYROLL = "nyc_payroll"
 CHICAGO_PAYROLL = "chicago_payroll"
@@ -22,9 +25,24 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Schemas already read from Parquet footers, by (path, fingerprint of its files).
+_SCHEMAS: dict[tuple[str, str], StructType] = {}
+
+
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan one table; Catalyst prunes columns and pushes filters into the Parquet reader."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Scan one table; Catalyst prunes columns and pushes filters into the Parquet reader.
+
+    The schema is read from the files once and reused while the files are unchanged, which
+    spares a footer read on the driver each time a plan is built.
+    """
+    path = table_path(data_dir, name)
+    key = (path, input_fingerprint(spark, data_dir, (name,)))
+    schema = _SCHEMAS.get(key)
+    if schema is None:
+        df = spark.read.parquet(path)
+        _SCHEMAS[key] = df.schema
+        return df
+    return spark.read.schema(schema).parquet(path)
 
 
 def nyc_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +59,29 @@ def nyc_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def department_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_source(spark, data_dir, DEPARTMENT_RULES)
+
+
+def input_fingerprint(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> str:
+    """A digest of the files behind the tables: paths, sizes and modification times.
+
+    Read from the file system's metadata on the driver (no Spark job, no data read). Equal
+    fingerprints mean the same input files, so results built from them can be reused.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    digest = hashlib.sha256()
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        fs = path.getFileSystem(conf)
+        digest.update(name.encode())
+        if not fs.exists(path):
+            digest.update(b"missing")
+            continue
+        files = fs.listFiles(path, True)
+        entries = []
+        while files.hasNext():
+            st = files.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+        for e in sorted(entries):
+            digest.update(e.encode())
+    return digest.hexdigest()

@@ -138,3 +138,15 @@ def test_dashboard_refresh_matches_each_worksheet_query(spark, publisher, sf001)
         assert (got[k] is None and v is None) or abs(got[k] - v) < 1e-6 * max(1.0, abs(v))
     high = {(r.DepartmentName, r.Title, r.value) for r in sheets.filter(F.col("worksheet") == "highest_paid_nyc").collect()}
     assert high == {(r.DepartmentName, r.Title, float(r.Salary)) for r in dashboard.highest_paid_nyc(spark, sf001).collect()}
+
+
+def test_dashboard_reuses_tables_built_from_the_same_files(spark, publisher, fixture_dir, sf001):
+    jobs.run_cleaning_job(spark, fixture_dir, publisher)
+    jobs.run_comparison_job(spark, fixture_dir, publisher)
+    before = publisher.location("combined")
+    jobs.refresh_dashboard(spark, fixture_dir, publisher)
+    assert publisher.location("combined") == before
+    # Other input files: the tables are rebuilt from them.
+    jobs.refresh_dashboard(spark, sf001, publisher)
+    assert publisher.location("combined") != before
+    assert publisher.read("combined").count() == harmonize.combined_rows(spark, sf001).count()

@@ -106,3 +106,17 @@ def test_harmonize_keeps_repeats_and_null_salaries(spark, rules):
     )
     got = harmonize_rows(rows, rules, "Chicago").collect()
     assert [tuple(r) for r in got] == [("POLICE", "OFFICER", None), ("POLICE", "OFFICER", None)]
+
+
+def test_sql_compiled_rules_equal_column_rules(spark):
+    # Invented rules and names with quotes, backslashes and backticks.
+    rules = [
+        {"rule_id": 1, "rule_order": 2, "match_kind": "contains", "pattern": "O'BRIEN", "standard_name": "IT'S"},
+        {"rule_id": 2, "rule_order": 1, "match_kind": "equals", "pattern": "A\\B", "standard_name": "BACK\\SLASH"},
+        {"rule_id": 3, "rule_order": 3, "match_kind": "contains", "pattern": "`", "standard_name": "TICK"},
+    ]
+    names = spark.createDataFrame([("X O'BRIEN Y",), ("A\\B",), ("a`b",), ("none",), (None,)], "`odd name` string")
+    got = names.select(
+        rule_ops.recode_sql("odd name", rules).alias("sql"), rule_ops.recode(F.col("odd name"), rules).alias("col")
+    ).collect()
+    assert [r.sql for r in got] == [r.col for r in got] == ["IT'S", "BACK\\SLASH", "TICK", None, None]
