@@ -234,7 +234,7 @@ def run_comparison_job(
     officers = cohorts.officer_rows(out["combined"])
     cohorts.publish_officer_tables(pub, officers)
     _done(on_step, "officers")
-    cohorts.publish_officer_stats(pub, cohorts.officer_stats(officers))
+    cohorts.publish_officer_stats(pub, materialize(cohorts.officer_stats(officers)))
     _done(on_step, "officer_stats")
     return out
 
