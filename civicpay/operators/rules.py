@@ -63,13 +63,8 @@ def sql_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def recode_sql(column: str, rules: Sequence[Row | dict]) -> Column:
-    """`recode` of a named column, compiled as one SQL CASE expression.
-
-    Equivalent to `recode(F.col(column), rules)`, built in one call instead of one per clause.
-    """
+def _case_sql(ref: str, rules: Sequence[Row | dict]) -> str | None:
     ordered = sorted(rules, key=lambda r: (r["rule_order"], r["rule_id"]))
-    ref = "`" + column.replace("`", "``") + "`"
     branches = []
     for r in ordered:
         kind, pattern, name = r["match_kind"], r["pattern"], r["standard_name"]
@@ -80,9 +75,34 @@ def recode_sql(column: str, rules: Sequence[Row | dict]) -> Column:
         else:
             raise ValueError(f"unknown match_kind {kind!r} in rule {r['rule_id']}")
         branches.append(f"WHEN {cond} THEN {sql_literal(name)}")
-    if not branches:
+    return "CASE " + " ".join(branches) + " END" if branches else None
+
+
+def _column_ref(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
+
+
+def recode_sql(column: str, rules: Sequence[Row | dict]) -> Column:
+    """`recode` of a named column, compiled as one SQL CASE expression.
+
+    Equivalent to `recode(F.col(column), rules)`, built in one call instead of one per clause.
+    """
+    case = _case_sql(_column_ref(column), rules)
+    return F.expr(case) if case else F.lit(None).cast("string")
+
+
+def recode_once(column: str, rules: Sequence[Row | dict]) -> Column:
+    """`recode_sql` evaluated once per row, also where a filter on its result is pushed down.
+
+    A filter on the standard name is pushed below the projection that cleans the source name,
+    and Catalyst then repeats the cleanup expression inside every CASE branch of the filter.
+    Binding the cleaned name once, as the element of a one-element `transform`, keeps the
+    cleanup to one evaluation per row.
+    """
+    case = _case_sql("rule_input", rules)
+    if case is None:
         return F.lit(None).cast("string")
-    return F.expr("CASE " + " ".join(branches) + " END")
+    return F.expr(f"transform(array({_column_ref(column)}), rule_input -> {case})[0]")
 
 
 def collect_bounded_rules(rules: DataFrame, limit: int | None = None) -> list[Row] | None:
@@ -123,7 +143,7 @@ def apply_rules(
     """
     rows = list(rules) if not isinstance(rules, DataFrame) else collect_bounded_rules(rules)
     if rows is not None:
-        out = df.withColumn(target, recode_sql(source, rows))
+        out = df.withColumn(target, recode_once(source, rows))
         return out if keep_unmatched else out.filter(F.col(target).isNotNull())
     mapping = rule_mapping(df, rules, source, target)
     return df.join(mapping, source, "left" if keep_unmatched else "inner")
