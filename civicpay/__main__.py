@@ -4,7 +4,7 @@
     python -m civicpay query avg_salary_by_department --data /data/extracts --show 50
 
 The Spark session comes from the submitting environment (master, memory, warehouse, checkpoint
-folder); only the application name is set here.
+folder); `civicpay.session` fills in recommended settings the environment leaves unset.
 """
 
 from __future__ import annotations
@@ -12,8 +12,6 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import SparkSession
-
 from civicpay.plans import (
     cleaning,
     cohorts,
@@ -27,6 +25,7 @@ from civicpay.plans import (
     trends,
     workforce,
 )
+from civicpay.session import build_session
 from civicpay.sources.catalog import DEFAULT_DATABASE, Publisher
 
 JOBS = {
@@ -65,7 +64,7 @@ def main(argv: list[str] | None = None) -> int:
     q.add_argument("--show", type=int, default=20)
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"civicpay-{args.command}").getOrCreate()
+    spark = build_session(f"civicpay-{args.command}")
     if args.command == "query":
         find_query(args.name)(spark, args.data).show(args.show, truncate=False)
         return 0
