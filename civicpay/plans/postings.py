@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicpay.functions.dates import four_digit_year, leading_us_date, parse_version_time, year_of
+from civicpay.functions.dates import leading_us_date, parse_version_time, year_of
 from civicpay.operators.latest import newest_per_key
 from civicpay.sources import tables
 from civicpay.sources.catalog import Publisher

@@ -13,7 +13,7 @@ from civicpay.functions.dates import four_digit_year
 from civicpay.plans import cleaning
 from civicpay.plans.cleaning import CLEANED_SOURCES_SQL
 from civicpay.plans.dashboard import BUDGET_BY_YEAR_SQL, budget_by_year
-from civicpay.plans.postings import MERGE_POSTINGS_SQL, NEWEST_POSTINGS_SQL
+from civicpay.plans.postings import NEWEST_POSTINGS_SQL
 
 POSTED_VS_PAID_YEAR = "2019"
 

@@ -21,7 +21,7 @@ from civicpay.functions.dates import four_digit_year, parse_version_time
 from civicpay.functions.text import clean_text
 from civicpay.plans import cleaning
 from civicpay.plans.cleaning import ASCII_TRIM_SQL
-from civicpay.plans.postings import NEWEST_POSTINGS_SQL, POSTING_KEYS
+from civicpay.plans.postings import POSTING_KEYS
 from civicpay.sources import tables
 
 MONEY = "decimal(18,2)"

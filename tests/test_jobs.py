@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from civicpay.plans import cleaning, cohorts, dashboard, harmonize, jobs, postings, profiling
+from civicpay.plans import cleaning, dashboard, harmonize, jobs, postings, profiling
 from tests.fixture_tables import NYC_ROWS, nyc_frame, postings_frame, write_data_dir
 from tests.oracle_support import same_rows
 

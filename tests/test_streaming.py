@@ -9,7 +9,6 @@ import shutil
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from civicpay.plans import cleaning, postings
 from civicpay.streaming import payroll, postings as streaming_postings
