@@ -158,7 +158,7 @@ def raw_column_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-# Reference SQL (DuckDB) ---------------------------------------------------------------------
+# Expected answers as DuckDB SQL ---------------------------------------------------------
 # The views are named after the raw tables. Text trimming removes ASCII white space only.
 
 ASCII_TRIM_SQL = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"

@@ -157,7 +157,7 @@ def avg_posted_salary_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return posted_by_year(cleaning.clean_nyc_postings(spark, data_dir))
 
 
-# Reference SQL (DuckDB) ---------------------------------------------------------------------
+# Expected answers as DuckDB SQL ---------------------------------------------------------
 
 AVG_SALARY_BY_CITY_SQL = COMBINED_SQL + "SELECT City, avg(Salary) AS avg_salary FROM combined GROUP BY City"
 MAX_SALARY_BY_CITY_SQL = COMBINED_SQL + "SELECT City, max(Salary) AS max_salary FROM combined GROUP BY City"

@@ -187,7 +187,7 @@ def department_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) ---------------------------------------------------------------------
+# Expected answers as DuckDB SQL ---------------------------------------------------------
 
 
 def _harmonize_sql(source: str, city: str, rule_set: str) -> str:

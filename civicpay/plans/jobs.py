@@ -354,7 +354,7 @@ def quarantine_bad_payroll_rows(spark: SparkSession, data_dir: str, publisher: P
     return pub.publish(cleaning.quarantine_rows(tables.nyc_payroll(spark, data_dir)), "nyc_payroll_quarantine")
 
 
-# Reference SQL (DuckDB) ---------------------------------------------------------------------
+# Expected answers as DuckDB SQL ---------------------------------------------------------
 
 CLEAN_ALL_SOURCES_SQL = (
     cleaning.CLEANED_SOURCES_SQL

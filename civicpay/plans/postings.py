@@ -84,7 +84,7 @@ def open_positions_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_positions(newest_versions(tables.nyc_postings(spark, data_dir)))
 
 
-# Reference SQL (DuckDB) ---------------------------------------------------------------------
+# Expected answers as DuckDB SQL ---------------------------------------------------------
 
 NEWEST_POSTINGS_SQL = """
 WITH ranked AS (

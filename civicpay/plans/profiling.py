@@ -185,7 +185,7 @@ def profile_sources(spark: SparkSession, data_dir: str, publisher: Publisher | N
     return profiles
 
 
-# Reference SQL (DuckDB) ---------------------------------------------------------------------
+# Expected answers as DuckDB SQL ---------------------------------------------------------
 
 _PROFILES_SQL = (
     CLEANED_SOURCES_SQL

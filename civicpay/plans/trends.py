@@ -117,7 +117,7 @@ def forecast_budget_next_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear_forecast(budget_by_year(spark, data_dir))
 
 
-# Reference SQL (DuckDB) ---------------------------------------------------------------------
+# Expected answers as DuckDB SQL ---------------------------------------------------------
 
 HISTORY_INT_YEAR_SQL = (
     CLEANED_SOURCES_SQL

@@ -138,7 +138,7 @@ def posting_salary_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return salary_revisions(tables.nyc_postings(spark, data_dir))
 
 
-# Reference SQL (DuckDB) ---------------------------------------------------------------------
+# Expected answers as DuckDB SQL ---------------------------------------------------------
 
 _PLAIN = "'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)'"
 

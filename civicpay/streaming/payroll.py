@@ -101,7 +101,7 @@ def stream_headcount(
     return _run_complete(publisher, running_headcount(landed), checkpoint, table)
 
 
-# Reference SQL (DuckDB): the final tables after every extract has streamed -------------------
+# Expected answers as DuckDB SQL: the final tables after every extract has streamed --------
 
 STREAM_HISTORY_SQL = cleaning.CLEAN_NYC_HISTORY_SQL
 RUNNING_BUDGET_SQL = (

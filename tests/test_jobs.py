@@ -150,3 +150,18 @@ def test_dashboard_reuses_tables_built_from_the_same_files(spark, publisher, fix
     jobs.refresh_dashboard(spark, sf001, publisher)
     assert publisher.location("combined") != before
     assert publisher.read("combined").count() == harmonize.combined_rows(spark, sf001).count()
+
+
+def test_a_write_that_fails_part_way_leaves_the_table_whole(spark, publisher):
+    good = spark.range(0, 1000).withColumn("v", F.col("id") * 2)
+    publisher.publish(good, "numbers", csv=False)
+    # A job that fails in one task after other tasks have written their files.
+    failing = spark.range(0, 1000, numPartitions=8).withColumn(
+        "v", F.when(F.col("id") == 900, F.raise_error(F.lit("stopped"))).otherwise(F.col("id") * 3)
+    )
+    with pytest.raises(Exception):
+        publisher.publish(failing, "numbers", csv=False)
+    back = publisher.read("numbers")
+    assert back.count() == 1000 and back.agg(F.sum("v")).first()[0] == sum(i * 2 for i in range(1000))
+    rerun = publisher.publish(spark.range(0, 1000).withColumn("v", F.col("id") * 3), "numbers", csv=False)
+    assert rerun.count() == 1000 and rerun.agg(F.sum("v")).first()[0] == sum(i * 3 for i in range(1000))
