@@ -22,7 +22,7 @@ from civicpay.plans.profiling import profile_sources
 from civicpay.sources import tables
 from civicpay.sources.catalog import Publisher
 from civicpay.sources.files import read_csv
-from civicpay.sources.staging import materialize
+from civicpay.sources.staging import staged
 
 StepCallback = Callable[[str], None]
 
@@ -132,20 +132,21 @@ def run_cleaning_job(
     pub = _publisher(spark, publisher)
     source = tables.input_fingerprint(spark, data_dir, tables.RAW_EXTRACTS)
     raw_nyc = tables.nyc_payroll(spark, data_dir)
-    staged = materialize(
-        raw_nyc.filter(cleaning.nyc_keep()).select(
-            *cleaning.nyc_columns(with_year=True),
-            (F.col("fiscal_year") == F.lit(cleaning.NYC_YEAR)).alias("in_year"),
-        )
+    kept = raw_nyc.filter(cleaning.nyc_keep()).select(
+        *cleaning.nyc_columns(with_year=True),
+        (F.col("fiscal_year") == F.lit(cleaning.NYC_YEAR)).alias("in_year"),
     )
-    _done(on_step, "read_nyc_payroll")
     out = {}
-    out["nyc_history"] = pub.publish(staged.drop("in_year"), "nyc_history", partition_by=("Year",), source=source)
-    _done(on_step, "nyc_history")
-    out["nyc"] = pub.publish(
-        staged.filter(F.col("in_year")).select("Department", "Title", "Salary"), "nyc", source=source
-    )
-    _done(on_step, "nyc")
+    with staged(kept) as nyc_rows:
+        _done(on_step, "read_nyc_payroll")
+        out["nyc_history"] = pub.publish(
+            nyc_rows.drop("in_year"), "nyc_history", partition_by=("Year",), source=source
+        )
+        _done(on_step, "nyc_history")
+        out["nyc"] = pub.publish(
+            nyc_rows.filter(F.col("in_year")).select("Department", "Title", "Salary"), "nyc", source=source
+        )
+        _done(on_step, "nyc")
     out["chicago"] = pub.publish(cleaning.clean_chicago(spark, data_dir), "chicago", source=source)
     _done(on_step, "chicago")
     out["nyc_jobs"] = pub.publish(cleaning.clean_nyc_postings(spark, data_dir), "nyc_jobs", source=source)
@@ -234,7 +235,8 @@ def run_comparison_job(
     officers = cohorts.officer_rows(out["combined"])
     cohorts.publish_officer_tables(pub, officers)
     _done(on_step, "officers")
-    cohorts.publish_officer_stats(pub, materialize(cohorts.officer_stats(officers)))
+    with staged(cohorts.officer_stats(officers)) as stats:
+        cohorts.publish_officer_stats(pub, stats)
     _done(on_step, "officer_stats")
     return out
 
@@ -263,21 +265,23 @@ def _sheet(df: DataFrame, worksheet: str, value: str) -> DataFrame:
     return df.select(F.lit(worksheet).alias("worksheet"), *cols, F.col(value).cast("double").alias("value"))
 
 
-def dashboard_worksheets(combined: DataFrame, history: DataFrame, jobs: DataFrame) -> dict[str, DataFrame]:
-    """The seventeen worksheets from the published tables.
+def title_totals(combined: DataFrame) -> DataFrame:
+    """Sums, counts and extremes of salary per (City, DepartmentName, Title)."""
+    return combined.groupBy("City", "DepartmentName", "Title").agg(
+        F.sum(F.col("Salary").cast("bigint")).alias("s"),
+        F.count("Salary").alias("n"),
+        F.max("Salary").alias("hi"),
+        F.min("Salary").alias("lo"),
+    )
 
-    The combined table is aggregated once to (City, DepartmentName, Title) sums, counts and
-    extremes, checkpointed, and all thirteen combined worksheets are rolled up from that small
-    result; the history and postings are aggregated once each.
+
+def dashboard_worksheets(titles: DataFrame, history: DataFrame, jobs: DataFrame) -> dict[str, DataFrame]:
+    """The seventeen worksheets.
+
+    `titles` is `title_totals` of the combined table, computed once: all thirteen combined
+    worksheets are rolled up from that small result. The history and postings are aggregated
+    once each.
     """
-    titles = materialize(
-        combined.groupBy("City", "DepartmentName", "Title").agg(
-            F.sum(F.col("Salary").cast("bigint")).alias("s"),
-            F.count("Salary").alias("n"),
-            F.max("Salary").alias("hi"),
-            F.min("Salary").alias("lo"),
-        )
-    )
     depts = titles.groupBy("City", "DepartmentName").agg(
         F.sum("s").alias("s"), F.sum("n").alias("n"), F.max("hi").alias("hi"), F.min("lo").alias("lo")
     )
@@ -332,8 +336,9 @@ def refresh_dashboard(spark: SparkSession, data_dir: str, publisher: Publisher |
         run_cleaning_job(spark, data_dir, pub)
     if pub.built_from("combined") != tables.input_fingerprint(spark, data_dir, COMPARISON_INPUTS):
         run_comparison_job(spark, data_dir, pub)
-    sheets = dashboard_worksheets(pub.read("combined"), pub.read("nyc_history"), pub.read("nyc_jobs"))
-    return pub.publish(union_all(*sheets.values()), "dashboard")
+    with staged(title_totals(pub.read("combined"))) as titles:
+        sheets = dashboard_worksheets(titles, pub.read("nyc_history"), pub.read("nyc_jobs"))
+        return pub.publish(union_all(*sheets.values()), "dashboard")
 
 
 def profile_job(spark: SparkSession, data_dir: str, publisher: Publisher | None = None) -> DataFrame:

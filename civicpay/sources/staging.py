@@ -1,13 +1,20 @@
 """Computing an intermediate result once and cutting its lineage.
 
-Results read by several later steps are checkpointed into the folder the cluster names in
-`spark.checkpoint.dir` (shared storage). A reliable checkpoint is written by one job and read
-back from files, so a lost executor costs a re-read of those files, not a recomputation from the
-raw extracts.
+Results read by several later steps are written once as Parquet into the folder the cluster
+names in `spark.checkpoint.dir` (shared storage) and read back from there. Parquet keeps the
+stage columnar, so later steps read only the columns they use, and a lost executor costs a
+re-read of those files rather than a recomputation from the raw extracts.
+
+`materialize` leaves the stage in place (the returned DataFrame keeps reading it);
+`staged` removes it when the block that used it ends, for stages that do not outlive a job.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -23,8 +30,30 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once into the session's checkpoint folder and return it read from there."""
-    if checkpoint_dir(df.sparkSession) is None:
+def _stage_path(spark: SparkSession) -> str:
+    base = checkpoint_dir(spark)
+    if base is None:
         raise RuntimeError("spark.checkpoint.dir is not set: set it to a folder on shared storage")
-    return df.checkpoint(eager=True)
+    return f"{base.rstrip('/')}/civicpay-stage-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once into the checkpoint folder and return it read from there."""
+    spark = df.sparkSession
+    path = _stage_path(spark)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+@contextmanager
+def staged(df: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the duration of a block; the stage is removed when the block ends."""
+    spark = df.sparkSession
+    path = _stage_path(spark)
+    df.write.parquet(path)
+    try:
+        yield spark.read.parquet(path)
+    finally:
+        jvm = spark.sparkContext._jvm
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)

@@ -96,3 +96,18 @@ def test_year_start(spark):
     df = spark.createDataFrame([("2019",), ("FY2019",), (None,)], "y string")
     got = [r[0] for r in df.select(year_start("y")).collect()]
     assert [str(x) if x else None for x in got] == ["2019-01-01", None, None]
+
+
+def test_stages_live_in_the_checkpoint_folder(spark):
+    from civicpay.sources.staging import checkpoint_dir, materialize, staged
+
+    base = checkpoint_dir(spark).replace("file:", "")
+    before = set(os.listdir(base)) if os.path.isdir(base) else set()
+    kept = materialize(spark.range(10))
+    assert kept.count() == 10
+    with staged(spark.range(5)) as temporary:
+        assert temporary.count() == 5
+        during = set(os.listdir(base)) - before
+        assert len(during) == 2
+    after = set(os.listdir(base)) - before
+    assert len(after) == 1 and kept.count() == 10
