@@ -35,8 +35,8 @@ def rule_matches(value: Column, match_kind: Column | str, pattern: Column | str)
     return ((kind == F.lit("equals")) & (value == pat)) | ((kind == F.lit("contains")) & value.contains(pat))
 
 
-def recode(value: Column, rules: Sequence[Row | dict]) -> Column:
-    """One CASE column: the standard name of the first matching rule, else null.
+def recode(value: Column, rules: Sequence[Row | dict], default: Column | str | None = None) -> Column:
+    """One CASE column: the standard name of the first matching rule, else `default` (null).
 
     Rules are tried by (rule_order, rule_id); alternatives sharing an order give the same name.
     """
@@ -55,6 +55,9 @@ def recode(value: Column, rules: Sequence[Row | dict]) -> Column:
         else:
             raise ValueError(f"unknown match_kind {kind!r} in rule {get(r, 'rule_id')}")
         expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
+    if default is not None:
+        fallback = F.lit(default) if isinstance(default, str) else default
+        return expr.otherwise(fallback) if expr is not None else fallback
     return expr if expr is not None else F.lit(None).cast("string")
 
 

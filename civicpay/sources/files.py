@@ -32,3 +32,16 @@ def write_text(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 def sql_view(spark: SparkSession, query: str, **frames: DataFrame) -> DataFrame:
     """Run SQL over named DataFrames, referenced as `{name}` in the query text."""
     return spark.sql(query, **frames)
+
+
+def write_table(df: DataFrame, name: str, mode: str = "errorifexists", partition_by: tuple[str, ...] = ()) -> None:
+    """Save as a managed catalog table in one write (see `catalog.Publisher` for atomic replacement)."""
+    writer = df.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(name)
+
+
+def read_table(spark: SparkSession, name: str) -> DataFrame:
+    """Scan a catalog table."""
+    return spark.table(name)

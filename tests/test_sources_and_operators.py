@@ -111,3 +111,22 @@ def test_stages_live_in_the_checkpoint_folder(spark):
         assert len(during) == 2
     after = set(os.listdir(base)) - before
     assert len(after) == 1 and kept.count() == 10
+
+
+def test_plain_table_round_trip(spark):
+    import uuid
+
+    name = f"plain_{uuid.uuid4().hex[:8]}"
+    df = spark.createDataFrame([("2019", "A", 1), ("2018", "B", None)], "Year string, Department string, Salary int")
+    files.write_table(df, name, partition_by=("Year",))
+    back = files.read_table(spark, name).select(*df.columns)
+    assert same_rows(back.toPandas(), df.toPandas())[0]
+
+
+def test_recode_default(spark):
+    from civicpay.operators.rules import recode
+
+    rules = [{"rule_id": 1, "rule_order": 1, "match_kind": "equals", "pattern": "OEMC", "standard_name": "EMERGENCY"}]
+    df = spark.createDataFrame([("OEMC",), ("FIRE",), (None,)], "d string")
+    got = [r[0] for r in df.select(recode(F.col("d"), rules, default=F.col("d"))).collect()]
+    assert got == ["EMERGENCY", "FIRE", None]
