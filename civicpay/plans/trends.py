@@ -23,14 +23,23 @@ def with_int_year(history: DataFrame) -> DataFrame:
     return history.withColumn("Year", four_digit_year("Year")).filter(F.col("Year").isNotNull())
 
 
-def agency_trend(history: DataFrame) -> DataFrame:
-    """Mean salary per (agency, year) and the relative change from the agency's previous year."""
-    per_year = with_int_year(history).groupBy("Department", "Year").agg(F.avg("Salary").alias("avg_salary"))
-    previous_year = Window.partitionBy("Department").orderBy("Year").rangeBetween(-1, -1)
+def yearly_trend(history: DataFrame, key: str) -> DataFrame:
+    """Mean salary per (key, year) and the relative change from the same key's previous year.
+
+    The previous year is found with a range frame of exactly one year over the per-(key, year)
+    aggregate, so a gap year gives no previous value.
+    """
+    per_year = with_int_year(history).groupBy(key, "Year").agg(F.avg("Salary").alias("avg_salary"))
+    previous_year = Window.partitionBy(key).orderBy("Year").rangeBetween(-1, -1)
     prev = F.max("avg_salary").over(previous_year)
     out = per_year.withColumn("prev_avg", prev)
     change = F.try_divide(F.col("avg_salary") - F.col("prev_avg"), F.nullif(F.col("prev_avg"), F.lit(0.0)))
-    return out.withColumn("change", change).select("Department", "Year", "avg_salary", "prev_avg", "change")
+    return out.withColumn("change", change).select(key, "Year", "avg_salary", "prev_avg", "change")
+
+
+def agency_trend(history: DataFrame) -> DataFrame:
+    """Mean salary per (agency, year) and the relative change from the agency's previous year."""
+    return yearly_trend(history, "Department")
 
 
 def budget_share(history: DataFrame) -> DataFrame:
@@ -101,6 +110,11 @@ def salary_trend_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
     return agency_trend(cleaning.clean_nyc_history(spark, data_dir))
 
 
+def title_pay_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean salary per NYC title and fiscal year with the change from the previous year."""
+    return yearly_trend(cleaning.clean_nyc_history(spark, data_dir), "Title")
+
+
 def budget_share_by_agency_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each NYC agency's yearly total base salary and its share of the year's total."""
     return budget_share(cleaning.clean_nyc_history(spark, data_dir))
@@ -135,6 +149,22 @@ SELECT a.Department, a.Year, a.avg_salary, p.avg_salary AS prev_avg,
 FROM per_year a LEFT JOIN per_year p
   ON a.Department IS NOT DISTINCT FROM p.Department AND p.Year = a.Year - 1"""
 )
+HISTORY_TITLE_YEAR_SQL = (
+    CLEANED_SOURCES_SQL
+    + """, hist_titles AS (
+  SELECT CAST(Year AS INTEGER) AS Year, Title, Salary FROM nyc_history
+  WHERE regexp_full_match(Year, '[0-9]{4}')
+)
+"""
+)
+TITLE_PAY_GROWTH_SQL = (
+    HISTORY_TITLE_YEAR_SQL
+    + """, per_year AS (SELECT Title, Year, avg(Salary) AS avg_salary FROM hist_titles GROUP BY ALL)
+SELECT a.Title, a.Year, a.avg_salary, p.avg_salary AS prev_avg,
+       CASE WHEN p.avg_salary <> 0 THEN (a.avg_salary - p.avg_salary) / p.avg_salary END AS change
+FROM per_year a LEFT JOIN per_year p
+  ON a.Title IS NOT DISTINCT FROM p.Title AND p.Year = a.Year - 1"""
+)
 BUDGET_SHARE_BY_AGENCY_YEAR_SQL = (
     HISTORY_INT_YEAR_SQL
     + """, totals AS (

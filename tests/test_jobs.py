@@ -165,3 +165,22 @@ def test_a_write_that_fails_part_way_leaves_the_table_whole(spark, publisher):
     assert back.count() == 1000 and back.agg(F.sum("v")).first()[0] == sum(i * 2 for i in range(1000))
     rerun = publisher.publish(spark.range(0, 1000).withColumn("v", F.col("id") * 3), "numbers", csv=False)
     assert rerun.count() == 1000 and rerun.agg(F.sum("v")).first()[0] == sum(i * 3 for i in range(1000))
+
+
+@pytest.mark.parametrize("data_set", ["odd", "sf0.01"])
+def test_cleaning_job_matches_expected_sql(spark, publisher, data_root, data_set):
+    from tests.oracle_support import duck
+
+    data_dir = os.path.join(data_root, data_set)
+    got = jobs.clean_all_sources(spark, data_dir, publisher)
+    ok, detail = same_rows(got.toPandas(), duck(data_dir).execute(jobs.CLEAN_ALL_SOURCES_SQL).df())
+    assert ok, detail
+
+
+def test_command_line_runs_a_query_and_a_job(spark, publisher, sf001, capsys):
+    from civicpay.__main__ import main
+
+    assert main(["query", "headcount_funnel", "--data", sf001]) == 0
+    assert "employees" in capsys.readouterr().out
+    assert main(["quarantine", "--data", sf001, "--root", publisher.root, "--database", publisher.database]) == 0
+    assert publisher.exists("nyc_payroll_quarantine")
