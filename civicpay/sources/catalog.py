@@ -49,6 +49,20 @@ def _prune_own_versions(spark: SparkSession, table_key: str, keep: int) -> None:
         fs.delete(jpath, True)
 
 
+def _literal(text: str) -> str:
+    """A SQL string literal (backslashes and quotes escaped)."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _discard_failed_version(spark: SparkSession, table_key: str, path: str) -> None:
+    """Remove a version folder whose write failed in this process."""
+    versions = _WRITTEN_HERE.get(table_key, [])
+    if path in versions:
+        versions.remove(path)
+        fs, jpath = _hadoop_fs(spark, path)
+        fs.delete(jpath, True)
+
+
 def _fields(df: DataFrame) -> set[tuple[str, str]]:
     return {(f.name, f.dataType.simpleString()) for f in df.schema.fields}
 
@@ -132,10 +146,14 @@ class Publisher:
         writer = df.write.format("parquet").mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.save(path)
+        try:
+            writer.save(path)
+        except Exception:
+            _discard_failed_version(self.spark, self.qualified(name), path)
+            raise
         self.point_to(name, path, df, partition_by)
         q = self.qualified(name)
-        self.spark.sql(f"ALTER TABLE {q} SET TBLPROPERTIES ('civicpay.source' = '{source or ''}')")
+        self.spark.sql(f"ALTER TABLE {q} SET TBLPROPERTIES ('civicpay.source' = {_literal(source or '')})")
         out = self.read(name).select(*df.columns)
         if csv:
             self.export_csv(out, name)
@@ -152,7 +170,7 @@ class Publisher:
         if previous is None:
             self._create(name, path, df, partition_by)
         else:
-            self.spark.sql(f"ALTER TABLE {q} SET LOCATION '{path}'")
+            self.spark.sql(f"ALTER TABLE {q} SET LOCATION {_literal(path)}")
         self.spark.catalog.refreshTable(q)
         _prune_own_versions(self.spark, q, self.retained_versions)
 
@@ -166,7 +184,7 @@ class Publisher:
         # Partitions are discovered from the files so that repointing the table is atomic.
         self.spark.conf.set(conf_key, "false")
         try:
-            self.spark.sql(f"CREATE TABLE {q} ({_ddl(df)}) USING parquet{parts} LOCATION '{path}'")
+            self.spark.sql(f"CREATE TABLE {q} ({_ddl(df)}) USING parquet{parts} LOCATION {_literal(path)}")
         finally:
             if before is None:
                 self.spark.conf.unset(conf_key)

@@ -159,8 +159,11 @@ def test_a_write_that_fails_part_way_leaves_the_table_whole(spark, publisher):
     failing = spark.range(0, 1000, numPartitions=8).withColumn(
         "v", F.when(F.col("id") == 900, F.raise_error(F.lit("stopped"))).otherwise(F.col("id") * 3)
     )
+    versions_before = set(os.listdir(publisher.table_dir("numbers").replace("file:", "")))
     with pytest.raises(Exception):
         publisher.publish(failing, "numbers", csv=False)
+    # The failed attempt's folder is gone; the published version is untouched.
+    assert set(os.listdir(publisher.table_dir("numbers").replace("file:", ""))) == versions_before
     back = publisher.read("numbers")
     assert back.count() == 1000 and back.agg(F.sum("v")).first()[0] == sum(i * 2 for i in range(1000))
     rerun = publisher.publish(spark.range(0, 1000).withColumn("v", F.col("id") * 3), "numbers", csv=False)
