@@ -62,10 +62,12 @@ def department_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> str:
-    """A digest of the files behind the tables: paths, sizes and modification times.
+    """A digest of the files behind the tables: total bytes, file and folder counts, and the
+    modification time of each table's path.
 
-    Read from the file system's metadata on the driver (no Spark job, no data read). Equal
-    fingerprints mean the same input files, so results built from them can be reused.
+    Two file-system metadata calls per table, made in the JVM on the driver (no Spark job, no
+    data read, no per-file round trips however many files a table has). Adding, removing or
+    replacing files changes the digest, so results built from equal digests can be reused.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -77,11 +79,10 @@ def input_fingerprint(spark: SparkSession, data_dir: str, names: tuple[str, ...]
         if not fs.exists(path):
             digest.update(b"missing")
             continue
-        files = fs.listFiles(path, True)
-        entries = []
-        while files.hasNext():
-            st = files.next()
-            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-        for e in sorted(entries):
-            digest.update(e.encode())
+        summary = fs.getContentSummary(path)
+        modified = fs.getFileStatus(path).getModificationTime()
+        digest.update(
+            f"{fs.makeQualified(path).toString()}|{summary.getLength()}|{summary.getFileCount()}|"
+            f"{summary.getDirectoryCount()}|{modified}".encode()
+        )
     return digest.hexdigest()

@@ -130,3 +130,15 @@ def test_recode_default(spark):
     df = spark.createDataFrame([("OEMC",), ("FIRE",), (None,)], "d string")
     got = [r[0] for r in df.select(recode(F.col("d"), rules, default=F.col("d"))).collect()]
     assert got == ["EMERGENCY", "FIRE", None]
+
+
+def test_fingerprint_follows_the_files(spark, scratch):
+    from civicpay.sources.tables import input_fingerprint
+
+    root = os.path.join(scratch, "fingerprint")
+    spark.range(10).write.parquet(f"{root}/t.parquet")
+    first = input_fingerprint(spark, root, ("t",))
+    assert input_fingerprint(spark, root, ("t",)) == first
+    spark.range(5).write.mode("append").parquet(f"{root}/t.parquet")
+    assert input_fingerprint(spark, root, ("t",)) != first
+    assert input_fingerprint(spark, root, ("missing",)) != first
