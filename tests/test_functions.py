@@ -24,6 +24,7 @@ def one_column(spark, values, expr, dtype="string"):
 
 
 def test_whole_amount_truncates_and_rejects(spark):
+    # Made-up salary texts in the shapes the extracts hold, well-formed and malformed.
     values = [
         "80000.99", "100000", "$90,000", "n/a", None, "", " 12.5 ", "-5.75", "+7", "007.10",
         "99999999999.00", "2147483647.99", "-2147483648", "1e3", "12.", ".5", "12\n",

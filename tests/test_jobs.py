@@ -72,6 +72,7 @@ def test_reload_query_equals_clean_history(spark, publisher, sf001):
 
 
 def test_merge_keeps_newest_version_whatever_the_arrival_order(spark, publisher):
+    # Invented posting versions: job 1 has two dated versions of each type, job 2 a tie on time.
     base = postings_frame(spark).limit(1).drop("job_id", "posting_type", "posting_updated", "landed_at", "salary_range_from")
     versions = spark.createDataFrame(
         [

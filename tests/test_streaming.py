@@ -87,6 +87,7 @@ def test_running_headcount_groups_nulls_and_keeps_rows_without_salary(spark, pub
 
 
 def test_latest_postings_stream_ignores_late_older_versions(spark, publisher, folders):
+    # Invented versions: an older version of job 7 lands after its newer one.
     landing, checkpoint = folders
     base = postings_frame(spark).limit(1).drop("job_id", "posting_type", "posting_updated", "landed_at", "salary_range_from")
     schema = "job_id bigint, posting_type string, posting_updated string, landed_at timestamp, salary_range_from string"
