@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from civicpay.functions.dates import leading_us_date, parse_version_time, year_of
 from civicpay.operators.latest import newest_per_key
 from civicpay.sources import tables
-from civicpay.sources.catalog import Publisher
+from civicpay.sources.catalog import KeyedTable, Publisher
 
 POSTING_KEYS = ("job_id", "posting_type")
 POSTINGS_TABLE = "nyc_postings_latest"
+# Hash buckets of the postings table; an upsert rewrites only the buckets its rows touch.
+POSTING_BUCKETS = 64
 
 MERGED_COLUMNS = (
     "job_id",
@@ -47,13 +49,13 @@ def newest_versions(rows: DataFrame) -> DataFrame:
 
 
 def merge_into(publisher: Publisher, incoming: DataFrame, name: str = POSTINGS_TABLE) -> DataFrame:
-    """Upsert rows into the published postings table by key and return the table."""
-    if publisher.exists(name):
-        current = publisher.read(name)
-        rows = current.unionByName(incoming.select(*current.columns))
-    else:
-        rows = incoming
-    return publisher.publish(newest_versions(rows), name, csv=False)
+    """Upsert rows into the published postings table by key and return the table.
+
+    The table is laid out in hash buckets of the key (`catalog.KeyedTable`): only the buckets
+    the new rows fall into are read, reduced to the newest versions and rewritten.
+    """
+    table = KeyedTable(publisher, name, POSTING_KEYS, POSTING_BUCKETS)
+    return table.upsert(incoming, lambda rows: newest_per_key(rows, (*POSTING_KEYS, KeyedTable.BUCKET), version_order()))
 
 
 def open_positions(latest: DataFrame) -> DataFrame:

@@ -218,3 +218,71 @@ class Publisher:
         path = f"{self.root}/text/{name}"
         df.write.mode("overwrite").text(path)
         return path
+
+
+class KeyedTable:
+    """A published table kept current by upserts, laid out in hash buckets of its key.
+
+    Rows live in `buckets` partitions by `pmod(xxhash64(key), buckets)`. An upsert reads only
+    the buckets its rows fall into (partition pruning), reduces them together with the new
+    rows, writes those buckets to a fresh folder and repoints each touched partition with
+    `ALTER TABLE ... PARTITION ... SET LOCATION` (or adds it). Untouched buckets are neither
+    read nor rewritten. Each bucket switches atomically and every key lives in one bucket, so
+    readers always see whole keys; an upsert stopped part way is completed by running it again,
+    since reducing the same rows twice gives the same result.
+    """
+
+    BUCKET = "key_bucket"
+
+    def __init__(self, publisher: Publisher, name: str, keys: Sequence[str], buckets: int = 64):
+        self.publisher = publisher
+        self.spark = publisher.spark
+        self.name = name
+        self.keys = tuple(keys)
+        self.buckets = buckets
+
+    def bucket_of(self):
+        from pyspark.sql import functions as F
+
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def read(self) -> DataFrame:
+        """The current rows, without the bucket column."""
+        return self.publisher.read(self.name).drop(self.BUCKET)
+
+    def _partitions(self) -> set[int]:
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.publisher.qualified(self.name)}").collect()
+        return {int(r.partition.split("=", 1)[1]) for r in rows}
+
+    def upsert(self, rows: DataFrame, reduce) -> DataFrame:
+        """Merge `rows` into the table; `reduce` maps the union of old and new rows to the
+        rows to keep (one per key). Returns the table."""
+        from pyspark.sql import functions as F
+
+        q = self.publisher.qualified(self.name)
+        incoming = rows.withColumn(self.BUCKET, self.bucket_of())
+        path = _qualify(self.spark, f"{self.publisher.table_dir(self.name)}/u-{uuid.uuid4().hex}")
+        if not self.publisher.exists(self.name):
+            merged = reduce(incoming)
+            merged.write.partitionBy(self.BUCKET).parquet(path)
+            self.spark.sql(
+                f"CREATE TABLE {q} ({_ddl(merged.select(*[c for c in merged.columns if c != self.BUCKET], self.BUCKET))}) "
+                f"USING parquet PARTITIONED BY (`{self.BUCKET}`) LOCATION {_literal(path)}"
+            )
+            self.spark.sql(f"ALTER TABLE {q} RECOVER PARTITIONS")
+            self.spark.catalog.refreshTable(q)
+            return self.read()
+        # The touched buckets are at most `buckets` small integers.
+        touched = sorted(r[0] for r in incoming.select(self.BUCKET).distinct().collect())
+        current = self.publisher.read(self.name).filter(F.col(self.BUCKET).isin(touched))
+        merged = reduce(current.unionByName(incoming.select(*current.columns)))
+        merged.write.partitionBy(self.BUCKET).parquet(path)
+        existing = self._partitions()
+        for b in touched:
+            location = _literal(f"{path}/{self.BUCKET}={b}")
+            if b in existing:
+                self.spark.sql(f"ALTER TABLE {q} PARTITION (`{self.BUCKET}` = {b}) SET LOCATION {location}")
+            else:
+                self.spark.sql(f"ALTER TABLE {q} ADD PARTITION (`{self.BUCKET}` = {b}) LOCATION {location}")
+        self.spark.catalog.refreshTable(q)
+        return self.read()

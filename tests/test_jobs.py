@@ -188,3 +188,28 @@ def test_command_line_runs_a_query_and_a_job(spark, publisher, sf001, capsys):
     assert "employees" in capsys.readouterr().out
     assert main(["quarantine", "--data", sf001, "--root", publisher.root, "--database", publisher.database]) == 0
     assert publisher.exists("nyc_payroll_quarantine")
+
+
+def test_upsert_rewrites_only_the_touched_bucket(spark, publisher, sf001):
+    raw = spark.read.parquet(f"{sf001}/nyc_postings.parquet")
+    postings.merge_into(publisher, raw)
+    q = publisher.qualified(postings.POSTINGS_TABLE)
+
+    def locations():
+        out = {}
+        for r in spark.sql(f"SHOW PARTITIONS {q}").collect():
+            spec = r.partition
+            desc = spark.sql(f"DESCRIBE TABLE EXTENDED {q} PARTITION ({spec})").collect()
+            out[spec] = next(d.data_type for d in desc if d.col_name == "Location")
+        return out
+
+    before = locations()
+    one = raw.orderBy("job_id").limit(1).withColumn("posting_updated", F.lit("2030-01-01T00:00:00.000"))
+    after_table = postings.merge_into(publisher, one)
+    after = locations()
+    changed = [k for k in after if before.get(k) != after[k]]
+    assert len(changed) == 1
+    key = one.first()
+    got = after_table.filter((F.col("job_id") == key.job_id) & (F.col("posting_type") == key.posting_type)).collect()
+    assert [r.posting_updated for r in got] == ["2030-01-01T00:00:00.000"]
+    assert after_table.count() == postings.newest_versions(raw).count()
