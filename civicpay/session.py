@@ -9,7 +9,8 @@ these defaults for keys that spark-submit or spark-defaults did not set:
   run-time size is known to be small;
 - shuffle partitions sized from the cluster's cores; adaptive execution coalesces them when a
   stage is small;
-- 128 MiB file splits and UTC session time, as the landing times are UTC.
+- 128 MiB file splits and UTC session time, as the landing times are UTC;
+- the RocksDB state store for the streaming aggregations.
 """
 
 from __future__ import annotations
@@ -25,6 +26,10 @@ RECOMMENDED = {
     "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
+    # Streaming state (running totals per year and agency) kept in RocksDB, off the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
