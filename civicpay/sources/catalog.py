@@ -8,6 +8,9 @@ and rerunning it publishes a fresh complete version. A rerun replaces, never app
 Partitioned tables are created with partitions discovered from the files, so the same switch
 covers them; one partition can be replaced in place with dynamic partition overwrite.
 
+Tables kept current by upserts (`KeyedTable`) are laid out in hash buckets of their key and
+replace only the buckets an upsert touches, each with its own partition location.
+
 A DataFrame read from a table keeps reading the version it resolved, so superseded versions are
 not removed at once: of the versions this process wrote for a table, the newest
 `retained_versions` are kept and older ones are removed. Versions from earlier runs are left for
@@ -19,7 +22,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civicpay.sources.files import write_csv
 
@@ -241,9 +245,8 @@ class KeyedTable:
         self.keys = tuple(keys)
         self.buckets = buckets
 
-    def bucket_of(self):
-        from pyspark.sql import functions as F
-
+    def bucket_of(self) -> Column:
+        """The bucket of each row: a hash of its key modulo the number of buckets."""
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
     def read(self) -> DataFrame:
@@ -257,8 +260,6 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, reduce) -> DataFrame:
         """Merge `rows` into the table; `reduce` maps the union of old and new rows to the
         rows to keep (one per key). Returns the table."""
-        from pyspark.sql import functions as F
-
         q = self.publisher.qualified(self.name)
         incoming = rows.withColumn(self.BUCKET, self.bucket_of())
         path = _qualify(self.spark, f"{self.publisher.table_dir(self.name)}/u-{uuid.uuid4().hex}")
