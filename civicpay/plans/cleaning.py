@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicpay.functions.amounts import range_midpoint, whole_amount, whole_amount_problem
-from civicpay.functions.dates import leading_us_date, year_of
+from civicpay.functions.dates import four_digit_year, leading_us_date, year_of
 from civicpay.functions.text import clean_text
 from civicpay.sources import tables
 
@@ -126,6 +126,23 @@ def column_quality(raw: DataFrame, table_name: str) -> DataFrame:
     ).select(F.lit(table_name).alias("table_name"), "column_name", "rows", "nulls", "blanks", "distinct_values")
 
 
+def landing_lag(raw: DataFrame) -> DataFrame:
+    """How late each fiscal year's rows landed, counted from the day after the year closed.
+
+    The lag is measured in epoch seconds, so it does not depend on the session time zone; a row
+    landing a year or more after its fiscal year closed (June 30) is late.
+    """
+    year = four_digit_year(clean_text("fiscal_year"))
+    closed = F.unix_date(F.make_date(year, F.lit(7), F.lit(1))).cast("bigint") * F.lit(86400)
+    lag_days = F.floor((F.unix_seconds("landed_at") - closed) / F.lit(86400))
+    rows = raw.select(year.alias("Year"), lag_days.alias("lag_days")).filter(F.col("Year").isNotNull())
+    return rows.groupBy("Year").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("lag_days") >= F.lit(365)).alias("late_rows"),
+        F.max("lag_days").alias("max_lag_days"),
+    )
+
+
 # Queries over a data directory -------------------------------------------------------------
 
 
@@ -149,6 +166,11 @@ def clean_nyc_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_postings_rows(tables.nyc_postings(spark, data_dir))
 
 
+def landing_lag_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per NYC fiscal year, how many landed a year or more after it closed, and the longest lag."""
+    return landing_lag(tables.nyc_payroll(spark, data_dir))
+
+
 def raw_column_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null, blank and distinct counts of every text column of the three raw extracts."""
     frames = [column_quality(tables.read_source(spark, data_dir, name), name) for name in tables.RAW_EXTRACTS]
@@ -264,3 +286,18 @@ RAW_COLUMN_QUALITY_SQL = " UNION ALL ".join(
         _column_quality_sql("nyc_postings", NYC_POSTINGS_TEXT_COLUMNS),
     ]
 )
+
+LANDING_LAG_BY_YEAR_SQL = f"""
+SELECT Year, count(*) AS rows, count(*) FILTER (WHERE lag_days >= 365) AS late_rows, max(lag_days) AS max_lag_days
+FROM (
+  SELECT Year, CAST(floor((epoch(landed_at) - epoch(make_date(Year, 7, 1))) / 86400) AS BIGINT) AS lag_days
+  FROM (
+    SELECT CASE WHEN regexp_full_match(trim(fiscal_year, {ASCII_TRIM_SQL}), '[0-9]{{4}}')
+                THEN CAST(trim(fiscal_year, {ASCII_TRIM_SQL}) AS INTEGER) END AS Year,
+           landed_at
+    FROM nyc_payroll
+  )
+  WHERE Year IS NOT NULL
+)
+GROUP BY Year
+"""

@@ -26,6 +26,9 @@ from civicpay.sources import tables
 
 MONEY = "decimal(18,2)"
 WEEKS_PER_YEAR = 52
+TENURE_BAND_YEARS = 5
+# Start date the extracts use when the real one is unknown.
+UNKNOWN_START_DATE = "01/01/1900"
 
 
 def money(c: str) -> Column:
@@ -82,6 +85,27 @@ def hourly_rates(raw: DataFrame) -> DataFrame:
     )
 
 
+def tenure_pay(raw: DataFrame, band_years: int = TENURE_BAND_YEARS) -> DataFrame:
+    """Mean salary and headcount per fiscal year and band of completed service years.
+
+    A fiscal year ends on June 30, so service completed by then is the year difference, less
+    one when the start month is after June. Unknown, unreadable or later start dates give a
+    null band, which is a group of its own.
+    """
+    start = F.when(
+        F.col("agency_start_date") != F.lit(UNKNOWN_START_DATE), F.try_to_date("agency_start_date", "MM/dd/yyyy")
+    )
+    year = four_digit_year(clean_text("fiscal_year"))
+    completed = year - F.year(start) - F.when(F.month(start) > F.lit(6), F.lit(1)).otherwise(F.lit(0))
+    band = F.when(completed >= 0, (F.floor(completed / F.lit(band_years)) * F.lit(band_years)).cast("int"))
+    rows = raw.filter(cleaning.nyc_keep()).select(
+        year.alias("Year"), band.alias("tenure_band"), whole_amount("base_salary").alias("Salary")
+    ).filter(F.col("Year").isNotNull())
+    return rows.groupBy("Year", "tenure_band").agg(
+        F.count("Salary").alias("headcount"), F.avg("Salary").alias("avg_salary")
+    )
+
+
 def salary_revisions(raw: DataFrame) -> DataFrame:
     """Versions whose midpoint differs from the previous version of the same posting.
 
@@ -133,6 +157,11 @@ def chicago_hourly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_rates(tables.chicago_payroll(spark, data_dir))
 
 
+def salary_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Salaried NYC pay per fiscal year and five-year band of completed service."""
+    return tenure_pay(tables.nyc_payroll(spark, data_dir))
+
+
 def posting_salary_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posting versions whose salary midpoint changed from the version before."""
     return salary_revisions(tables.nyc_postings(spark, data_dir))
@@ -208,3 +237,24 @@ SELECT job_id, posting_type, agency, version, previous_updated, posting_updated,
        midpoint - previous_midpoint AS change
 FROM ordered WHERE version > 1 AND midpoint IS DISTINCT FROM previous_midpoint
 """
+
+SALARY_BY_TENURE_SQL = f"""
+SELECT Year, tenure_band, count(Salary) AS headcount, avg(Salary) AS avg_salary
+FROM (
+  SELECT Year,
+         CASE WHEN completed >= 0 THEN CAST(floor(completed / 5) * 5 AS INTEGER) END AS tenure_band,
+         Salary
+  FROM (
+    SELECT {_year_sql()} AS Year,
+           {_year_sql()} - year(s) - CASE WHEN month(s) > 6 THEN 1 ELSE 0 END AS completed,
+           TRY_CAST(regexp_extract(base_salary, '^([+-]?[0-9]+)(\\.[0-9]+)?$', 1) AS INTEGER) AS Salary
+    FROM (SELECT *, CASE WHEN agency_start_date <> '01/01/1900'
+                         THEN CAST(try_strptime(agency_start_date, '%m/%d/%Y') AS DATE) END AS s
+          FROM nyc_payroll
+          WHERE leave_status_as_of_june_30 = 'ACTIVE' AND pay_basis = 'per Annum'
+            AND base_salary IS NOT NULL AND base_salary <> 'null')
+  )
+  WHERE Year IS NOT NULL
+)
+GROUP BY Year, tenure_band
+"""
