@@ -94,18 +94,16 @@ def recode_sql(column: str, rules: Sequence[Row | dict]) -> Column:
     return F.expr(case) if case else F.lit(None).cast("string")
 
 
-def recode_once(column: str, rules: Sequence[Row | dict]) -> Column:
-    """`recode_sql` evaluated once per row, also where a filter on its result is pushed down.
+def with_rule_name(df: DataFrame, source: str, target: str, rules: Sequence[Row | dict]) -> DataFrame:
+    """Add column `target`: `recode_sql(source, rules)`, evaluated once per row.
 
-    A filter on the standard name is pushed below the projection that cleans the source name,
-    and Catalyst then repeats the cleanup expression inside every CASE branch of the filter.
-    Binding the cleaned name once, as the element of a one-element `transform`, keeps the
-    cleanup to one evaluation per row.
+    A filter on a projected column is pushed below the projection that cleans the source name,
+    and Catalyst then repeats the cleanup inside every CASE branch of the pushed filter. A
+    one-row `inline` generator produces the column instead: filters on generator output stay
+    above it, so the CASE runs once per row, still inside whole-stage code generation.
     """
-    case = _case_sql("rule_input", rules)
-    if case is None:
-        return F.lit(None).cast("string")
-    return F.expr(f"transform(array({_column_ref(column)}), rule_input -> {case})[0]")
+    name = recode_sql(source, rules).alias(target)
+    return df.select("*", F.inline(F.array(F.struct(name))))
 
 
 def collect_bounded_rules(rules: DataFrame, limit: int | None = None) -> list[Row] | None:
@@ -146,7 +144,8 @@ def apply_rules(
     """
     rows = list(rules) if not isinstance(rules, DataFrame) else collect_bounded_rules(rules)
     if rows is not None:
-        out = df.withColumn(target, recode_once(source, rows))
-        return out if keep_unmatched else out.filter(F.col(target).isNotNull())
+        if keep_unmatched:
+            return df.withColumn(target, recode_sql(source, rows))
+        return with_rule_name(df, source, target, rows).filter(F.col(target).isNotNull())
     mapping = rule_mapping(df, rules, source, target)
     return df.join(mapping, source, "left" if keep_unmatched else "inner")

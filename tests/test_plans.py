@@ -76,3 +76,13 @@ def test_top_titles_limit_ranks_before_the_shuffle(spark, sf001):
 def test_shared_departments_broadcast_the_department_set(spark, sf001):
     text = plan(harmonize.shared_departments(spark, sf001))
     assert "BroadcastHashJoin" in text and "LeftSemi" in text
+
+
+def test_rule_names_stay_in_generated_code(spark, sf001):
+    text = plan(harmonize.harmonize_nyc(spark, sf001))
+    tree = text.split("\n\n")[0]
+    # Every operator of the stage, the rule generator and the filter on its output included, is
+    # compiled: the tree marks each with `*`.
+    assert "* Generate" in tree and "* Filter" in tree
+    assert all(line.strip(" +-:").startswith("*") for line in tree.splitlines()[1:] if "Scan parquet" not in line)
+    assert "inline(" in text and "transform(" not in text

@@ -116,10 +116,15 @@ def test_sql_compiled_rules_equal_column_rules(spark):
         {"rule_id": 3, "rule_order": 3, "match_kind": "contains", "pattern": "`", "standard_name": "TICK"},
     ]
     names = spark.createDataFrame([("X O'BRIEN Y",), ("A\\B",), ("a`b",), ("none",), (None,)], "`odd name` string")
-    got = names.select(
-        rule_ops.recode_sql("odd name", rules).alias("sql"),
-        rule_ops.recode_once("odd name", rules).alias("once"),
-        rule_ops.recode(F.col("odd name"), rules).alias("col"),
+    got = rule_ops.with_rule_name(
+        names.select(
+            "odd name",
+            rule_ops.recode_sql("odd name", rules).alias("sql"),
+            rule_ops.recode(F.col("odd name"), rules).alias("col"),
+        ),
+        "odd name",
+        "once",
+        rules,
     ).collect()
     assert [r.sql for r in got] == [r.col for r in got] == [r.once for r in got]
     assert [r.col for r in got] == ["IT'S", "BACK\\SLASH", "TICK", None, None]
