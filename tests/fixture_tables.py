@@ -10,6 +10,7 @@ import datetime as dt
 import os
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 NYC_PAYROLL_SCHEMA = (
     "fiscal_year string, payroll_number string, agency_name string, last_name string, first_name string, "
@@ -106,3 +107,18 @@ def write_data_dir(spark: SparkSession, root: str, rules_dir: str, chicago=None,
     (postings if postings is not None else postings_frame(spark)).write.parquet(f"{root}/nyc_postings.parquet")
     spark.read.parquet(f"{rules_dir}/department_rules.parquet").write.parquet(f"{root}/department_rules.parquet")
     return root
+
+
+VERSION_SCHEMA = "job_id bigint, posting_type string, posting_updated string, landed_at timestamp, salary_range_from string"
+
+
+def posting_versions(spark: SparkSession, rows):
+    """Posting rows (job_id, posting_type, posting_updated, landed_at, salary_range_from); the
+    other columns are copied from the first invented posting."""
+    template = postings_frame(spark).first().asDict()
+    given = spark.createDataFrame(rows, VERSION_SCHEMA)
+    columns = postings_frame(spark).columns
+    schema = dict(postings_frame(spark).dtypes)
+    return given.select(
+        *[F.col(c) if c in given.columns else F.lit(template[c]).cast(schema[c]).alias(c) for c in columns]
+    )

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from civicpay.plans import cleaning, dashboard, harmonize, jobs, postings, profiling
-from tests.fixture_tables import NYC_ROWS, nyc_frame, postings_frame, write_data_dir
+from tests.fixture_tables import NYC_ROWS, nyc_frame, posting_versions, write_data_dir
 from tests.oracle_support import same_rows
 
 
@@ -73,8 +73,8 @@ def test_reload_query_equals_clean_history(spark, publisher, sf001):
 
 def test_merge_keeps_newest_version_whatever_the_arrival_order(spark, publisher):
     # Invented posting versions: job 1 has two dated versions of each type, job 2 a tie on time.
-    base = postings_frame(spark).limit(1).drop("job_id", "posting_type", "posting_updated", "landed_at", "salary_range_from")
-    versions = spark.createDataFrame(
+    versions = posting_versions(
+        spark,
         [
             (1, "External", "2019-01-01T00:00:00.000", dt.datetime(2019, 1, 2), "100"),
             (1, "External", "2019-06-01T00:00:00.000", dt.datetime(2019, 6, 2), "200"),
@@ -83,8 +83,7 @@ def test_merge_keeps_newest_version_whatever_the_arrival_order(spark, publisher)
             (2, "External", "2019-03-01T00:00:00.000", dt.datetime(2019, 3, 1), "500"),
             (2, "External", "2019-03-01T00:00:00.000", dt.datetime(2019, 3, 5), "600"),
         ],
-        "job_id bigint, posting_type string, posting_updated string, landed_at timestamp, salary_range_from string",
-    ).crossJoin(base)
+    )
     newer = versions.filter(F.col("salary_range_from").isin("200", "300", "500"))
     late_older = versions.filter(~F.col("salary_range_from").isin("200", "300", "500"))
     postings.merge_into(publisher, newer)

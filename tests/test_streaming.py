@@ -12,7 +12,7 @@ import pytest
 
 from civicpay.plans import cleaning, postings
 from civicpay.streaming import payroll, postings as streaming_postings
-from tests.fixture_tables import NYC_ROWS, nyc_frame, postings_frame
+from tests.fixture_tables import NYC_ROWS, nyc_frame, posting_versions
 from tests.oracle_support import same_rows
 
 
@@ -89,24 +89,19 @@ def test_running_headcount_groups_nulls_and_keeps_rows_without_salary(spark, pub
 def test_latest_postings_stream_ignores_late_older_versions(spark, publisher, folders):
     # Invented versions: an older version of job 7 lands after its newer one.
     landing, checkpoint = folders
-    base = postings_frame(spark).limit(1).drop("job_id", "posting_type", "posting_updated", "landed_at", "salary_range_from")
-    schema = "job_id bigint, posting_type string, posting_updated string, landed_at timestamp, salary_range_from string"
-    newer = spark.createDataFrame(
-        [(7, "External", "2020-05-01T00:00:00.000", dt.datetime(2020, 5, 2), "900")], schema
-    ).crossJoin(base)
-    older = spark.createDataFrame(
-        [(7, "External", "2019-05-01T00:00:00.000", dt.datetime(2021, 1, 1), "100"),
-         (8, "Internal", None, dt.datetime(2021, 1, 1), "50")],
-        schema,
-    ).crossJoin(base)
-    cols = postings_frame(spark).columns
-    land(newer.select(*cols), landing, 0)
-    streaming_postings.stream_latest(publisher, payroll.read_landings(spark, landing, newer.select(*cols).schema, 1), checkpoint)
-    land(older.select(*cols), landing, 1)
-    got = streaming_postings.stream_latest(
-        publisher, payroll.read_landings(spark, landing, newer.select(*cols).schema, 1), checkpoint
+    newer = posting_versions(spark, [(7, "External", "2020-05-01T00:00:00.000", dt.datetime(2020, 5, 2), "900")])
+    older = posting_versions(
+        spark,
+        [
+            (7, "External", "2019-05-01T00:00:00.000", dt.datetime(2021, 1, 1), "100"),
+            (8, "Internal", None, dt.datetime(2021, 1, 1), "50"),
+        ],
     )
+    land(newer, landing, 0)
+    streaming_postings.stream_latest(publisher, payroll.read_landings(spark, landing, newer.schema, 1), checkpoint)
+    land(older, landing, 1)
+    got = streaming_postings.stream_latest(publisher, payroll.read_landings(spark, landing, newer.schema, 1), checkpoint)
     rows = {(r.job_id, r.posting_type): r.salary_range_from for r in got.collect()}
     assert rows == {(7, "External"): "900", (8, "Internal"): "50"}
-    batch = postings.newest_versions(newer.select(*cols).unionByName(older.select(*cols)))
+    batch = postings.newest_versions(newer.unionByName(older))
     assert same_rows(got.select(*postings.MERGED_COLUMNS).toPandas(), batch.select(*postings.MERGED_COLUMNS).toPandas())[0]
