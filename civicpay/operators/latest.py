@@ -1,8 +1,8 @@
 """Newest version of each key, as an aggregate rather than a window.
 
 `max` over a struct compares field by field, so `max(struct(order..., row))` picks the newest
-row of each key in a partial + final hash aggregate: a key with many versions is reduced on
-the map side and never sorted as a whole. Nulls order first, so a null order field loses to
+row of each key in a partial + final aggregate (sort-based, as the buffer is a struct): a key
+with many versions is reduced in each map task before the shuffle. Nulls order first, so a null order field loses to
 any value. Putting the full row last makes remaining ties resolve the same way on every run.
 """
 
