@@ -18,6 +18,10 @@ def plan(df) -> str:
     return out.getvalue()
 
 
+def officer_cohort(spark, data_dir):
+    return cohorts.officer_rows(harmonize.combined_rows(spark, data_dir))
+
+
 ALL_QUERIES = [
     cleaning.clean_chicago, cleaning.clean_nyc_history, cleaning.clean_nyc_2019, cleaning.clean_nyc_postings,
     cleaning.raw_column_quality, harmonize.harmonize_nyc, harmonize.department_crosswalk,
@@ -38,7 +42,7 @@ def test_no_python_in_the_plan(spark, sf001, query):
 @pytest.mark.parametrize(
     "query",
     [cleaning.clean_chicago, cleaning.clean_nyc_history, cleaning.clean_nyc_2019, cleaning.clean_nyc_postings,
-     harmonize.harmonize_chicago, harmonize.harmonize_nyc, harmonize.combined_rows],
+     harmonize.harmonize_chicago, harmonize.harmonize_nyc, harmonize.combined_rows, officer_cohort],
     ids=lambda q: q.__name__,
 )
 def test_cleaning_and_harmonizing_do_not_shuffle(spark, sf001, query):
