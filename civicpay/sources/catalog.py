@@ -31,6 +31,8 @@ DEFAULT_DATABASE = "civicpay"
 
 # Version directories this process wrote and still owns, per table, oldest first.
 _WRITTEN_HERE: dict[str, list[str]] = {}
+# Bucket folders this process wrote and still owns, per (table, bucket), oldest first.
+_BUCKETS_WRITTEN: dict[tuple[str, int], list[str]] = {}
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -234,6 +236,10 @@ class KeyedTable:
     read nor rewritten. Each bucket switches atomically and every key lives in one bucket, so
     readers always see whole keys; an upsert stopped part way is completed by running it again,
     since reducing the same rows twice gives the same result.
+
+    Of the folders this process wrote for a bucket, the newest `retained_versions` are kept
+    (readers holding an older DataFrame keep working) and older ones are removed, so a
+    long-running stream does not accumulate superseded buckets.
     """
 
     BUCKET = "key_bucket"
@@ -244,6 +250,17 @@ class KeyedTable:
         self.name = name
         self.keys = tuple(keys)
         self.buckets = buckets
+        self.retained_versions = publisher.retained_versions
+
+    def _record(self, path: str, written: Sequence[int]) -> None:
+        """Remember the bucket folders just written and prune this process's older ones."""
+        q = self.publisher.qualified(self.name)
+        for b in written:
+            history = _BUCKETS_WRITTEN.setdefault((q, b), [])
+            history.append(f"{path}/{self.BUCKET}={b}")
+            while len(history) > self.retained_versions:
+                fs, jpath = _hadoop_fs(self.spark, history.pop(0))
+                fs.delete(jpath, True)
 
     def bucket_of(self) -> Column:
         """The bucket of each row: a hash of its key modulo the number of buckets."""
@@ -272,6 +289,7 @@ class KeyedTable:
             )
             self.spark.sql(f"ALTER TABLE {q} RECOVER PARTITIONS")
             self.spark.catalog.refreshTable(q)
+            self._record(path, sorted(self._partitions()))
             return self.read()
         # The touched buckets are at most `buckets` small integers.
         touched = sorted(r[0] for r in incoming.select(self.BUCKET).distinct().collect())
@@ -286,4 +304,5 @@ class KeyedTable:
             else:
                 self.spark.sql(f"ALTER TABLE {q} ADD PARTITION (`{self.BUCKET}` = {b}) LOCATION {location}")
         self.spark.catalog.refreshTable(q)
+        self._record(path, touched)
         return self.read()

@@ -212,3 +212,20 @@ def test_upsert_rewrites_only_the_touched_bucket(spark, publisher, sf001):
     got = after_table.filter((F.col("job_id") == key.job_id) & (F.col("posting_type") == key.posting_type)).collect()
     assert [r.posting_updated for r in got] == ["2030-01-01T00:00:00.000"]
     assert after_table.count() == postings.newest_versions(raw).count()
+
+
+def test_upserts_keep_two_generations_of_a_bucket(spark, publisher, sf001):
+    import glob
+
+    raw = spark.read.parquet(f"{sf001}/nyc_postings.parquet")
+    postings.merge_into(publisher, raw)
+    one = raw.orderBy("job_id").limit(1)
+    for stamp in ("2030-01-01T00:00:00.000", "2031-01-01T00:00:00.000", "2032-01-01T00:00:00.000"):
+        table = postings.merge_into(publisher, one.withColumn("posting_updated", F.lit(stamp)))
+    bucket = spark.sql(
+        f"SELECT key_bucket FROM {publisher.qualified(postings.POSTINGS_TABLE)} WHERE posting_updated LIKE '2032%'"
+    ).first()[0]
+    folders = glob.glob(f"{publisher.table_dir(postings.POSTINGS_TABLE).replace('file:', '')}/u-*/key_bucket={bucket}")
+    assert len(folders) == 2
+    assert table.count() == postings.newest_versions(raw).count()
+    assert table.filter(F.col("posting_updated").startswith("2032")).count() == 1
