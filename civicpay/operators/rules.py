@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from civicpay.operators.joins import join_group_rows
+
 # Largest rule set compiled into a single expression; larger sets are joined instead.
 MAX_INLINE_RULES = 500
 
@@ -147,5 +149,7 @@ def apply_rules(
         if keep_unmatched:
             return df.withColumn(target, recode_sql(source, rows))
         return with_rule_name(df, source, target, rows).filter(F.col(target).isNotNull())
+    # One row per distinct source name: broadcast when its size allows, salted beyond, so the
+    # rows of a very common name (a third of all rows) are not funnelled into one task.
     mapping = rule_mapping(df, rules, source, target)
-    return df.join(mapping, source, "left" if keep_unmatched else "inner")
+    return join_group_rows(df, mapping, [source], "left" if keep_unmatched else "inner")
