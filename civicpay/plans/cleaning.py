@@ -4,6 +4,9 @@ Each cleaner filters on raw text first (so Catalyst pushes the equalities into t
 scan), then trims names and reads the salary once. A malformed salary keeps its row with a null
 Salary; rows are never deduplicated, since equal rows are different employees. Every cleaner
 is a single scan-filter-project stage with no shuffle.
+
+The module also holds the extract-quality queries: rows set aside because their salary does not
+read, null/blank/distinct counts per raw column, and how late each fiscal year's rows landed.
 """
 
 from __future__ import annotations

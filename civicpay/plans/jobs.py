@@ -26,6 +26,7 @@ from civicpay.sources.staging import staged
 
 StepCallback = Callable[[str], None]
 
+# Columns the cleaning job reads from each extract; an extract missing any of them is refused.
 REQUIRED_COLUMNS = {
     tables.CHICAGO_PAYROLL: ("department", "job_titles", "full_or_part_time", "salary_or_hourly", "annual_salary"),
     tables.NYC_PAYROLL: (
