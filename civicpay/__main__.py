@@ -1,7 +1,8 @@
 """Command line: run a job or print a query over a data directory.
 
-    spark-submit -m civicpay clean --data /data/extracts
+    python -m civicpay clean --data /data/extracts
     python -m civicpay query avg_salary_by_department --data /data/extracts --show 50
+    python -m civicpay stream-history --landing /data/landing/nyc_payroll --checkpoint /chk/history
 
 The Spark session comes from the submitting environment (master, memory, warehouse, checkpoint
 folder); `civicpay.session` fills in recommended settings the environment leaves unset.
@@ -26,6 +27,8 @@ from civicpay.plans import (
     workforce,
 )
 from civicpay.session import build_session
+from civicpay.streaming import payroll as payroll_streams
+from civicpay.streaming import postings as postings_streams
 from civicpay.sources.catalog import DEFAULT_DATABASE, Publisher
 
 JOBS = {
@@ -39,6 +42,14 @@ JOBS = {
     "quarantine": jobs.quarantine_bad_payroll_rows,
 }
 
+# Each takes (publisher, landed stream, checkpoint folder) and returns the table it keeps.
+STREAMS = {
+    "stream-history": payroll_streams.stream_history,
+    "stream-budget": payroll_streams.stream_budget,
+    "stream-headcount": payroll_streams.stream_headcount,
+    "stream-postings": postings_streams.stream_latest,
+}
+
 QUERY_MODULES = (cleaning, cohorts, comparisons, dashboard, estimates, harmonize, postings, profiling, trends, workforce)
 
 
@@ -58,6 +69,13 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--data", required=True, help="folder holding the raw tables as Parquet")
         p.add_argument("--root", help="folder for published tables and copies (default: under the warehouse)")
         p.add_argument("--database", default=DEFAULT_DATABASE)
+    for name in STREAMS:
+        p = sub.add_parser(name, help=f"process every extract landed so far ({name})")
+        p.add_argument("--landing", required=True, help="folder where extract files land as Parquet")
+        p.add_argument("--checkpoint", required=True, help="the stream's checkpoint folder (shared storage)")
+        p.add_argument("--files-per-batch", type=int, default=1)
+        p.add_argument("--root", help="folder for published tables (default: under the warehouse)")
+        p.add_argument("--database", default=DEFAULT_DATABASE)
     q = sub.add_parser("query", help="print a query's result")
     q.add_argument("name")
     q.add_argument("--data", required=True)
@@ -69,6 +87,11 @@ def main(argv: list[str] | None = None) -> int:
         find_query(args.name)(spark, args.data).show(args.show, truncate=False)
         return 0
     publisher = Publisher.for_session(spark, args.root, args.database)
+    if args.command in STREAMS:
+        schema = spark.read.parquet(args.landing).schema
+        landed = payroll_streams.read_landings(spark, args.landing, schema, args.files_per_batch)
+        STREAMS[args.command](publisher, landed, args.checkpoint).show(20, truncate=False)
+        return 0
     result = JOBS[args.command](spark, args.data, publisher)
     result.show(20, truncate=False)
     return 0

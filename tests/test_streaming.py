@@ -105,3 +105,18 @@ def test_latest_postings_stream_ignores_late_older_versions(spark, publisher, fo
     assert rows == {(7, "External"): "900", (8, "Internal"): "50"}
     batch = postings.newest_versions(newer.unionByName(older))
     assert same_rows(got.select(*postings.MERGED_COLUMNS).toPandas(), batch.select(*postings.MERGED_COLUMNS).toPandas())[0]
+
+
+def test_command_line_runs_a_stream(spark, publisher, folders, capsys):
+    from civicpay.__main__ import main
+
+    landing, checkpoint = folders
+    extracts = payroll_extracts(spark)
+    for i, e in enumerate(extracts):
+        land(e, landing, i)
+    args = ["stream-budget", "--landing", landing, "--checkpoint", checkpoint,
+            "--root", publisher.root, "--database", publisher.database]
+    assert main(args) == 0
+    assert main(args) == 0
+    rows = {r.Year: (r.total_salary, r.headcount) for r in publisher.read("nyc_budget_by_year_streamed").collect()}
+    assert rows == {2014: (82000, 2), 2018: (58000, 1), 2019: (250000, 4)}
