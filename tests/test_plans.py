@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from civicpay.plans import cleaning, cohorts, comparisons, dashboard, estimates, harmonize, profiling, trends
+from civicpay.plans import cleaning, cohorts, comparisons, dashboard, estimates, harmonize, profiling, trends, workforce
 
 
 def plan(df) -> str:
@@ -30,6 +30,9 @@ ALL_QUERIES = [
     comparisons.shared_title_pay, dashboard.highest_paid_nyc, dashboard.avg_salary_by_year,
     estimates.approx_distinct_employees, estimates.salary_quartiles_exact, estimates.predict_posting_salary,
     profiling.profile_datasets, trends.salary_trend_by_agency, trends.forecast_budget_next_year,
+    trends.title_pay_growth, cleaning.landing_lag_by_year, workforce.overtime_by_agency_year,
+    workforce.pay_by_borough_year, workforce.chicago_hourly_rates, workforce.posting_salary_revisions,
+    workforce.salary_by_tenure, estimates.salary_band_clusters, comparisons.salary_outliers,
 ]
 
 
