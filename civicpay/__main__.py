@@ -80,11 +80,16 @@ def main(argv: list[str] | None = None) -> int:
     q.add_argument("name")
     q.add_argument("--data", required=True)
     q.add_argument("--show", type=int, default=20)
+    q.add_argument("--explain", action="store_true", help="print the formatted physical plan instead of rows")
     args = parser.parse_args(argv)
 
     spark = build_session(f"civicpay-{args.command}")
     if args.command == "query":
-        find_query(args.name)(spark, args.data).show(args.show, truncate=False)
+        df = find_query(args.name)(spark, args.data)
+        if args.explain:
+            df.explain("formatted")
+        else:
+            df.show(args.show, truncate=False)
         return 0
     publisher = Publisher.for_session(spark, args.root, args.database)
     if args.command in STREAMS:

@@ -185,6 +185,8 @@ def test_command_line_runs_a_query_and_a_job(spark, publisher, sf001, capsys):
 
     assert main(["query", "headcount_funnel", "--data", sf001]) == 0
     assert "employees" in capsys.readouterr().out
+    assert main(["query", "headcount_funnel", "--data", sf001, "--explain"]) == 0
+    assert "Scan parquet" in capsys.readouterr().out
     assert main(["quarantine", "--data", sf001, "--root", publisher.root, "--database", publisher.database]) == 0
     assert publisher.exists("nyc_payroll_quarantine")
 
