@@ -65,13 +65,22 @@ def _publisher(spark: SparkSession, publisher: Publisher | None) -> Publisher:
 # Landing ---------------------------------------------------------------------------------------
 
 
-def land_extract(publisher: Publisher, raw: DataFrame, name: str, required: tuple[str, ...]) -> DataFrame:
-    """Land one extract unchanged if it has the required columns; one summary row either way."""
+def land_extract(
+    publisher: Publisher, raw: DataFrame, name: str, required: tuple[str, ...], source: str | None = None
+) -> DataFrame:
+    """Land one extract unchanged if it has the required columns; one summary row either way.
+
+    `source` identifies the extract's files (see `tables.input_fingerprint`); an extract already
+    landed from the same files is not copied again.
+    """
     missing = sorted(set(required) - set(raw.columns))
+    target = f"raw_{name}"
     if missing:
         counted = raw
+    elif source is not None and publisher.built_from(target) == source:
+        counted = publisher.read(target)
     else:
-        counted = publisher.publish(raw, f"raw_{name}", csv=False)
+        counted = publisher.publish(raw, target, csv=False, source=source)
     missing_col = F.array(*[F.lit(m) for m in missing]).cast("array<string>")
     return counted.agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(name).alias("table_name"), "rows", missing_col.alias("missing_columns")
@@ -82,7 +91,13 @@ def ingest_raw_extracts(spark: SparkSession, data_dir: str, publisher: Publisher
     """Check and land the three raw extracts; returns (table_name, rows, missing_columns)."""
     pub = _publisher(spark, publisher)
     summaries = [
-        land_extract(pub, tables.read_source(spark, data_dir, name), name, REQUIRED_COLUMNS[name])
+        land_extract(
+            pub,
+            tables.read_source(spark, data_dir, name),
+            name,
+            REQUIRED_COLUMNS[name],
+            tables.input_fingerprint(spark, data_dir, (name,)),
+        )
         for name in tables.RAW_EXTRACTS
     ]
     return union_all(*summaries)

@@ -231,3 +231,13 @@ def test_upserts_keep_two_generations_of_a_bucket(spark, publisher, sf001):
     assert len(folders) == 2
     assert table.count() == postings.newest_versions(raw).count()
     assert table.filter(F.col("posting_updated").startswith("2032")).count() == 1
+
+
+def test_ingest_does_not_copy_an_unchanged_extract_twice(spark, publisher, sf001):
+    first = {r.table_name: r.rows for r in jobs.ingest_raw_extracts(spark, sf001, publisher).collect()}
+    before = publisher.location("raw_nyc_payroll")
+    again = {r.table_name: r.rows for r in jobs.ingest_raw_extracts(spark, sf001, publisher).collect()}
+    assert again == first
+    assert publisher.location("raw_nyc_payroll") == before
+    raw = spark.read.parquet(f"{sf001}/nyc_payroll.parquet")
+    assert same_rows(publisher.read("raw_nyc_payroll").toPandas(), raw.toPandas())[0]
