@@ -137,37 +137,62 @@ def _all_sources(frames: dict[str, DataFrame]) -> DataFrame:
 
 
 def run_cleaning_job(
-    spark: SparkSession, data_dir: str, publisher: Publisher | None = None, on_step: StepCallback | None = None
+    spark: SparkSession,
+    data_dir: str,
+    publisher: Publisher | None = None,
+    on_step: StepCallback | None = None,
+    resume: bool = False,
 ) -> dict[str, DataFrame]:
     """Clean the three extracts and publish `chicago`, `nyc`, `nyc_history`, `nyc_jobs`.
 
-    The NYC payroll is scanned once: its kept rows are checkpointed with a flag for the raw
-    fiscal year, and both NYC datasets are written from that checkpoint. The history is stored
-    partitioned by Year.
+    The NYC payroll is scanned once: its kept rows are staged as Parquet with a flag for the raw
+    fiscal year, and both NYC datasets are written from that stage. The history is stored
+    partitioned by Year. Every table records the fingerprint of the extracts it was built from;
+    with `resume`, tables already published from the same files are kept and only the missing
+    ones are built (each table is published atomically, so a kept table is complete).
     """
     pub = _publisher(spark, publisher)
     source = tables.input_fingerprint(spark, data_dir, tables.RAW_EXTRACTS)
-    raw_nyc = tables.nyc_payroll(spark, data_dir)
-    kept = raw_nyc.filter(cleaning.nyc_keep()).select(
-        *cleaning.nyc_columns(with_year=True),
-        (F.col("fiscal_year") == F.lit(cleaning.NYC_YEAR)).alias("in_year"),
-    )
-    out = {}
-    with staged(kept) as nyc_rows:
+
+    def current(name: str) -> bool:
+        return resume and pub.built_from(name) == source
+
+    out: dict[str, DataFrame] = {}
+    if current("nyc_history") and current("nyc"):
         _done(on_step, "read_nyc_payroll")
-        out["nyc_history"] = pub.publish(
-            nyc_rows.drop("in_year"), "nyc_history", partition_by=("Year",), source=source
-        )
         _done(on_step, "nyc_history")
-        out["nyc"] = pub.publish(
-            nyc_rows.filter(F.col("in_year")).select("Department", "Title", "Salary"), "nyc", source=source
-        )
         _done(on_step, "nyc")
-    out["chicago"] = pub.publish(cleaning.clean_chicago(spark, data_dir), "chicago", source=source)
+    else:
+        raw_nyc = tables.nyc_payroll(spark, data_dir)
+        kept = raw_nyc.filter(cleaning.nyc_keep()).select(
+            *cleaning.nyc_columns(with_year=True),
+            (F.col("fiscal_year") == F.lit(cleaning.NYC_YEAR)).alias("in_year"),
+        )
+        with staged(kept) as nyc_rows:
+            _done(on_step, "read_nyc_payroll")
+            if not current("nyc_history"):
+                pub.publish(nyc_rows.drop("in_year"), "nyc_history", partition_by=("Year",), source=source)
+            _done(on_step, "nyc_history")
+            if not current("nyc"):
+                pub.publish(
+                    nyc_rows.filter(F.col("in_year")).select("Department", "Title", "Salary"), "nyc", source=source
+                )
+            _done(on_step, "nyc")
+    if not current("chicago"):
+        pub.publish(cleaning.clean_chicago(spark, data_dir), "chicago", source=source)
     _done(on_step, "chicago")
-    out["nyc_jobs"] = pub.publish(cleaning.clean_nyc_postings(spark, data_dir), "nyc_jobs", source=source)
+    if not current("nyc_jobs"):
+        pub.publish(cleaning.clean_nyc_postings(spark, data_dir), "nyc_jobs", source=source)
     _done(on_step, "nyc_jobs")
-    return {k: out[k] for k in CLEANED_DATASETS}
+    columns = {
+        "chicago": ("Department", "Title", "Salary"),
+        "nyc": ("Department", "Title", "Salary"),
+        "nyc_history": ("Year", "Department", "Title", "Salary"),
+        "nyc_jobs": ("Year", "Department", "Title", "Salary"),
+    }
+    for name in CLEANED_DATASETS:
+        out[name] = pub.read(name).select(*columns[name])
+    return out
 
 
 def clean_all_sources(spark: SparkSession, data_dir: str, publisher: Publisher | None = None) -> DataFrame:
@@ -184,7 +209,8 @@ def resume_clean_after_stop(
 ) -> DataFrame:
     """Run the cleaning job, stop it after step `stop_after`, then restart it to completion.
 
-    The restart is a plain rerun; returns the four published datasets read back.
+    The restart resumes: tables the stopped run already published from the same extracts are
+    kept, the others are built. Returns the four published datasets read back.
     """
     pub = _publisher(spark, publisher)
 
@@ -196,7 +222,7 @@ def resume_clean_after_stop(
         run_cleaning_job(spark, data_dir, pub, on_step=stop)
     except StopRequested:
         pass
-    run_cleaning_job(spark, data_dir, pub)
+    run_cleaning_job(spark, data_dir, pub, resume=True)
     return _all_sources({d: pub.read(d) for d in CLEANED_DATASETS}).select(*ALL_SOURCES_COLUMNS)
 
 

@@ -241,3 +241,20 @@ def test_ingest_does_not_copy_an_unchanged_extract_twice(spark, publisher, sf001
     assert publisher.location("raw_nyc_payroll") == before
     raw = spark.read.parquet(f"{sf001}/nyc_payroll.parquet")
     assert same_rows(publisher.read("raw_nyc_payroll").toPandas(), raw.toPandas())[0]
+
+
+def test_restart_keeps_tables_the_stopped_run_finished(spark, publisher, fixture_dir):
+    seen = {}
+
+    def stop(step):
+        if step == "nyc":
+            seen["history"] = publisher.location("nyc_history")
+            raise jobs.StopRequested(step)
+
+    with pytest.raises(jobs.StopRequested):
+        jobs.run_cleaning_job(spark, fixture_dir, publisher, on_step=stop)
+    jobs.run_cleaning_job(spark, fixture_dir, publisher, resume=True)
+    assert publisher.location("nyc_history") == seen["history"]
+    assert {name: publisher.read(name).count() for name in jobs.CLEANED_DATASETS} == {
+        "chicago": 9, "nyc": 4, "nyc_history": 5, "nyc_jobs": 5
+    }
