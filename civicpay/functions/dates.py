@@ -19,7 +19,7 @@ def leading_us_date(c: Column | str) -> Column:
     """Date of a leading `M/d/yy` or `M/d/yyyy` in the text; two-digit years are 20yy.
 
     `03/04/2018`, `3/4/18` and `03/04/2018 00:00` read; `2016-06-24T...`, `unknown` and
-    impossible dates such as `13/45/2019` give null.
+    impossible dates such as `13/45/2019` or year `0000` give null.
     """
     text = _col(c)
     month = F.regexp_extract(text, LEADING_US_DATE_PATTERN, 1)
@@ -27,7 +27,7 @@ def leading_us_date(c: Column | str) -> Column:
     year = F.regexp_extract(text, LEADING_US_DATE_PATTERN, 3)
     full_year = F.when(F.length(year) == 2, F.concat(F.lit("20"), year)).otherwise(year)
     return F.when(
-        text.rlike(LEADING_US_DATE_PATTERN),
+        text.rlike(LEADING_US_DATE_PATTERN) & (full_year != F.lit("0000")),
         F.try_to_date(F.concat_ws("/", month, day, full_year), "M/d/yyyy"),
     )
 

@@ -224,7 +224,7 @@ posting_years AS (
   FROM posting_parts
 ),
 nyc_jobs AS (
-  SELECT CASE WHEN py IS NOT NULL AND pm BETWEEN 1 AND 12 AND pd >= 1
+  SELECT CASE WHEN py >= 1 AND pm BETWEEN 1 AND 12 AND pd >= 1
                    AND pd <= day(last_day(make_date(py, pm, 1))) THEN CAST(py AS VARCHAR) END AS Year,
          nullif(trim(agency, {ASCII_TRIM_SQL}), '') AS Department,
          nullif(trim(business_title, {ASCII_TRIM_SQL}), '') AS Title,

@@ -210,7 +210,7 @@ OPEN_POSITIONS_BY_YEAR_SQL = (
   SELECT *, CASE WHEN length(y) = 2 THEN 2000 + CAST(y AS INTEGER)
                  WHEN length(y) = 4 THEN CAST(y AS INTEGER) END AS yy FROM ext
 )
-SELECT CASE WHEN yy IS NOT NULL AND CAST(m AS INTEGER) BETWEEN 1 AND 12 AND CAST(d AS INTEGER) >= 1
+SELECT CASE WHEN yy >= 1 AND CAST(m AS INTEGER) BETWEEN 1 AND 12 AND CAST(d AS INTEGER) >= 1
                  AND CAST(d AS INTEGER) <= day(last_day(make_date(yy, CAST(m AS INTEGER), 1)))
             THEN CAST(yy AS VARCHAR) END AS Year,
        agency, count(DISTINCT job_id) AS postings,

@@ -50,10 +50,10 @@ def test_clean_text_trims_ascii_space_only(spark):
 def test_leading_us_date_years(spark):
     values = [
         "06/24/2016", "1/2/20", "03/01/2020 00:00", "2016-06-24T00:00:00.000", "unknown", None,
-        "13/45/2019", "02/29/2019", "02/29/2020", "1/2/201", "12/31/15",
+        "13/45/2019", "02/29/2019", "02/29/2020", "1/2/201", "12/31/15", "1/1/0000", "1/1/00",
     ]
     got = one_column(spark, values, lambda c: year_of(leading_us_date(c)))
-    assert got == ["2016", "2020", "2020", None, None, None, None, None, "2020", None, "2015"]
+    assert got == ["2016", "2020", "2020", None, None, None, None, None, "2020", None, "2015", None, "2000"]
 
 
 def test_plain_decimal_and_midpoint(spark):

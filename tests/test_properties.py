@@ -22,7 +22,7 @@ date_texts = st.lists(
             lambda m, d, y, tail: f"{m}/{d}/{y}{tail}",
             st.integers(0, 13).map(str),
             st.integers(0, 32).map(str),
-            st.sampled_from(["15", "20", "99", "2016", "2020", "1999", "201", "20201"]),
+            st.sampled_from(["15", "20", "99", "00", "2016", "2020", "1999", "0000", "201", "20201"]),
             st.sampled_from(["", " 00:00", "x", "7"]),
         ),
     ),
