@@ -44,9 +44,9 @@ def four_digit_year(c: Column | str) -> Column:
 
 
 def year_start(c: Column | str) -> Column:
-    """First day of the year given as text, as a date; null when the text is not a year."""
+    """First day of the year given as text, as a date; null when the text is not a year (or is 0000)."""
     year = four_digit_year(c)
-    return F.when(year.isNotNull(), F.make_date(year, F.lit(1), F.lit(1)))
+    return F.when(year >= F.lit(1), F.make_date(year, F.lit(1), F.lit(1)))
 
 
 def parse_version_time(c: Column | str) -> Column:

@@ -93,9 +93,9 @@ def test_measures(spark):
 
 
 def test_year_start(spark):
-    df = spark.createDataFrame([("2019",), ("FY2019",), (None,)], "y string")
+    df = spark.createDataFrame([("2019",), ("FY2019",), (None,), ("0000",)], "y string")
     got = [r[0] for r in df.select(year_start("y")).collect()]
-    assert [str(x) if x else None for x in got] == ["2019-01-01", None, None]
+    assert [str(x) if x else None for x in got] == ["2019-01-01", None, None, None]
 
 
 def test_stages_live_in_the_checkpoint_folder(spark):
