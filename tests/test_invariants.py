@@ -68,3 +68,13 @@ def test_error_bars_are_two_margins_long(spark, data_dir):
         if r.margin is not None:
             assert r.bar_length == pytest.approx(2 * r.margin, rel=1e-9, abs=1e-6)
             assert r.lower_bar <= r.avg_salary <= r.upper_bar
+
+
+def test_histogram_bands_round_down_and_survive_extremes(spark):
+    # Made-up salaries, including the int extremes.
+    rows = spark.createDataFrame(
+        [("NYC", "X", "T", v) for v in (0, 9999, 10000, -1, -10000, 2147483647, -2147483648)],
+        "City string, DepartmentName string, Title string, Salary int",
+    )
+    got = {r.band_start: r.headcount for r in comparisons.histogram(rows).collect()}
+    assert got == {0: 2, 10000: 1, -10000: 2, 2147480000: 1, None: 1}
