@@ -31,7 +31,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicpay.llm.texts import KEY, attach, distinct_texts
+from civicpay.llm.texts import KEY, attach, distinct_texts, quoted
 from civicpay.llm.words import Words, grams, mix, pieces, split_words
 
 WINDOW_WORDS = 35
@@ -254,24 +254,15 @@ def _remove(window: int) -> Callable[[Batches], Batches]:
     return run
 
 
-def remove_repeated_passages(
+def cut_texts(
     docs: DataFrame,
     text: str = "text",
     window: int = WINDOW_WORDS,
     prefix: int = PREFIX_WORDS,
     group: int = GROUP_SUFFIXES,
 ) -> DataFrame:
-    """Cut every repeated passage of at least `window` words out of the texts.
-
-    Returns the rows of `docs` with what is left of each text, and `n_words` and `n_removed`
-    (words before, and of them removed). All copies of a repeated passage go, the first
-    included. The white space before a removed passage stays. A null text stays null with 0
-    words; texts under `window` words are never cut, however often they occur. Columns of
-    `docs` named `n_words` or `n_removed` are replaced. An empty table gives an empty table.
-
-    `window` is at most 63 words more than `prefix`; `group` bounds the suffixes of a prefix
-    that are compared in one tree.
-    """
+    """What `remove_repeated_passages` leaves of each distinct text: KEY, `text`, `n_words`, `n_removed`."""
+    # Every use below reads all columns of the distinct texts, so that they are shuffled once.
     distinct = distinct_texts(docs, text)
     anchors = distinct.mapInArrow(_find_anchors(window, prefix), f"prefix long, {KEY} binary, at int, nearest short, farthest short")
     shared = anchors.groupBy("prefix").agg(F.count(F.lit(1)).alias("suffixes")).where("suffixes > 1")
@@ -279,7 +270,7 @@ def remove_repeated_passages(
 
     def with_anchors(rows: DataFrame) -> DataFrame:
         per_text = rows.groupBy(KEY).agg(F.collect_list(F.struct("prefix", "at", "nearest", "farthest")).alias("anchors"))
-        return distinct.join(per_text.hint("shuffle_hash"), KEY).select(KEY, "text", "anchors")
+        return distinct.join(per_text.hint("shuffle_hash"), KEY)
 
     suffixes = with_anchors(wanted.where(F.col("suffixes") <= group)).mapInArrow(
         _gather(window, prefix), f"prefix long, {KEY} binary, at int, nearest short, farthest short, around binary"
@@ -293,11 +284,31 @@ def remove_repeated_passages(
     repeated = windows.groupBy("first", "second").count().where("count > 1")
     counted = windows.join(repeated, ["first", "second"]).select(KEY, "at", F.lit(1).cast("long").alias("windows"))
     found = in_trees.unionByName(counted).groupBy(KEY).agg(F.collect_list(F.struct("at", "windows")).alias("found"))
-    cut = distinct.join(found.hint("shuffle_hash"), KEY, "left").mapInArrow(_remove(window), f"{KEY} binary, text string, n_words long, n_removed long")
-    out = attach(docs, cut.withColumnRenamed("text", "_text_kept"), text)
-    names = [c for c in docs.columns if c.lower() not in ("n_words", "n_removed")]
-    return out.withColumnsRenamed({"_text_kept": text}).select(
-        *("`" + c.replace("`", "``") + "`" for c in names),
+    return distinct.join(found.hint("shuffle_hash"), KEY, "left").mapInArrow(_remove(window), f"{KEY} binary, text string, n_words long, n_removed long")
+
+
+def remove_repeated_passages(
+    docs: DataFrame,
+    text: str = "text",
+    window: int = WINDOW_WORDS,
+    prefix: int = PREFIX_WORDS,
+    group: int = GROUP_SUFFIXES,
+) -> DataFrame:
+    """Cut every repeated passage of at least `window` words out of the texts.
+
+    Returns the rows of `docs` with what is left of each text, and `n_words` and `n_removed`
+    (words before, and of them removed). All copies of a repeated passage go, the first
+    included. The white space before a removed passage stays. A null text stays null with 0
+    words; texts under `window` words are never cut, however often they occur. Columns of
+    `docs` named `n_words` or `n_removed` are replaced. An empty table gives an empty table.
+
+    `window` is at most 63 words more than `prefix`; `group` bounds the suffixes of a prefix
+    that are compared in one tree.
+    """
+    cut = cut_texts(docs, text, window, prefix, group).withColumnRenamed("text", "_text_kept")
+    out = attach(docs, cut, text).withColumnRenamed("_text_kept", text)
+    return out.select(
+        *(quoted(c) for c in docs.columns if c.lower() not in ("n_words", "n_removed")),
         F.coalesce("n_words", F.lit(0)).alias("n_words"),
         F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
     )
@@ -308,5 +319,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     and the SHA-256 digest of the words left, joined by one space.
     """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
-    return remove_repeated_passages(docs).select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+    kept = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
+    cut = cut_texts(docs).select(KEY, "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+    return attach(docs, cut).select(
+        "doc_id",
+        F.coalesce("n_words", F.lit(0)).alias("n_words"),
+        F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
+        F.coalesce("kept_sha256", F.sha2(F.lit(""), 256)).alias("kept_sha256"),
+    )

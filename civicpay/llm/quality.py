@@ -97,7 +97,9 @@ def clean_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     left = F.length(F.regexp_replace(F.coalesce("cleaned_text", F.lit("")), r"[\x20\x09-\x0D]+", ""))
     verdicts = counted.withColumns({"base_failed": base_failed, "kept": ~base_failed & (100 * left >= MIN_KEPT_PERCENT * F.col("word_chars"))})
-    return verdicts.select(*own, *added)
+    # A one-row generator: a later filter on the verdict then reads it, where the optimizer would
+    # otherwise repeat all of the above inside the filter.
+    return verdicts.select(*own, F.inline(F.array(F.struct(*added))))
 
 
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,7 @@ class Words:
     starts: np.ndarray  # byte positions in data
     ends: np.ndarray
     data: np.ndarray
+    begins: np.ndarray  # each text's first byte in data, and the end
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -75,7 +76,7 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     begin, end = int(offsets[0]), int(offsets[-1])
     if begin == end:
         none = np.zeros(0, np.int64)
-        return Words(np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64), none, none, np.zeros(0, np.uint8))
+        return Words(np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64), none, none, np.zeros(0, np.uint8), np.zeros(len(texts) + 1, np.int64))
     data = np.frombuffer(texts.buffers()[2], np.uint8)[begin:end]
     offsets = offsets - begin
     inside = ~_SPACE[data]
@@ -90,7 +91,7 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     values = (_BYTE_VALUE_LOWER if lower else _BYTE_VALUE)[data]
     np.cumsum(values * _power_table(_BASE, len(data)), out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * _power_table(_BASE_INVERSE, len(data))[starts])
-    return Words(hashes, np.searchsorted(starts, offsets), starts, ends, data)
+    return Words(hashes, np.searchsorted(starts, offsets), starts, ends, data, offsets)
 
 
 def pieces(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
