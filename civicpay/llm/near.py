@@ -15,6 +15,10 @@ therefore has two parts:
    many comparisons. Only where a neighbourhood still holds separate components are documents
    of different components compared, and of those only pairs whose distances to the pivot
    differ by no more than the allowed distance (the triangle inequality).
+
+Before two texts are brought together, their parity sketches are: bit i tells whether an odd
+number of shingles hash to i, so two sketches never differ in more bits than their sets in
+shingles. Pairs whose sketches differ too much are dropped without loss.
 """
 
 from __future__ import annotations
@@ -33,7 +37,8 @@ from civicpay.sources.staging import materialize
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
-SPARE_PARTS = 3
+SPARE_PARTS = 3  # and one more for every SPARE_EVERY parts
+SPARE_EVERY = 40
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -70,13 +75,15 @@ def part_hashes(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.nd
     for step in (0, 1):
         size_class = np.searchsorted(bounds, sizes, side="right") - 1 + step
         most = bounds[np.minimum(size_class + 1, len(bounds) - 1)] - 1
-        parts = (100 - percent) * 2 * most // (100 + percent) + 1 + SPARE_PARTS
+        needed = (100 - percent) * 2 * most // (100 + percent) + 1
+        spare = SPARE_PARTS + needed // SPARE_EVERY
+        parts = needed + spare
         part = ((values >> np.uint64(32)) * parts[owner].astype(np.uint64)) >> np.uint64(32)
         starts = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | (np.diff(part.astype(np.int64), prepend=-1) != 0))
         who, which = owner[starts], part[starts]
         content = np.add.reduceat(scrambled, starts)
         empty = parts - np.bincount(who, minlength=len(sets))
-        for s in np.flatnonzero((empty > SPARE_PARTS) & (sizes > 0)):  # too many empty parts: they count as well
+        for s in np.flatnonzero((empty > spare) & (sizes > 0)):  # too many empty parts: they count as well
             missing = np.setdiff1d(np.arange(parts[s], dtype=np.uint64), which[who == s])
             who, which = np.append(who, np.full(len(missing), s)), np.append(which, missing)
             content = np.append(content, np.zeros(len(missing), np.uint64))
@@ -119,6 +126,43 @@ def _neighbourhoods(batches: Batches) -> Batches:
         last_part, last_node, pivot = part[-1], node[-1], pivots[-1]
 
 
+def _sketch(shingles: np.ndarray) -> bytes:
+    """Parity of the shingles that hash to each bit, with about one bit per shingle."""
+    bits = max(64, 1 << int(len(shingles) - 1).bit_length())
+    place = (mix(shingles ^ np.uint64(0x27D4EB2F165667C5)) & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits((np.bincount(place, minlength=bits) & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def _describe(size: int) -> Callable[[Batches], Batches]:
+    def run(batches: Batches) -> Batches:
+        for batch in pieces(batches):
+            sets = shingle_sets(split_words(batch.column("text"), lower=True), size)
+            added = [pa.array([len(s) for s in sets], pa.int64()), pa.array([_sketch(s) for s in sets], pa.binary())]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("node", "text", "places")), *added], names=["node", "text", "places", "shingles", "sketch"])
+
+    return run
+
+
+def sketches_allow(n_a: int, a: bytes, n_b: int, b: bytes, percent: int) -> bool:
+    """False only if two sets of these sizes and sketches cannot be similar enough."""
+    x, y, bits = int.from_bytes(a, "little"), int.from_bytes(b, "little"), 8 * min(len(a), len(b))
+    for _ in range(8 * max(len(a), len(b)) // bits - 1):  # fold the longer one
+        longer = x if len(a) > len(b) else y
+        longer = (longer & ((1 << bits) - 1)) ^ (longer >> bits)
+        x, y = (longer, y) if len(a) > len(b) else (x, longer)
+    return (x ^ y).bit_count() * (100 + percent) <= (100 - percent) * (n_a + n_b)
+
+
+def _screen(percent: int) -> Callable[[Batches], Batches]:
+    def run(batches: Batches) -> Batches:
+        for batch in batches:
+            columns = [batch.column(c).to_pylist() for c in ("n_a", "sketch_a", "n_b", "sketch_b")]
+            may = pa.array([sketches_allow(*row, percent) for row in zip(*columns, strict=True)], pa.bool_())
+            yield batch.select(["a", "b"]).filter(may)
+
+    return run
+
+
 def _compare(size: int) -> Callable[[Batches], Batches]:
     """Common and all shingles of each pair of texts."""
 
@@ -145,10 +189,15 @@ def near_duplicate_links(texts: DataFrame, size: int = SHINGLE_WORDS, percent: i
     parts = texts.mapInArrow(_parts(size, percent), "part long, node long")
     shared = parts.repartition("part").sortWithinPartitions("part", "node").mapInArrow(_neighbourhoods, "part long, node long, pivot long")
     per_node = shared.groupBy("node").agg(F.collect_list(F.struct("part", "pivot")).alias("places"))
-    members = materialize(texts.join(per_node.hint("shuffle_hash"), "node").select("node", "text", "places"))
+    described = "node long, text string, places array<struct<part: long, pivot: long>>, shingles long, sketch binary"
+    members = materialize(texts.join(per_node.hint("shuffle_hash"), "node").select("node", "text", "places").mapInArrow(_describe(size), described))
     places = members.select("node", F.explode("places").alias("place")).select("node", "place.*")
 
     def compare(pairs: DataFrame) -> DataFrame:
+        for end in ("a", "b"):
+            own = members.select(F.col("node").alias(end), F.col("shingles").alias(f"n_{end}"), F.col("sketch").alias(f"sketch_{end}"))
+            pairs = pairs.join(own, end)
+        pairs = materialize(pairs.mapInArrow(_screen(percent), "a long, b long"))
         with_a = pairs.join(members.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
         with_b = with_a.join(members.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
         return materialize(with_b.select("a", "b", "text_a", "text_b").mapInArrow(_compare(size), "a long, b long, common long, union long"))
@@ -162,10 +211,11 @@ def near_duplicate_links(texts: DataFrame, size: int = SHINGLE_WORDS, percent: i
     placed = places.join(regions, "node", "left").withColumn("component", F.coalesce("component", "node"))
     divided = placed.groupBy("part").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("part")
     open_places = materialize(
-        placed.join(divided, "part").join(distance, ["node", "pivot"], "left").select("part", "node", "pivot", "component", F.coalesce("distance", F.lit(0.0)).alias("distance"))
+        placed.join(divided, "part").join(distance, ["node", "pivot"], "left").select("part", "node", "pivot", "component", F.when(F.col("node") == F.col("pivot"), 0.0).otherwise(F.col("distance")).alias("distance"))
     )
     x, y = open_places.alias("x"), open_places.alias("y")
-    within = F.abs(F.col("x.distance") - F.col("y.distance")) <= (100 - percent) / 100 + 1e-9
+    # The distance to a pivot is unknown, and excludes nothing, where the sketches ruled it out.
+    within = F.coalesce(F.abs(F.col("x.distance") - F.col("y.distance")) <= (100 - percent) / 100 + 1e-9, F.lit(True))
     apart = (F.col("x.component") != F.col("y.component")) & (F.col("x.node") < F.col("y.node"))
     known = (F.col("x.node") == F.col("x.pivot")) | (F.col("y.node") == F.col("y.pivot"))  # compared above
     pairs = x.join(y, (F.col("x.part") == F.col("y.part")) & apart & within & ~known).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
