@@ -235,7 +235,7 @@ def reload_year(publisher: Publisher, raw_nyc: DataFrame, year: str) -> DataFram
     rows = cleaning.clean_nyc_history_rows(raw_nyc.filter(F.col("fiscal_year").contains(year))).filter(
         F.col("Year") == F.lit(year)
     )
-    return publisher.replace_partitions(rows, "nyc_history")
+    return publisher.replace_partition(rows, "nyc_history", "Year", year)
 
 
 def reload_payroll_year(

@@ -58,6 +58,17 @@ def merge_into(publisher: Publisher, incoming: DataFrame, name: str = POSTINGS_T
     return table.upsert(incoming, lambda rows: newest_per_key(rows, (*POSTING_KEYS, KeyedTable.BUCKET), version_order()))
 
 
+POSITION_COLUMNS = (
+    "job_id",
+    "posting_type",
+    "posting_updated",
+    "landed_at",
+    "posting_date",
+    "agency",
+    "number_of_positions",
+)
+
+
 def open_positions(latest: DataFrame) -> DataFrame:
     """Distinct external postings and advertised positions per posting year and agency."""
     external = latest.filter(F.col("posting_type") == F.lit("External"))
@@ -76,14 +87,16 @@ def open_positions(latest: DataFrame) -> DataFrame:
 
 
 def merge_postings(spark: SparkSession, data_dir: str, publisher: Publisher | None = None) -> DataFrame:
-    """Upsert the posting extract into the published table of newest versions."""
-    merged = merge_into(publisher or Publisher.for_session(spark), tables.nyc_postings(spark, data_dir))
-    return merged.select(*MERGED_COLUMNS)
+    """Upsert the posting extract into the published table; returns the newest version of its postings."""
+    extract = tables.nyc_postings(spark, data_dir)
+    merged = merge_into(publisher or Publisher.for_session(spark), extract)
+    return merged.join(extract.select("job_id", "posting_type").distinct(), ["job_id", "posting_type"], "left_semi").select(*MERGED_COLUMNS)
 
 
 def open_positions_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """External postings (newest version each) and positions per posting year and agency."""
-    return open_positions(newest_versions(tables.nyc_postings(spark, data_dir)))
+    postings = tables.nyc_postings(spark, data_dir).select(*POSITION_COLUMNS)  # not the long descriptions
+    return open_positions(newest_versions(postings))
 
 
 # Expected answers as DuckDB SQL ---------------------------------------------------------

@@ -8,6 +8,8 @@ the 2019 dataset and the full history. Distinct counts treat a null value as one
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -158,7 +160,18 @@ def report_lines(profiles: DataFrame) -> DataFrame:
 
 def retention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows before and after cleaning for the four cleaned datasets."""
-    return source_profiles(spark, data_dir).select("dataset", "raw_rows", "clean_rows")
+    nyc_2019 = cleaning.nyc_keep() & (F.col("fiscal_year") == F.lit(cleaning.NYC_YEAR))
+    kept = (
+        (tables.chicago_payroll, {"chicago": cleaning.chicago_keep()}),
+        (tables.nyc_payroll, {"nyc": nyc_2019, "nyc_history": cleaning.nyc_keep()}),
+        (tables.nyc_postings, {"nyc_jobs": cleaning.postings_keep()}),
+    )
+    counts = []
+    for read, datasets in kept:
+        wide = read(spark, data_dir).agg(F.count(F.lit(1)).alias("raw_rows"), *(F.count_if(k).alias(d) for d, k in datasets.items()))
+        rows = [F.struct(F.lit(d).alias("dataset"), "raw_rows", F.col(d).alias("clean_rows")) for d in datasets]
+        counts.append(wide.select(F.inline(F.array(*rows))))
+    return reduce(DataFrame.unionByName, counts)
 
 
 def profile_datasets(spark: SparkSession, data_dir: str) -> DataFrame:

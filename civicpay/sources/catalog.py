@@ -12,9 +12,9 @@ Tables kept current by upserts (`KeyedTable`) are laid out in hash buckets of th
 replace only the buckets an upsert touches, each with its own partition location.
 
 A DataFrame read from a table keeps reading the version it resolved, so superseded versions are
-not removed at once: of the versions this process wrote for a table, the newest
-`retained_versions` are kept and older ones are removed. Versions from earlier runs are left for
-the storage's own retention policy.
+not removed, unless a publisher is given `retained_versions`: then, of the versions this process
+wrote for a table, only that many of the newest are kept. Otherwise old versions are left for the
+storage's own retention policy.
 """
 
 from __future__ import annotations
@@ -81,12 +81,12 @@ class Publisher:
     """Writes DataFrames as catalog tables in one database, plus header CSV copies."""
 
     def __init__(
-        self, spark: SparkSession, root: str, database: str = DEFAULT_DATABASE, retained_versions: int = 2
+        self, spark: SparkSession, root: str, database: str = DEFAULT_DATABASE, retained_versions: int | None = None
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
-        self.retained_versions = max(1, retained_versions)
+        self.retained_versions = retained_versions and max(1, retained_versions)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
     @classmethod
@@ -159,10 +159,12 @@ class Publisher:
             raise
         self.point_to(name, path, df, partition_by)
         q = self.qualified(name)
-        self.spark.sql(f"ALTER TABLE {q} SET TBLPROPERTIES ('civicpay.source' = {_literal(source or '')})")
         out = self.read(name).select(*df.columns)
         if csv:
+            # Not known as complete until its copy is: a job stopped here publishes both again.
+            self.spark.sql(f"ALTER TABLE {q} SET TBLPROPERTIES ('civicpay.source' = '')")
             self.export_csv(out, name)
+        self.spark.sql(f"ALTER TABLE {q} SET TBLPROPERTIES ('civicpay.source' = {_literal(source or '')})")
         return out
 
     def point_to(self, name: str, path: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
@@ -178,7 +180,8 @@ class Publisher:
         else:
             self.spark.sql(f"ALTER TABLE {q} SET LOCATION {_literal(path)}")
         self.spark.catalog.refreshTable(q)
-        _prune_own_versions(self.spark, q, self.retained_versions)
+        if self.retained_versions:
+            _prune_own_versions(self.spark, q, self.retained_versions)
 
     def _create(self, name: str, path: str, df: DataFrame, partition_by: Sequence[str]) -> None:
         q = self.qualified(name)
@@ -197,21 +200,20 @@ class Publisher:
             else:
                 self.spark.conf.set(conf_key, before)
 
-    def replace_partitions(self, df: DataFrame, name: str) -> DataFrame:
-        """Overwrite only the partitions present in `df` of a published partitioned table.
+    def replace_partition(self, df: DataFrame, name: str, column: str, value: str) -> DataFrame:
+        """Overwrite one partition of a published table with `df`, which may have no rows.
 
         Returns the table with the columns in the order of `df`.
         """
-        key = "spark.sql.sources.partitionOverwriteMode"
-        before = self.spark.conf.get(key, None)
-        self.spark.conf.set(key, "dynamic")
+        view = f"replacement_{uuid.uuid4().hex}"
+        df.createOrReplaceTempView(view)
+        columns = ", ".join(f"`{c}`" for c in self.read(name).columns if c != column)
         try:
-            df.select(*self.read(name).columns).write.insertInto(self.qualified(name), overwrite=True)
+            self.spark.sql(
+                f"INSERT OVERWRITE TABLE {self.qualified(name)} PARTITION (`{column}` = {_literal(value)}) SELECT {columns} FROM {view}"
+            )
         finally:
-            if before is None:
-                self.spark.conf.unset(key)
-            else:
-                self.spark.conf.set(key, before)
+            self.spark.catalog.dropTempView(view)
         self.spark.catalog.refreshTable(self.qualified(name))
         return self.read(name).select(*df.columns)
 
@@ -258,7 +260,7 @@ class KeyedTable:
         for b in written:
             history = _BUCKETS_WRITTEN.setdefault((q, b), [])
             history.append(f"{path}/{self.BUCKET}={b}")
-            while len(history) > self.retained_versions:
+            while self.retained_versions and len(history) > self.retained_versions:
                 fs, jpath = _hadoop_fs(self.spark, history.pop(0))
                 fs.delete(jpath, True)
 

@@ -62,12 +62,11 @@ def department_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> str:
-    """A digest of the files behind the tables: total bytes, file and folder counts, and the
-    modification time of each table's path.
+    """A digest of the path, size and modification time of every file behind the tables.
 
-    Two file-system metadata calls per table, made in the JVM on the driver (no Spark job, no
-    data read, no per-file round trips however many files a table has). Adding, removing or
-    replacing files changes the digest, so results built from equal digests can be reused.
+    Only file-system metadata is read, in the JVM on the driver. Adding, removing or replacing a
+    file anywhere under a table changes the digest, so results built from equal digests can be
+    reused.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -79,10 +78,9 @@ def input_fingerprint(spark: SparkSession, data_dir: str, names: tuple[str, ...]
         if not fs.exists(path):
             digest.update(b"missing")
             continue
-        summary = fs.getContentSummary(path)
-        modified = fs.getFileStatus(path).getModificationTime()
-        digest.update(
-            f"{fs.makeQualified(path).toString()}|{summary.getLength()}|{summary.getFileCount()}|"
-            f"{summary.getDirectoryCount()}|{modified}".encode()
-        )
+        found, files = [], fs.listFiles(path, True)
+        while files.hasNext():
+            file = files.next()
+            found.append(f"{file.getPath().toString()}|{file.getLen()}|{file.getModificationTime()}")
+        digest.update("\n".join(sorted(found)).encode())
     return digest.hexdigest()

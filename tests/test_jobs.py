@@ -216,9 +216,10 @@ def test_upsert_rewrites_only_the_touched_bucket(spark, publisher, sf001):
     assert after_table.count() == postings.newest_versions(raw).count()
 
 
-def test_upserts_keep_two_generations_of_a_bucket(spark, publisher, sf001):
+def test_upserts_keep_two_generations_of_a_bucket_if_told_so(spark, publisher, sf001):
     import glob
 
+    publisher.retained_versions = 2
     raw = spark.read.parquet(f"{sf001}/nyc_postings.parquet")
     postings.merge_into(publisher, raw)
     one = raw.orderBy("job_id").limit(1)
