@@ -32,6 +32,9 @@ CACHED_WORDS = 600_000
 
 Batches = Iterator[pa.RecordBatch]
 
+# Words already encoded, by tokenizer; a Python worker keeps them from one task to the next.
+_known: dict[str, dict[bytes, bytes]] = {}
+
 
 def _tokenize(tokenizer: str, end: int) -> Callable[[Batches], Batches]:
     """Token ids of whole texts with `end` appended. The tokenizer drops white space, so words
@@ -42,14 +45,16 @@ def _tokenize(tokenizer: str, end: int) -> Callable[[Batches], Batches]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
+        from civicpay.llm import packing
+
         encoder = Tokenizer.from_str(tokenizer)
         encoder.encode_special_tokens = True  # their names in a text are ordinary text
-        known: dict[bytes, bytes] = {}
+        known = packing._known.setdefault(tokenizer, {})
         last = np.array([end], "<u4").tobytes()
         for batch in pieces(batches):
             texts = [(t or "").encode().split() for t in batch.column("text").to_pylist()]
             if len(known) > CACHED_WORDS:
-                known = {}
+                known.clear()
             new = list({w for words in texts for w in words if w not in known})
             for word, found in zip(new, encoder.encode_batch([w.decode() for w in new], add_special_tokens=False), strict=True):
                 known[word] = np.array(found.ids, "<u4").tobytes()
