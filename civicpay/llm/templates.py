@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from civicpay.llm.texts import KEY, attach, distinct_texts, quoted
 from civicpay.llm.words import Words, grams, mix, pieces, split_words
+from civicpay.sources.staging import materialize
 
 LEADING_WORDS = 3
 MIN_DOCUMENTS = 10
@@ -119,37 +120,53 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", leading: int = LEA
 
     Returns the rows of `docs` with the remaining lines of each text, and `n_dropped_lines`; a
     column of that name is replaced. Every occurrence goes, the first included, so a text of
-    recurring lines only becomes empty. Blank lines stay. Exact copies of a text count as one
-    document. A null text stays null with 0 lines dropped; an empty table gives an empty table.
+    recurring lines only becomes empty. Blank lines stay. Copies and near copies of a text count
+    as one document, and so do all lines of one text. A null text stays null with 0 lines dropped; an empty table gives an empty table.
     """
     distinct = distinct_texts(docs, text)
-    lines = distinct.mapInArrow(_find_leaves(leading), f"leaf long, {KEY} binary, line int, signature long")
-    leaves = lines.groupBy("leaf", "signature").agg(F.lit(1).alias("one")).groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf")
+    lines = materialize(distinct.mapInArrow(_find_leaves(leading), f"leaf long, {KEY} binary, line int, signature long"))
+    per_leaf = lines.groupBy("leaf", "signature").agg(F.lit(1).alias("one")).groupBy("leaf").count()
+    leaves = materialize(per_leaf.where(F.col("count") >= min_documents).select("leaf"))
     wanted = lines.join(leaves, "leaf").groupBy(KEY).agg(F.collect_list("line").alias("lines"))
-    read = distinct.join(wanted.hint("shuffle_hash"), KEY).mapInArrow(
-        _read_lines(leading), f"leaf long, variant long, tokens array<long>, {KEY} binary, line int, signature long"
+    read = materialize(
+        distinct.join(wanted.hint("shuffle_hash"), KEY).mapInArrow(
+            _read_lines(leading), f"leaf long, variant long, tokens array<long>, {KEY} binary, line int, signature long"
+        )
     )
 
-    # Lines alike in all but variable words are one variant of their leaf, however many there are.
-    per_signature = read.groupBy("leaf", "variant", "signature").agg(F.max("tokens").alias("tokens"), F.count(F.lit(1)).alias("documents"))
-    variants = per_signature.groupBy("leaf", "variant").agg(
-        F.max("tokens").alias("tokens"), F.count(F.lit(1)).alias("unrelated"), F.sum("documents").alias("documents")
+    # Near copies share their signature: one of their lines at a place stands for all of them.
+    place = ["leaf", "signature", "line"]
+    standing = materialize(
+        read.groupBy(*place)
+        .agg(F.max(F.struct("variant", "tokens")).alias("stands"), F.count(F.lit(1)).alias("documents"))
+        .select(*place, "stands.*", "documents")
     )
-    words = variants.select("leaf", "variant", "unrelated", "documents", F.posexplode("tokens").alias("place", "word"))
+
+    # Lines alike in all but variable words are one variant of their leaf, however many there are.
+    per_signature = standing.groupBy("leaf", "variant", "signature").agg(F.max("tokens").alias("tokens"), F.max("documents").alias("documents"))
+    variants = per_signature.groupBy("leaf", "variant").agg(F.max("tokens").alias("tokens"), F.count(F.lit(1)).alias("unrelated"))
+    words = variants.select("leaf", "variant", "unrelated", F.posexplode("tokens").alias("place", "word"))
     constant = words.where(F.col("word") != VARIABLE).groupBy("leaf", "place", "word").agg(F.sum("unrelated").alias("having")).where(F.col("having") >= min_documents)
     generalised = words.join(constant, ["leaf", "place", "word"], "left").withColumn("kept", F.when(F.col("having").isNotNull(), F.col("word")))
-    templates = generalised.groupBy("leaf", "variant", "unrelated", "documents").agg(
-        F.sum(F.xxhash64("place", "kept").cast("decimal(20,0)")).alias("template"), (F.count("kept") / F.count(F.lit(1))).alias("constant")
+    templates = materialize(
+        generalised.groupBy("leaf", "variant")
+        .agg(F.sum(F.xxhash64("place", "kept").cast("decimal(20,0)")).alias("template"), (F.count("kept") / F.count(F.lit(1))).alias("constant"))
+        .where(F.col("constant") >= MIN_CONSTANT)
+        .select("leaf", "variant", "template")
     )
     recurring = (
-        templates.where(F.col("constant") >= MIN_CONSTANT)
+        per_signature.select("leaf", "variant", "signature", "documents")
+        .join(templates, ["leaf", "variant"])
+        .groupBy("leaf", "template", "signature")
+        .agg(F.max("documents").alias("documents"))
         .groupBy("leaf", "template")
-        .agg(F.sum("unrelated").alias("unrelated"), F.sum("documents").alias("documents"))
+        .agg(F.count(F.lit(1)).alias("unrelated"), F.sum("documents").alias("documents"))
         .where((F.col("unrelated") >= min_documents) & (F.col("unrelated") >= MIN_UNRELATED * F.col("documents")))
         .select("leaf", "template")
     )
-    chosen = templates.where(F.col("constant") >= MIN_CONSTANT).join(recurring, ["leaf", "template"]).select("leaf", "variant")
-    dropped = read.join(chosen, ["leaf", "variant"]).groupBy(KEY).agg(F.collect_list("line").alias("dropped"))
+    chosen = templates.join(recurring, ["leaf", "template"]).select("leaf", "variant")
+    gone = materialize(standing.join(chosen, ["leaf", "variant"]).select(*place))
+    dropped = read.select(KEY, *place).join(gone, place).groupBy(KEY).agg(F.collect_list("line").alias("dropped"))
     kept = distinct.join(dropped.hint("shuffle_hash"), KEY, "left").mapInArrow(_drop_lines, f"{KEY} binary, _text_kept string, n_dropped_lines long")
     out = attach(docs, kept, text).withColumnRenamed("_text_kept", text)
     own = [quoted(c) for c in docs.columns if c.lower() != "n_dropped_lines"]

@@ -101,6 +101,17 @@ def test_recurring_lines_go_and_near_copies_keep_theirs(spark):
     assert got[200].text is None and got[201].text == "" and len(got) == len(rows)
 
 
+def test_lines_that_recur_only_within_near_copies_or_one_text_stay(spark):
+    base = prose(9, 120).split()
+    edited = [(i, " ".join([*base[:k], f"edit{'abcdefghij'[i % 10]}", *base[k + 1 :]])) for i in range(60) for k in [20 + i % 3]]
+    listed = (100, "\n".join(f"the colour of {prose(300 + i, 1)[:-1]} is blue today." for i in range(40)) + "\n" + prose(10))
+    notices = [(200 + i, f"{prose(400 + i)}\n" + "Reply to this message by post now.\n" * 6) for i in range(20)]
+    rows = [*edited, listed, *notices]
+    got = {r.doc_id: r for r in templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(got[i].text == text for i, text in [*edited, listed])
+    assert all(got[i].n_dropped_lines == 6 for i, _ in notices)
+
+
 def test_packing_places_every_token_once(docs, texts):
     from tokenizers import Tokenizer
 
