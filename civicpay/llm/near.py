@@ -14,7 +14,9 @@ therefore has two parts:
    computed, and members close enough are linked. This joins thousands of near copies with as
    many comparisons. Only where a neighbourhood still holds separate components are documents
    of different components compared, and of those only pairs whose distances to the pivot
-   differ by no more than the allowed distance (the triangle inequality).
+   differ by no more than the allowed distance (the triangle inequality). A large
+   neighbourhood is cut into blocks of members; any two blocks meet in some task, which
+   returns only the pairs that distances and sketches leave.
 
 Before two texts are brought together, their parity sketches are: bit i tells whether an odd
 number of shingles hash to i, so two sketches never differ in more bits than their sets in
@@ -39,6 +41,8 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 SPARE_PARTS = 3  # and one more for every SPARE_EVERY parts
 SPARE_EVERY = 40
+SCREEN_BYTES = 128  # of a sketch that go with each place of a member
+BLOCK_MEMBERS = 4096  # of a neighbourhood that one step compares with as many others
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -133,12 +137,21 @@ def _sketch(shingles: np.ndarray) -> bytes:
     return np.packbits((np.bincount(place, minlength=bits) & 1).astype(np.uint8), bitorder="little").tobytes()
 
 
+def _fold(sketch: bytes, length: int) -> bytes:
+    """The sketch of `length` bytes, or of its own length if that is less, of the same set."""
+    if len(sketch) <= length:
+        return sketch
+    return np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint8).reshape(-1, length)).tobytes()
+
+
 def _describe(size: int) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         for batch in pieces(batches):
             sets = shingle_sets(split_words(batch.column("text"), lower=True), size)
-            added = [pa.array([len(s) for s in sets], pa.int64()), pa.array([_sketch(s) for s in sets], pa.binary())]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("node", "text", "places")), *added], names=["node", "text", "places", "shingles", "sketch"])
+            sketches = [_sketch(s) for s in sets]
+            folded = [_fold(s, SCREEN_BYTES) for s in sketches]
+            added = [pa.array([len(s) for s in sets], pa.int64()), pa.array(sketches, pa.binary()), pa.array(folded, pa.binary())]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("node", "text", "places")), *added], names=["node", "text", "places", "shingles", "sketch", "screen"])
 
     return run
 
@@ -163,6 +176,71 @@ def _screen(percent: int) -> Callable[[Batches], Batches]:
     return run
 
 
+def block_pairs(members: dict[str, np.ndarray], percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of nodes of different components, one from each of two blocks, that may be similar.
+
+    `members` has the rows of both blocks; `low`, `high` and `block` tell the blocks apart.
+    """
+    left, right = (np.flatnonzero(members["block"] == members[end][0]) for end in ("low", "high"))
+    same_block = members["low"][0] == members["high"][0]
+    width = min(map(len, members["screen"]))
+    sketch = np.frombuffer(b"".join(_fold(s, width) for s in members["screen"]), np.uint64).reshape(-1, width // 8)
+    node, component, distance, size = (members[c] for c in ("node", "component", "distance", "shingles"))
+    pivot = node == members["pivot"]
+    for rows in np.split(left, range(256, len(left), 256)):
+        differing = np.zeros((len(rows), len(right)), np.int64)
+        for word in sketch.T:
+            differing += np.bitwise_count(word[rows, None] ^ word[right])
+        may = differing * (100 + percent) <= (100 - percent) * (size[rows, None] + size[right])
+        may &= component[rows, None] != component[right]
+        may &= ~(pivot[rows, None] | pivot[right])  # compared with the pivot before
+        # The distance to a pivot is unknown, and excludes nothing, where the sketches ruled it out.
+        may &= ~(np.abs(distance[rows, None] - distance[right]) > (100 - percent) / 100 + 1e-9)
+        if same_block:
+            may &= rows[:, None] < right
+        x, y = np.nonzero(may)
+        x, y = node[rows[x]], node[right[y]]
+        yield np.minimum(x, y), np.maximum(x, y)
+
+
+def _meet(percent: int) -> Callable[[Batches], Batches]:
+    """`block_pairs` of each two blocks; input sorted by part, low and high."""
+
+    def compare(table: pa.Table, edges: list[int]) -> Batches:
+        columns = {c: table[c].to_numpy() for c in table.column_names if c != "screen"}
+        columns["screen"] = np.array([*table["screen"].to_pylist(), None], object)[:-1]
+        found, pairs = [], 0
+        for begin, end in zip(edges, edges[1:], strict=False):
+            if end - begin < 2:
+                continue
+            for a, b in block_pairs({c: v[begin:end] for c, v in columns.items()}, percent):
+                found.append((a, b))
+                pairs += len(a)
+                if pairs > 100_000:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], names=["a", "b"])
+                    found, pairs = [], 0
+        if pairs:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], names=["a", "b"])
+
+    def run(batches: Batches) -> Batches:
+        held = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            table = pa.Table.from_batches([batch])
+            table = pa.concat_tables([held, table]) if held is not None else table
+            new = np.zeros(len(table) - 1, bool)
+            for key in ("part", "low", "high"):
+                new |= np.diff(table[key].to_numpy()) != 0
+            edges = [0, *(np.flatnonzero(new) + 1).tolist()]
+            yield from compare(table, edges)
+            held = table.slice(edges[-1])  # the next batch may go on with these blocks
+        if held is not None:
+            yield from compare(held, [0, len(held)])
+
+    return run
+
+
 def _compare(size: int) -> Callable[[Batches], Batches]:
     """Common and all shingles of each pair of texts."""
 
@@ -189,7 +267,7 @@ def near_duplicate_links(texts: DataFrame, size: int = SHINGLE_WORDS, percent: i
     parts = texts.mapInArrow(_parts(size, percent), "part long, node long")
     shared = parts.repartition("part").sortWithinPartitions("part", "node").mapInArrow(_neighbourhoods, "part long, node long, pivot long")
     per_node = shared.groupBy("node").agg(F.collect_list(F.struct("part", "pivot")).alias("places"))
-    described = "node long, text string, places array<struct<part: long, pivot: long>>, shingles long, sketch binary"
+    described = "node long, text string, places array<struct<part: long, pivot: long>>, shingles long, sketch binary, screen binary"
     members = materialize(texts.join(per_node.hint("shuffle_hash"), "node").select("node", "text", "places").mapInArrow(_describe(size), described))
     places = members.select("node", F.explode("places").alias("place")).select("node", "place.*")
 
@@ -209,16 +287,23 @@ def near_duplicate_links(texts: DataFrame, size: int = SHINGLE_WORDS, percent: i
     regions = components(found)
     distance = to_pivots.select(F.col("a").alias("node"), F.col("b").alias("pivot"), (1 - F.col("common") / F.col("union")).alias("distance"))
     placed = places.join(regions, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    divided = placed.groupBy("part").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("part")
-    open_places = materialize(
-        placed.join(divided, "part").join(distance, ["node", "pivot"], "left").select("part", "node", "pivot", "component", F.when(F.col("node") == F.col("pivot"), 0.0).otherwise(F.col("distance")).alias("distance"))
+    divided = (
+        placed.groupBy("part")
+        .agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count(F.lit(1)).alias("members"))
+        .where("least < most")
+        .select("part", F.ceil(F.col("members") / BLOCK_MEMBERS).alias("blocks"))
+    )
+    open_places = (
+        placed.join(divided, "part")
+        .join(distance, ["node", "pivot"], "left")
+        .withColumn("distance", F.when(F.col("node") == F.col("pivot"), 0.0).otherwise(F.coalesce("distance", F.lit(float("nan")))))
+        .join(members.select("node", "shingles", "screen"), "node")
+        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("part", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "pivot", "component", "distance", "shingles", "screen")
     )
-    x, y = open_places.alias("x"), open_places.alias("y")
-    # The distance to a pivot is unknown, and excludes nothing, where the sketches ruled it out.
-    within = F.coalesce(F.abs(F.col("x.distance") - F.col("y.distance")) <= (100 - percent) / 100 + 1e-9, F.lit(True))
-    apart = (F.col("x.component") != F.col("y.component")) & (F.col("x.node") < F.col("y.node"))
-    known = (F.col("x.node") == F.col("x.pivot")) | (F.col("y.node") == F.col("y.pivot"))  # compared above
-    pairs = x.join(y, (F.col("x.part") == F.col("y.part")) & apart & within & ~known).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+    blocks = ["part", "low", "high"]
+    pairs = open_places.repartition(*blocks).sortWithinPartitions(*blocks).mapInArrow(_meet(percent), "a long, b long").distinct()
     return found.union(compare(pairs).where(similar).select("a", "b"))
 
 

@@ -92,6 +92,26 @@ def test_quality_counts_and_verdicts(spark, docs):
     assert set(judged) == {3} and judged[3].cleaned_text == prose(9)
 
 
+def test_chains_of_near_copies_are_found_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near, "BLOCK_MEMBERS", 16)
+    base, rng = prose(20, 60).split(), random.Random(4)
+    rows = []
+    for i in range(150):
+        text = list(base)
+        for k in rng.sample(range(60), rng.randint(0, 4)):
+            text[k] = f"edit{rng.randint(0, 2)}"
+        rows.append((i, " ".join(text)))
+    sets = {i: {tuple(w[k : k + 4]) for k in range(len(w) - 3)} for i, t in rows for w in [t.split()]}
+    group = {i: i for i in sets}
+    for i in sets:
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]) and group[i] != group[j]:
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = {k: new if g == old else g for k, g in group.items()}
+    got = near.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), size=4, percent=85).collect()
+    assert len(set(group.values())) > 10 and {r.doc_id: r.component_id for r in got} == group
+
+
 def test_recurring_lines_go_and_near_copies_keep_theirs(spark):
     rows = [(i, f"Published on day {i} by the news desk.\n{prose(100 + i)}") for i in range(30)]
     rows += [(100 + i, f"{prose(7)}\n{prose(8)}\nCopy {i}") for i in range(30)] + [(200, None), (201, "")]
