@@ -110,23 +110,34 @@ def quarantine_rows(raw: DataFrame) -> DataFrame:
     )
 
 
+LONG_TEXT = 64
+
+
 def column_quality(raw: DataFrame, table_name: str) -> DataFrame:
     """Per string column: rows, nulls, blanks and exact distinct non-null values, in one scan.
 
     The table is unpivoted to (column, value) and counted per distinct value first; the partial
     aggregate collapses frequent values on the map side, so a value held by a third of the rows
-    costs one row per task. The second aggregate then works on distinct values only.
+    costs one row per task. The second aggregate then works on distinct values only. Values over
+    LONG_TEXT characters are told apart by their SHA-256 digest, so free text is not shuffled.
+    A table without rows has zeros for every column.
     """
     text_cols = [f.name for f in raw.schema.fields if f.dataType.simpleString() == "string"]
     long = raw.select(*text_cols).unpivot([], text_cols, "column_name", "value")
-    per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     blank = F.col("value").isNotNull() & (clean_text("value").isNull())
-    return per_value.groupBy("column_name").agg(
+    digest = F.concat(F.lit("sha256:"), F.sha2("value", 256))  # longer than any value kept as it is
+    short = F.when(F.length("value") > LONG_TEXT, digest).otherwise(F.col("value"))
+    keys = long.select("column_name", short.alias("value"), blank.alias("blank"))
+    per_value = keys.groupBy("column_name", "value", "blank").agg(F.count(F.lit(1)).alias("n"))
+    counts = per_value.groupBy("column_name").agg(
         F.sum("n").alias("rows"),
         F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(F.lit(0))).alias("nulls"),
-        F.sum(F.when(blank, F.col("n")).otherwise(F.lit(0))).alias("blanks"),
+        F.sum(F.when(F.col("blank"), F.col("n")).otherwise(F.lit(0))).alias("blanks"),
         F.count("value").alias("distinct_values"),
-    ).select(F.lit(table_name).alias("table_name"), "column_name", "rows", "nulls", "blanks", "distinct_values")
+    )
+    columns = raw.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, text_cols))).alias("column_name"))
+    measures = [F.coalesce(c, F.lit(0)).alias(c) for c in ("rows", "nulls", "blanks", "distinct_values")]
+    return columns.join(counts, "column_name", "left").select(F.lit(table_name).alias("table_name"), "column_name", *measures)
 
 
 def landing_lag(raw: DataFrame) -> DataFrame:

@@ -149,7 +149,9 @@ class Publisher:
         it is stored as a table property and read back by `built_from`.
         """
         path = self.new_version_dir(name)
-        writer = df.write.format("parquet").mode("errorifexists")
+        # Rows of a partition are brought together, so that not every task writes a file for each.
+        rows = df.hint("rebalance", *partition_by) if partition_by else df
+        writer = rows.write.format("parquet").mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         try:

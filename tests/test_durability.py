@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from civicpay.plans import jobs, postings, profiling
+from civicpay.plans import cleaning, jobs, postings, profiling
 from civicpay.sources import tables
 
 
@@ -61,3 +61,17 @@ def test_reloading_a_year_without_rows_empties_that_year_only(spark, sf001, publ
     jobs.reload_year(publisher, raw.where("fiscal_year != '2019'"), "2019")
     after = publisher.read("nyc_history")
     assert after.where("Year = '2019'").count() == 0 and after.where("Year != '2019'").count() == others
+
+
+def test_a_partition_is_not_written_by_every_task(spark, publisher):
+    rows = spark.range(0, 4000, 1, 16).selectExpr("id", "cast(2015 + id % 4 as string) Year")
+    table = publisher.publish(rows, "rows_by_year", partition_by=("Year",), csv=False)
+    assert table.count() == 4000 and len(table.inputFiles()) == 4
+
+
+def test_column_quality_tells_long_values_apart_and_has_rows_for_an_empty_table(spark):
+    long = "x" * 500
+    rows = spark.createDataFrame([(long + "a", " "), (long + "b", None), (long + "b", "y"), (None, " " * 90)], "a string, b string")
+    got = {r.column_name: tuple(r)[2:] for r in cleaning.column_quality(rows, "t").collect()}
+    assert got == {"a": (4, 1, 0, 2), "b": (4, 1, 2, 3)}
+    assert {tuple(r) for r in cleaning.column_quality(rows.limit(0), "t").collect()} == {("t", c, 0, 0, 0, 0) for c in "ab"}
