@@ -25,6 +25,7 @@ shingles. Pairs whose sketches differ too much are dropped without loss.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -39,8 +40,7 @@ from civicpay.sources.staging import materialize
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
-SPARE_PARTS = 3  # and one more for every SPARE_EVERY parts
-SPARE_EVERY = 40
+SPARE_PARTS = 3  # and `_spare_percent` of the parts
 SCREEN_BYTES = 128  # of a sketch that go with each place of a member
 BLOCK_MEMBERS = 4096  # of a neighbourhood that one step compares with as many others
 
@@ -67,6 +67,19 @@ def _size_classes(percent: int, largest: int) -> np.ndarray:
     return np.array([*bounds, -(-bounds[-1] * 100 // percent) + 1], np.int64)
 
 
+def _spare_percent(percent: int) -> int:
+    """How many more parts, in hundredths, so that few sets have more empty parts than spare ones.
+
+    Empty parts of a set that has too many must count as equal, which brings unrelated sets together.
+    """
+    parts_per_shingle = 2 * (100 - percent) / (100 + percent) / (percent / 100) ** 2  # of the smallest set of a class
+    for spare in range(100):
+        empty = math.exp(-1 / (parts_per_shingle * (1 + spare / 100))) if percent < 100 else 0
+        if spare / 100 >= 1.5 * (1 + spare / 100) * empty + 0.02:
+            return spare
+    return 100
+
+
 def part_hashes(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """(set number, hash of one part) for every part of every set, in its own size class and the next."""
     sizes = np.array([len(s) for s in sets], np.int64)
@@ -80,7 +93,7 @@ def part_hashes(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.nd
         size_class = np.searchsorted(bounds, sizes, side="right") - 1 + step
         most = bounds[np.minimum(size_class + 1, len(bounds) - 1)] - 1
         needed = (100 - percent) * 2 * most // (100 + percent) + 1
-        spare = SPARE_PARTS + needed // SPARE_EVERY
+        spare = SPARE_PARTS + needed * _spare_percent(percent) // 100
         parts = needed + spare
         part = ((values >> np.uint64(32)) * parts[owner].astype(np.uint64)) >> np.uint64(32)
         starts = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | (np.diff(part.astype(np.int64), prepend=-1) != 0))
