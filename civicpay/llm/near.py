@@ -269,8 +269,8 @@ def _compare(size: int) -> Callable[[Batches], Batches]:
 
 
 def _text_node(text: Column) -> Column:
-    """A text's 64-bit identity; upper and lower case A to Z are one text to this join."""
-    return F.xxhash64(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
+    """A text's 64-bit identity; texts that differ in case only are linked like near copies."""
+    return F.xxhash64(text)
 
 
 def near_duplicate_links(texts: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
