@@ -122,10 +122,12 @@ def rule_mapping(values: DataFrame, rules: DataFrame, source: str, target: str)
     """Map each distinct non-null source value to its winning standard name by a join.
 
     The distinct values are few (one per department name), so the theta join runs against the
-    deduplicated names, never against the rows.
+    deduplicated names, never against the rows. A rule of an unknown kind is an error.
     """
     names = values.select(source).where(F.col(source).isNotNull()).distinct()
-    cand = names.join(rules, rule_matches(F.col(source), F.col("match_kind"), F.col("pattern")), "inner")
+    unknown = F.concat(F.lit("unknown match_kind "), F.coalesce("match_kind", F.lit("null")), F.lit(" in rule "), F.col("rule_id").cast("string"))
+    known = F.when(F.col("match_kind").isin("equals", "contains"), F.col("match_kind")).otherwise(F.raise_error(unknown))
+    cand = names.join(rules.withColumn("match_kind", known), rule_matches(F.col(source), F.col("match_kind"), F.col("pattern")), "inner")
     return cand.groupBy(source).agg(
         F.min_by(F.col("standard_name"), F.struct("rule_order", "rule_id")).alias(target)
     )

@@ -85,6 +85,10 @@ def test_unknown_match_kind_is_rejected(spark):
     bad = [{"rule_id": 1, "rule_order": 1, "match_kind": "regex", "pattern": "X", "standard_name": "Y"}]
     with pytest.raises(ValueError):
         rule_ops.recode(F.col("Department"), bad)
+    names = spark.createDataFrame([("ABC",)], "Department string")
+    rules = spark.createDataFrame([(1, 1, "regex", "X", "Y")], "rule_id int, rule_order int, match_kind string, pattern string, standard_name string")
+    with pytest.raises(Exception, match="unknown match_kind regex in rule 1"):
+        rule_ops.rule_mapping(names, rules, "Department", "DepartmentName").collect()
 
 
 def test_combined_rows_on_the_join_path_match(spark, sf001, monkeypatch):
