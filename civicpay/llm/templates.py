@@ -6,10 +6,11 @@ and then by their leading words; words with a digit count as variable. Within a
 stays in the template if enough documents have it at that place, and is a variable field
 otherwise. Templates that enough unrelated documents share are dropped.
 
-Near copies of one document share all their lines. Documents are therefore counted by a
-signature that near copies usually have in common, and a template counts as recurring only if
-the documents that share it mostly differ otherwise. Only counts are grouped, with partial
-aggregation, so a line that a third of all documents have is never gathered in one task.
+Near copies of one document share all their lines, so a group of near copies counts as one
+document, however large it is. Texts meet if several min-hashes of their word runs agree, are linked
+if at least half of all their min-hashes do, and links are followed to whole groups. Only counts
+are grouped, with partial aggregation, so a line that a third of all documents have is never
+gathered in one task.
 """
 
 from __future__ import annotations
@@ -21,14 +22,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicpay.llm.graph import components
 from civicpay.llm.texts import KEY, attach, distinct_texts, quoted
 from civicpay.llm.words import Words, grams, mix, pieces, split_words
 from civicpay.sources.staging import materialize
 
 LEADING_WORDS = 3
 MIN_DOCUMENTS = 10
-MIN_UNRELATED = 0.25  # different signatures per document that has the template
 MIN_CONSTANT = 0.6  # of a template's words
+BANDS, BAND_HASHES = 12, 3  # texts meet if all min-hashes of a band are equal
+MIN_ALIKE = 0.5  # of two near copies' min-hashes
 
 VARIABLE = 0
 _DIGIT = np.zeros(256, np.int64)
@@ -53,32 +56,67 @@ def _line_table(words: Words, leading: int) -> tuple[np.ndarray, ...]:
     return text[first], line[first], first, last, leaf, masked
 
 
-def _signatures(words: Words) -> np.ndarray:
-    """The smallest hash of a text's three-word runs, which near copies usually share."""
-    runs = grams(words.hashes, 3)
-    return np.array(
-        [runs[a : b - 2].min() if b - a > 2 else mix(words.hashes[a:b]).sum(dtype=np.uint64) for a, b in zip(words.first[:-1], words.first[1:], strict=True)], np.uint64
-    )
+_FACTORS = np.random.default_rng(7).integers(1, 2**63, BANDS * BAND_HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def min_hashes(words: Words) -> np.ndarray:
+    """A row of min-hashes of its three-word runs for each text that has words; a shorter text is one run."""
+    size = np.diff(words.first)
+    start, end = words.first[:-1][size > 0], words.first[1:][size > 0]
+    if not len(start):
+        return np.zeros((0, len(_FACTORS)), np.uint64)
+    runs = np.zeros(len(words.hashes), np.uint64)
+    runs[: max(0, len(runs) - 2)] = grams(words.hashes, 3)
+    short = end - start < 3
+    for k in (1, 2):  # runs that would go on into the next text
+        runs[end[~short] - k] = runs[end[~short] - 3]
+    runs[start[short]] = runs[end[short] - 1] = mix(np.add.reduceat(words.hashes, start))[short]
+    return np.stack([np.minimum.reduceat(runs * factor, start) for factor in _FACTORS], axis=1)
 
 
 def _find_leaves(leading: int) -> Callable[[Batches], Batches]:
+    """The leaf and number of each line, the bands and a byte of each min-hash, for texts that have words."""
+
     def run(batches: Batches) -> Batches:
         for batch in pieces(batches):
             words = split_words(batch.column("text"))
             text, line, _, _, leaf, _ = _line_table(words, leading)
+            present = np.flatnonzero(np.diff(words.first))
+            edges = pa.array(np.searchsorted(text, np.append(present, len(words.first))).astype(np.int32))
+            hashes = min_hashes(words)
+            bands = np.zeros((len(present), BANDS), np.uint64)
+            for k in range(BAND_HASHES):
+                bands = mix(bands * np.uint64(0x9E3779B97F4A7C15) + hashes[:, k::BAND_HASHES])
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(leaf.view(np.int64)),
-                    batch.column(KEY).take(pa.array(text)),
-                    pa.array(line.astype(np.int32)),
-                    pa.array(_signatures(words)[text].view(np.int64)),
+                    batch.column(KEY).take(pa.array(present)),
+                    pa.ListArray.from_arrays(edges, pa.array(leaf.view(np.int64))),
+                    pa.ListArray.from_arrays(edges, pa.array(line.astype(np.int32))),
+                    pa.ListArray.from_arrays(pa.array(np.arange(len(present) + 1, dtype=np.int32) * BANDS), pa.array(bands.ravel().view(np.int64))),
+                    pa.array([row.tobytes() for row in mix(hashes).astype(np.uint8)], pa.binary()),
                 ],
-                names=["leaf", KEY, "line", "signature"],
+                names=[KEY, "leaves", "lines", "bands", "sketch"],
             )
 
     return run
 
 
+def _link(batches: Batches) -> Batches:
+    for batch in batches:
+        a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, len(_FACTORS)) for c in ("sketch_a", "sketch_b"))
+        yield batch.select(["a", "b"]).filter(pa.array((a == b).mean(axis=1) >= MIN_ALIKE))
+
+
+def _near_copies(texts: DataFrame) -> DataFrame:
+    """`node`, `component` of every text that has near copies; `texts` has `node`, `bands` and `sketch`."""
+    bands = texts.select("node", F.explode("bands").alias("band"))
+    shared = bands.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a < last").select("band", "a")
+    pairs = bands.join(shared, "band").where("node != a").select("a", F.col("node").alias("b")).distinct()
+    for end in ("a", "b"):
+        pairs = pairs.join(texts.select(F.col("node").alias(end), F.col("sketch").alias(f"sketch_{end}")), end)
+    return components(pairs.select("a", "b", "sketch_a", "sketch_b").mapInArrow(_link, "a long, b long"))
+
+
 def _read_lines(leading: int) -> Callable[[Batches], Batches]:
     """The masked words of the wanted lines of each text."""
 
@@ -97,9 +135,9 @@ def _read_lines(leading: int) -> Callable[[Batches], Batches]:
                     pa.array(tokens, pa.list_(pa.int64())),
                     batch.column(KEY).take(pa.array(text[chosen])),
                     pa.array(line[chosen].astype(np.int32)),
-                    pa.array(_signatures(words)[text[chosen]].view(np.int64)),
+                    batch.column("group").take(pa.array(text[chosen])),
                 ],
-                names=["leaf", "variant", "tokens", KEY, "line", "signature"],
+                names=["leaf", "variant", "tokens", KEY, "line", "group"],
             )
 
     return run
@@ -124,27 +162,26 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", leading: int = LEA
     as one document, and so do all lines of one text. A null text stays null with 0 lines dropped; an empty table gives an empty table.
     """
     distinct = distinct_texts(docs, text)
-    lines = materialize(distinct.mapInArrow(_find_leaves(leading), f"leaf long, {KEY} binary, line int, signature long"))
-    per_leaf = lines.groupBy("leaf", "signature").agg(F.lit(1).alias("one")).groupBy("leaf").count()
+    found = f"{KEY} binary, leaves array<long>, lines array<int>, bands array<long>, sketch binary"
+    texts = materialize(distinct.mapInArrow(_find_leaves(leading), found).withColumn("node", F.xxhash64(KEY)))
+    grouped = texts.join(_near_copies(texts), "node", "left").withColumn("group", F.coalesce("component", "node"))
+    lines = grouped.select(KEY, "group", F.explode(F.arrays_zip("leaves", "lines")).alias("at")).select(KEY, "group", F.col("at.leaves").alias("leaf"), F.col("at.lines").alias("line"))
+    per_leaf = lines.groupBy("leaf", "group").agg(F.lit(1).alias("one")).groupBy("leaf").count()
     leaves = materialize(per_leaf.where(F.col("count") >= min_documents).select("leaf"))
-    wanted = lines.join(leaves, "leaf").groupBy(KEY).agg(F.collect_list("line").alias("lines"))
+    wanted = lines.join(leaves, "leaf").groupBy(KEY, "group").agg(F.collect_list("line").alias("lines"))
     read = materialize(
         distinct.join(wanted.hint("shuffle_hash"), KEY).mapInArrow(
-            _read_lines(leading), f"leaf long, variant long, tokens array<long>, {KEY} binary, line int, signature long"
+            _read_lines(leading), f"leaf long, variant long, tokens array<long>, {KEY} binary, line int, group long"
         )
     )
 
-    # Near copies share their signature: one of their lines at a place stands for all of them.
-    place = ["leaf", "signature", "line"]
-    standing = materialize(
-        read.groupBy(*place)
-        .agg(F.max(F.struct("variant", "tokens")).alias("stands"), F.count(F.lit(1)).alias("documents"))
-        .select(*place, "stands.*", "documents")
-    )
+    # One line of a group of near copies at a place stands for all of them.
+    place = ["leaf", "group", "line"]
+    standing = materialize(read.groupBy(*place).agg(F.max(F.struct("variant", "tokens")).alias("stands")).select(*place, "stands.*"))
 
     # Lines alike in all but variable words are one variant of their leaf, however many there are.
-    per_signature = standing.groupBy("leaf", "variant", "signature").agg(F.max("tokens").alias("tokens"), F.max("documents").alias("documents"))
-    variants = per_signature.groupBy("leaf", "variant").agg(F.max("tokens").alias("tokens"), F.count(F.lit(1)).alias("unrelated"))
+    per_group = standing.groupBy("leaf", "variant", "group").agg(F.max("tokens").alias("tokens"))
+    variants = per_group.groupBy("leaf", "variant").agg(F.max("tokens").alias("tokens"), F.count(F.lit(1)).alias("unrelated"))
     words = variants.select("leaf", "variant", "unrelated", F.posexplode("tokens").alias("place", "word"))
     constant = words.where(F.col("word") != VARIABLE).groupBy("leaf", "place", "word").agg(F.sum("unrelated").alias("having")).where(F.col("having") >= min_documents)
     generalised = words.join(constant, ["leaf", "place", "word"], "left").withColumn("kept", F.when(F.col("having").isNotNull(), F.col("word")))
@@ -155,13 +192,13 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", leading: int = LEA
         .select("leaf", "variant", "template")
     )
     recurring = (
-        per_signature.select("leaf", "variant", "signature", "documents")
+        per_group.select("leaf", "variant", "group")
         .join(templates, ["leaf", "variant"])
-        .groupBy("leaf", "template", "signature")
-        .agg(F.max("documents").alias("documents"))
+        .select("leaf", "template", "group")
+        .distinct()
         .groupBy("leaf", "template")
-        .agg(F.count(F.lit(1)).alias("unrelated"), F.sum("documents").alias("documents"))
-        .where((F.col("unrelated") >= min_documents) & (F.col("unrelated") >= MIN_UNRELATED * F.col("documents")))
+        .count()
+        .where(F.col("count") >= min_documents)
         .select("leaf", "template")
     )
     chosen = templates.join(recurring, ["leaf", "template"]).select("leaf", "variant")

@@ -132,6 +132,20 @@ def test_lines_that_recur_only_within_near_copies_or_one_text_stay(spark):
     assert all(got[i].n_dropped_lines == 6 for i, _ in notices)
 
 
+def near_copies(line: str, n: int) -> list[str]:
+    """Copies of one made-up text with `line` in it, each with a few words edited."""
+    rng, base = random.Random(n), prose(30, 150).split()
+    return ["\n".join([" ".join(f"edit{rng.choice('abcdefgh')}{prose(rng.randrange(10**6), 1)}" if rng.random() < 0.03 else w for w in base), line]) for _ in range(n)]
+
+
+def test_a_large_group_of_near_copies_does_not_save_a_recurring_line(spark):
+    notice, own = "Write to the editor of this page.", "Only these copies have this line."
+    copies = near_copies(f"{own}\n{notice}", 600)
+    rows = list(enumerate([*copies, *(f"{prose(500 + i)}\n{notice}" for i in range(15))]))
+    got = templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.text == rows[r.doc_id][1].removesuffix(f"\n{notice}") for r in got) and len(got) == len(rows)
+
+
 def test_packing_places_every_token_once(docs, texts):
     from tokenizers import Tokenizer
 
