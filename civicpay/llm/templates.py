@@ -118,7 +118,7 @@ def _near_copies(texts: DataFrame) -> DataFrame:
 
 
 def _read_lines(leading: int) -> Callable[[Batches], Batches]:
-    """The masked words of the wanted lines of each text."""
+    """The masked words of the wanted lines of each text, and whether its group may have more lines in the leaf."""
 
     def run(batches: Batches) -> Batches:
         for batch in pieces(batches):
@@ -126,6 +126,8 @@ def _read_lines(leading: int) -> Callable[[Batches], Batches]:
             text, line, first, last, leaf, masked = _line_table(words, leading)
             wanted = batch.column("lines").to_pylist()
             chosen = np.flatnonzero(np.isin(text * (1 << 40) + line, [t * (1 << 40) + n for t, lines in enumerate(wanted) for n in lines]))
+            _, of_leaf, size = np.unique(np.stack([text[chosen].astype(np.uint64), leaf[chosen]]), axis=1, return_inverse=True, return_counts=True)[:3]
+            several = (size[of_leaf.ravel()] > 1) | batch.column("copied").to_numpy(zero_copy_only=False)[text[chosen]]
             tokens = [masked[first[i] : last[i]].view(np.int64) for i in chosen]
             variant = [int(mix((t.view(np.uint64) * np.arange(1, 2 * len(t), 2, dtype=np.uint64)).sum(dtype=np.uint64, keepdims=True)).view(np.int64)[0]) for t in tokens]
             yield pa.RecordBatch.from_arrays(
@@ -136,8 +138,9 @@ def _read_lines(leading: int) -> Callable[[Batches], Batches]:
                     batch.column(KEY).take(pa.array(text[chosen])),
                     pa.array(line[chosen].astype(np.int32)),
                     batch.column("group").take(pa.array(text[chosen])),
+                    pa.array(several),
                 ],
-                names=["leaf", "variant", "tokens", KEY, "line", "group"],
+                names=["leaf", "variant", "tokens", KEY, "line", "group", "several"],
             )
 
     return run
@@ -164,27 +167,27 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", leading: int = LEA
     distinct = distinct_texts(docs, text)
     found = f"{KEY} binary, leaves array<long>, lines array<int>, bands array<long>, sketch binary"
     texts = materialize(distinct.mapInArrow(_find_leaves(leading), found).withColumn("node", F.xxhash64(KEY)))
-    grouped = texts.join(_near_copies(texts), "node", "left").withColumn("group", F.coalesce("component", "node"))
-    lines = grouped.select(KEY, "group", F.explode(F.arrays_zip("leaves", "lines")).alias("at")).select(KEY, "group", F.col("at.leaves").alias("leaf"), F.col("at.lines").alias("line"))
+    grouped = texts.join(_near_copies(texts), "node", "left").select(KEY, F.coalesce("component", "node").alias("group"), F.col("component").isNotNull().alias("copied"), "leaves", "lines")
+    lines = grouped.select(KEY, "group", "copied", F.explode(F.arrays_zip("leaves", "lines")).alias("at")).select(KEY, "group", "copied", F.col("at.leaves").alias("leaf"), F.col("at.lines").alias("line"))
     per_leaf = lines.groupBy("leaf", "group").agg(F.lit(1).alias("one")).groupBy("leaf").count()
     leaves = materialize(per_leaf.where(F.col("count") >= min_documents).select("leaf"))
-    wanted = lines.join(leaves, "leaf").groupBy(KEY, "group").agg(F.collect_list("line").alias("lines"))
+    wanted = lines.join(leaves, "leaf").groupBy(KEY, "group", "copied").agg(F.collect_list("line").alias("lines"))
     read = materialize(
         distinct.join(wanted.hint("shuffle_hash"), KEY).mapInArrow(
-            _read_lines(leading), f"leaf long, variant long, tokens array<long>, {KEY} binary, line int, group long"
+            _read_lines(leading), f"leaf long, variant long, tokens array<long>, {KEY} binary, line int, group long, several boolean"
         )
     )
 
-    # One line of a group of near copies at a place stands for all of them.
-    place = ["leaf", "group", "line"]
-    standing = materialize(read.groupBy(*place).agg(F.max(F.struct("variant", "tokens")).alias("stands")).select(*place, "stands.*"))
-
     # Lines alike in all but variable words are one variant of their leaf, however many there are.
-    per_group = standing.groupBy("leaf", "variant", "group").agg(F.max("tokens").alias("tokens"))
-    variants = per_group.groupBy("leaf", "variant").agg(F.max("tokens").alias("tokens"), F.count(F.lit(1)).alias("unrelated"))
-    words = variants.select("leaf", "variant", "unrelated", F.posexplode("tokens").alias("place", "word"))
-    constant = words.where(F.col("word") != VARIABLE).groupBy("leaf", "place", "word").agg(F.sum("unrelated").alias("having")).where(F.col("having") >= min_documents)
-    generalised = words.join(constant, ["leaf", "place", "word"], "left").withColumn("kept", F.when(F.col("having").isNotNull(), F.col("word")))
+    per_group = materialize(read.groupBy("leaf", "variant", "group").agg(F.max("tokens").alias("tokens"), F.max("several").alias("several")))
+    variants = per_group.groupBy("leaf", "variant").agg(F.max("tokens").alias("tokens"), F.count_if(~F.col("several")).alias("having"))
+    words = variants.select("leaf", "variant", "having", F.posexplode("tokens").alias("place", "word"))
+
+    # A group with several variants in a leaf counts once for each word at a place.
+    once = per_group.where("several").select("leaf", "group", F.posexplode("tokens").alias("place", "word")).distinct().withColumn("having", F.lit(1).cast("long"))
+    counted = words.select("leaf", "place", "word", "having").union(once.select("leaf", "place", "word", "having"))
+    constant = counted.where(F.col("word") != VARIABLE).groupBy("leaf", "place", "word").agg(F.sum("having").alias("having")).where(F.col("having") >= min_documents)
+    generalised = words.drop("having").join(constant, ["leaf", "place", "word"], "left").withColumn("kept", F.when(F.col("having").isNotNull(), F.col("word")))
     templates = materialize(
         generalised.groupBy("leaf", "variant")
         .agg(F.sum(F.xxhash64("place", "kept").cast("decimal(20,0)")).alias("template"), (F.count("kept") / F.count(F.lit(1))).alias("constant"))
@@ -202,8 +205,8 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", leading: int = LEA
         .select("leaf", "template")
     )
     chosen = templates.join(recurring, ["leaf", "template"]).select("leaf", "variant")
-    gone = materialize(standing.join(chosen, ["leaf", "variant"]).select(*place))
-    dropped = read.select(KEY, *place).join(gone, place).groupBy(KEY).agg(F.collect_list("line").alias("dropped"))
+    # The lines of a frequent variant are many rows with one key, which adaptive execution splits here.
+    dropped = read.select(KEY, "line", "leaf", "variant").join(chosen, ["leaf", "variant"]).groupBy(KEY).agg(F.collect_list("line").alias("dropped"))
     kept = distinct.join(dropped.hint("shuffle_hash"), KEY, "left").mapInArrow(_drop_lines, f"{KEY} binary, _text_kept string, n_dropped_lines long")
     out = attach(docs, kept, text).withColumnRenamed("_text_kept", text)
     own = [quoted(c) for c in docs.columns if c.lower() != "n_dropped_lines"]

@@ -146,6 +146,16 @@ def test_a_large_group_of_near_copies_does_not_save_a_recurring_line(spark):
     assert all(r.text == rows[r.doc_id][1].removesuffix(f"\n{notice}") for r in got) and len(got) == len(rows)
 
 
+def test_each_near_copy_has_the_verdict_of_its_own_line(spark):
+    notice = "Write to the editor of this page about any error."
+    edited = [notice.replace("error", prose(900 + i, 1)[:-1]).replace("page", prose(950 + i, 1)[:-1]).replace("this", prose(990 + i, 1)[:-1]).replace("of", "on").replace("any", "an") for i in range(5)]
+    copies = near_copies(notice, 60)
+    copies[:5] = [c.replace(notice, e) for c, e in zip(copies, edited, strict=False)]
+    rows = list(enumerate([*copies, *(f"{prose(500 + i)}\n{notice}" for i in range(40))]))
+    got = templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_dropped_lines for r in got} == {i: int(i >= 5) for i, _ in rows}
+
+
 def test_packing_places_every_token_once(docs, texts):
     from tokenizers import Tokenizer
 
