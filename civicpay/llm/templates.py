@@ -6,6 +6,10 @@ and then by their leading words; words with a digit count as variable. Within a
 stays in the template if enough documents have it at that place, and is a variable field
 otherwise. Templates that enough unrelated documents share are dropped.
 
+A place that has digits in every line belongs to the template like a constant word: 'Page 3 of 10'
+recurs as 'Page # of #'. Lines in which more than two fifths of the words vary otherwise are
+prose that begins alike, and stay. So do rows of numbers, which have no constant word.
+
 Near copies of one document share all their lines, so a group of near copies counts as one
 document, however large it is. Texts meet if several min-hashes of their word runs agree, are linked
 if at least half of all their min-hashes do, and links are followed to whole groups. Only counts
@@ -29,21 +33,25 @@ from civicpay.sources.staging import materialize
 
 LEADING_WORDS = 3
 MIN_DOCUMENTS = 10
-MIN_CONSTANT = 0.6  # of a template's words
+MIN_FIXED = 0.6  # of a template's places: constant words and fields of digits
 BANDS, BAND_HASHES = 12, 3  # texts meet if all min-hashes of a band are equal
 MIN_ALIKE = 0.5  # of two near copies' min-hashes
 
 VARIABLE = 0
-_DIGIT = np.zeros(256, np.int64)
-_DIGIT[ord("0") : ord("9") + 1] = 1
+LETTERS = 2  # this bit of a masked word tells that it has letters
+_KIND = np.zeros(256, np.int64)  # digits are counted in the lower half, letters in the upper half
+_KIND[ord("0") : ord("9") + 1] = 1
+_KIND[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = 1 << 32
 
 Batches = Iterator[pa.RecordBatch]
 
 
 def _line_table(words: Words, leading: int) -> tuple[np.ndarray, ...]:
     """Lines that have words: text, line number, first and last word (exclusive), leaf; and the masked words."""
-    digits = np.concatenate([[0], np.cumsum(_DIGIT[words.data])])
-    masked = np.where(digits[words.ends] > digits[words.starts], np.uint64(VARIABLE), words.hashes | np.uint64(1))
+    kinds = np.concatenate([[0], np.cumsum(_KIND[words.data])])
+    kinds = kinds[words.ends] - kinds[words.starts]
+    letters = np.where(kinds >> 32, np.uint64(LETTERS), np.uint64(0))
+    masked = np.where(kinds & 0xFFFFFFFF, np.uint64(VARIABLE), words.hashes & ~np.uint64(LETTERS) | letters | np.uint64(1))
     breaks = np.concatenate([[0], np.cumsum(words.data == 0x0A)])
     text = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
     line = breaks[words.starts] - breaks[words.begins[text]]
@@ -187,11 +195,16 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", leading: int = LEA
     once = per_group.where("several").select("leaf", "group", F.posexplode("tokens").alias("place", "word")).distinct().withColumn("having", F.lit(1).cast("long"))
     counted = words.select("leaf", "place", "word", "having").union(once.select("leaf", "place", "word", "having"))
     constant = counted.where(F.col("word") != VARIABLE).groupBy("leaf", "place", "word").agg(F.sum("having").alias("having")).where(F.col("having") >= min_documents)
-    generalised = words.drop("having").join(constant, ["leaf", "place", "word"], "left").withColumn("kept", F.when(F.col("having").isNotNull(), F.col("word")))
+    generalised = words.drop("having").join(constant, ["leaf", "place", "word"], "left").withColumn("kept", F.when(F.col("having").isNotNull() | (F.col("word") == VARIABLE), F.col("word")))
     templates = materialize(
         generalised.groupBy("leaf", "variant")
-        .agg(F.sum(F.xxhash64("place", "kept").cast("decimal(20,0)")).alias("template"), (F.count("kept") / F.count(F.lit(1))).alias("constant"))
-        .where(F.col("constant") >= MIN_CONSTANT)
+        .agg(
+            F.sum(F.xxhash64("place", "kept").cast("decimal(20,0)")).alias("template"),
+            (F.count("kept") / F.count(F.lit(1))).alias("fixed"),
+            (F.count("having") == F.count(F.lit(1))).alias("constant"),
+            F.max(F.col("having").isNotNull() & (F.col("word").bitwiseAND(LETTERS) != 0)).alias("named"),
+        )
+        .where((F.col("fixed") >= MIN_FIXED) & (F.col("constant") | F.col("named")))
         .select("leaf", "variant", "template")
     )
     recurring = (

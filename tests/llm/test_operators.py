@@ -156,6 +156,12 @@ def test_each_near_copy_has_the_verdict_of_its_own_line(spark):
     assert {r.doc_id: r.n_dropped_lines for r in got} == {i: int(i >= 5) for i, _ in rows}
 
 
+def test_lines_of_few_words_and_many_numbers_recur(spark):
+    rows = [(i, f"Page {i} of {i + 7}\n{prose(600 + i)}\nPosted {i % 28 + 1} May 20{i + 10} at 10:{i + 10}\n{i} {i * 7} {i * 9}\nIn the end {prose(700 + i, 6)}") for i in range(30)]
+    got = templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.text.split("\n") == [rows[r.doc_id][1].split("\n")[k] for k in (1, 3, 4)] for r in got)
+
+
 def test_packing_places_every_token_once(docs, texts):
     from tokenizers import Tokenizer
 
