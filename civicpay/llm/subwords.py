@@ -3,13 +3,17 @@
 The vocabulary is a byte-pair SentencePiece model with byte fallback. Encoding merges the best
 adjacent pair first, from an agenda; each candidate merge is skipped with a set probability, so
 that a model sees a word in several segmentations. Whether one is skipped depends only on the
-seed, the text, the word's place in it and the candidate, so encoding is repeatable.
+seed, the text, the word's place in it and the candidate, so encoding is repeatable. What a word
+becomes when given candidates are skipped is remembered; which are skipped is drawn anew each time.
 """
 
 from __future__ import annotations
 
 import heapq
+import itertools
+import math
 import re
+import sys
 from collections.abc import Callable, Iterator
 from os import environ, path
 
@@ -23,8 +27,8 @@ from civicpay.llm.texts import quoted
 from civicpay.llm.words import pieces
 
 DROPOUT = 0.1
-VARIANTS = 8  # segmentations a word may take; those met are remembered, up to CACHED_WORDS
-CACHED_WORDS = 500_000
+CACHED_WORDS = 500_000  # segmentations that are remembered
+LONG_WORD = 100  # characters from which none are
 # No piece of the vocabulary has a space after another character, so these never merge.
 _CHUNK = re.compile(r" +[^ ]*|[^ ]+")
 
@@ -52,15 +56,18 @@ class MergeDropoutEncoder:
                 text = piece.replace("▁", " ")
                 self.pieces[text] = (-processor.get_score(i), i)
                 self.content.append(text.encode())
-        self.threshold, self.seed = int(dropout * 2**64), seed
-        self.known: dict[tuple[str, int], list[int]] = {}
+        self.dropout, self.seed = dropout, seed
+        self.known: dict[tuple[str, tuple[int, ...]], tuple[list[int], int, int]] = {}
 
-    def _merge(self, chunk: str, variant: int) -> list[int]:
+    def _merge(self, chunk: str, skips: Iterator[int]) -> tuple[list[int], int, int]:
+        """Ids of a word whose candidate merges numbered in `skips` are skipped, the number of
+        candidates, and the first of `skips` beyond them (-1 if there is none).
+        """
         symbols = list(chunk)
         after = [*range(1, len(symbols)), -1]
         before = list(range(-1, len(symbols) - 1))
         agenda: list[tuple[float, int, str]] = []
-        key = xxhash.xxh64_intdigest(chunk.encode(), self.seed ^ variant)
+        candidates, skip = -1, next(skips, -1)
 
         def propose(left: int) -> None:
             if left >= 0 and after[left] >= 0:
@@ -75,7 +82,9 @@ class MergeDropoutEncoder:
             right = after[left]
             if not symbols[left] or right < 0 or symbols[left] + symbols[right] != merged:
                 continue
-            if self.threshold and xxhash.xxh64_intdigest(f"{left} {merged}".encode(), key) < self.threshold:
+            candidates += 1
+            if candidates == skip:
+                skip = next(skips, -1)
                 continue
             symbols[left], symbols[right] = merged, ""
             after[left] = after[right]
@@ -87,24 +96,42 @@ class MergeDropoutEncoder:
         for symbol in filter(None, symbols):
             found = self.pieces.get(symbol)
             ids.extend([found[1]] if found else [self.bytes[b] for b in symbol.encode()])
-        return ids
+        return ids, candidates + 1, skip
+
+    def _known(self, chunk: str, skips: tuple[int, ...]) -> tuple[list[int], int, int]:
+        found = self.known.get((chunk, skips))
+        if found is None:
+            if len(self.known) >= CACHED_WORDS:
+                self.known.clear()
+            found = self.known[chunk, skips] = self._merge(chunk, iter(skips))
+        return found
+
+    def _gaps(self, text: str) -> Iterator[int]:
+        """How many candidates are kept before each skipped one, so that each is skipped with the set probability."""
+        state = xxhash.xxh64_intdigest(text.encode(), self.seed)
+        scale = 1 / math.log1p(-self.dropout) if self.dropout < 1 else 0.0
+        while True:
+            state = (state * 6364136223846793005 + 1442695040888963407) & 0xFFFFFFFFFFFFFFFF
+            yield int(math.log(((state >> 11) + 1) / 2**53) * scale)
 
     def encode(self, text: str) -> list[int]:
         """Ids of the text after a leading space; an empty text has none."""
         if not text:
             return []
-        place = xxhash.xxh64_intdigest(text.encode(), self.seed)
+        gaps = self._gaps(text) if self.dropout > 0 else itertools.repeat(sys.maxsize)
+        skip = next(gaps)  # the next skipped candidate, counted from the word's first
         ids: list[int] = []
         for chunk in _CHUNK.findall(" " + text):
-            place = (place * 6364136223846793005 + 1442695040888963407) & 0xFFFFFFFFFFFFFFFF
-            word = (chunk, (place >> 40) % VARIANTS if self.threshold else 0)
-            found = self.known.get(word)
-            if found is None:
-                found = self._merge(*word)
-                if len(self.known) >= CACHED_WORDS:
-                    self.known.clear()
-                if len(chunk) < 100:
-                    self.known[word] = found
+            if len(chunk) >= LONG_WORD:
+                found, candidates, skip = self._merge(chunk, itertools.accumulate(gaps, lambda at, gap: at + 1 + gap, initial=skip))
+            else:
+                found, candidates, _ = self._known(chunk, ())
+                skips: tuple[int, ...] = ()
+                while skip < candidates:
+                    skips += (skip,)
+                    found, candidates, _ = self._known(chunk, skips)
+                    skip += 1 + next(gaps)
+            skip -= candidates
             ids += found
         return ids
 

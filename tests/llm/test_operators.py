@@ -196,6 +196,21 @@ def test_merge_dropout_is_lossless_repeatable_and_varied(docs, texts):
     assert varied.encode(texts[1]) == subwords.MergeDropoutEncoder(model, 0.3).encode(texts[1]) != plain.encode(texts[1])
 
 
+def test_a_frequent_word_takes_many_segmentations_and_seeds_add_more():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    text, seen = " ".join(["international"] * 3000), []
+    for seed in (0, 1):
+        encoder = subwords.MergeDropoutEncoder(model, 0.3, seed)
+        ids = encoder.encode(text)
+        assert encoder.decode(ids) == text
+        seen.append(set(b"\0".join(encoder.content[i] for i in ids).split(b"\0 ")))  # by word
+    assert len(seen[0]) > 30 and seen[0] != seen[1]
+    long = "international" * 300
+    assert encoder.decode(encoder.encode(long)) == long
+    assert len(subwords.MergeDropoutEncoder(model, 1.0).encode("international")) == len(" international")
+
+
 def test_top_k_equals_brute_force_with_ties(spark):
     rng = np.random.default_rng(3)
     vectors = rng.integers(-3, 4, (400, 20))
