@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from civicpay.llm import language, near, packing, passages, quality, search, sharding, subwords, templates, warc
 
 SCHEMA = "doc_id long, text string, source string, n_words string, kept string, component_id string"
@@ -162,6 +163,13 @@ def test_lines_of_few_words_and_many_numbers_recur(spark):
     assert all(r.text.split("\n") == [rows[r.doc_id][1].split("\n")[k] for k in (1, 3, 4)] for r in got)
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    rows = [(None, prose(40)), (None, prose(41)), (None, prose(41)), (5, prose(42)), (5, prose(42)), (None, prose(42)), (7, None), (7, None), (None, "")]
+    got = corpus_pipeline.near_duplicate_removal(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    expected = [(None, prose(40)), (None, prose(41)), (5, prose(42)), (7, None), (7, None), (None, "")]
+    assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, expected))
+
+
 def test_packing_places_every_token_once(docs, texts):
     from tokenizers import Tokenizer
 
