@@ -60,11 +60,14 @@ def shingle_sets(words: Words, size: int) -> list[np.ndarray]:
 
 
 def _size_classes(percent: int, largest: int) -> np.ndarray:
-    """Lower bounds of size classes; sets similar enough are in the same or the next class."""
+    """Lower bounds of size classes; sets similar enough are in the same or the next class.
+
+    They go on to the end of the class after that of `largest`, and do not depend on it otherwise.
+    """
     bounds = [1]
-    while bounds[-1] <= largest:
+    while len(bounds) < 2 or bounds[-2] <= largest:
         bounds.append(max(bounds[-1] + 1, -(-bounds[-1] * 100 // percent)))
-    return np.array([*bounds, -(-bounds[-1] * 100 // percent) + 1], np.int64)
+    return np.array(bounds, np.int64)
 
 
 def _spare_percent(percent: int) -> int:

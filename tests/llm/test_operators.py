@@ -81,6 +81,14 @@ def test_similar_sets_always_share_a_part_and_pass_the_sketch():
         assert near.sketches_allow(len(x), near._sketch(x), len(y), near._sketch(y), 80)
 
 
+def test_parts_of_a_set_do_not_depend_on_the_sets_beside_it():
+    rng = np.random.default_rng(6)
+    for size in range(1, 400, 7):
+        x, larger = (np.unique(rng.integers(0, 2**63, n, dtype=np.uint64)) for n in (size, 900))
+        owner, part = near.part_hashes([x, larger], 85)
+        assert set(near.part_hashes([x], 85)[1]) == set(part[owner == 0])
+
+
 def test_quality_counts_and_verdicts(spark, docs):
     got = {r.doc_id: r for r in quality.clean_lines(docs).collect()}
     assert got[1].kept and not got[1].base_failed and got[1].n_words == 80
