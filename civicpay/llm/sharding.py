@@ -68,6 +68,6 @@ def assign_shards(docs: DataFrame, key: str = "doc_id", text: str = "text", limi
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shard of every document, its depth and its size."""
+    """Every document with its text, its shard, and the shard's depth and size."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    return assign_shards(docs).drop("text")
+    return assign_shards(docs)

@@ -249,6 +249,12 @@ def test_shards_fit_and_only_full_ones_split(docs, texts):
     assert all(n <= 2000 or sum(r.shard == s for r in rows if r.n_bytes) == 1 for s, n in sizes.items())
 
 
+def test_sharded_documents_have_their_text(spark, docs, texts, scratch):
+    folder = os.path.join(scratch, "sharded")
+    docs.write.parquet(os.path.join(folder, "documents.parquet"))
+    assert {r.doc_id: r.text for r in sharding.sharded_documents(spark, folder).collect()} == texts
+
+
 def test_language_of_held_out_texts(spark):
     letters = {"p": "abcdef", "q": "uvwxyz"}
     rows = [(i, " ".join("".join(random.Random(i * 99 + k).choices(letters[x], k=5)) for k in range(60)), x) for i in range(60) for x in letters]
