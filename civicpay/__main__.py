@@ -17,6 +17,7 @@ from civicpay.plans import (
     cleaning,
     cohorts,
     comparisons,
+    corrections,
     dashboard,
     estimates,
     harmonize,
@@ -33,11 +34,13 @@ from civicpay.sources.catalog import DEFAULT_DATABASE, Publisher
 
 JOBS = {
     "ingest": jobs.ingest_raw_extracts,
+    "clean-csv": jobs.clean_city_csv_files,
     "clean": jobs.clean_all_sources,
     "compare": jobs.compare_cities,
     "profile": profiling.profile_sources,
     "dashboard": jobs.refresh_dashboard,
-    "reload-year": jobs.reload_payroll_year,
+    "corrections": corrections.take_in_correction_files,
+    "reload-year": jobs.reload_published_year,
     "merge-postings": postings.merge_postings,
     "quarantine": jobs.quarantine_bad_payroll_rows,
 }
@@ -66,7 +69,10 @@ def main(argv: list[str] | None = None) -> int:
     sub = parser.add_subparsers(dest="command", required=True)
     for name in JOBS:
         p = sub.add_parser(name, help=f"run the {name} job")
-        p.add_argument("--data", required=True, help="folder holding the raw tables as Parquet")
+        held = "the cities' files as CSV" if name == "clean-csv" else "the raw tables as Parquet"
+        p.add_argument("--data", required=True, help=f"folder holding {held}")
+        if name == "reload-year":
+            p.add_argument("--year", default=cleaning.NYC_YEAR, help="fiscal year to reload")
         p.add_argument("--root", help="folder for published tables and copies (default: under the warehouse)")
         p.add_argument("--database", default=DEFAULT_DATABASE)
     for name in STREAMS:
@@ -97,7 +103,8 @@ def main(argv: list[str] | None = None) -> int:
         landed = payroll_streams.read_landings(spark, args.landing, schema, args.files_per_batch)
         STREAMS[args.command](publisher, landed, args.checkpoint).show(20, truncate=False)
         return 0
-    result = JOBS[args.command](spark, args.data, publisher)
+    options = {"year": args.year} if args.command == "reload-year" else {}
+    result = JOBS[args.command](spark, args.data, publisher, **options)
     result.show(20, truncate=False)
     return 0
 

@@ -18,8 +18,12 @@ from civicpay.functions.amounts import range_midpoint, whole_amount, whole_amoun
 from civicpay.functions.dates import four_digit_year, leading_us_date, year_of
 from civicpay.functions.text import clean_text
 from civicpay.sources import tables
+from civicpay.sources.catalog import DELIVERY
 
 NYC_YEAR = "2019"
+# Files of late corrections to past years; their rows add to those of the yearly extracts.
+CORRECTION_FILES = "payroll_corrections"
+YEARLY_EXTRACTS = "yearly_extracts"
 
 
 def chicago_keep() -> Column:
@@ -67,6 +71,18 @@ def postings_exprs() -> tuple[Column, Column, Column, Column]:
     )
 
 
+def is_correction() -> Column:
+    """Whether a raw NYC payroll row came with a correction file."""
+    return F.coalesce(F.col("source_file").startswith(CORRECTION_FILES), F.lit(False))
+
+
+def delivery_of(raw: DataFrame) -> Column:
+    """What each raw NYC payroll row was delivered with: its correction file, or the yearly extracts."""
+    if "source_file" not in raw.columns:
+        return F.lit(YEARLY_EXTRACTS).alias(DELIVERY)
+    return F.when(is_correction(), F.col("source_file")).otherwise(F.lit(YEARLY_EXTRACTS)).alias(DELIVERY)
+
+
 def chicago_columns() -> list[Column]:
     return [e.alias(n) for e, n in zip(chicago_exprs(), ("Department", "Title", "Salary"))]
 

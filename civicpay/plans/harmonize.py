@@ -20,6 +20,7 @@ from civicpay.operators.rules import RULE_COLUMNS, apply_rules, collect_bounded_
 from civicpay.plans import cleaning
 from civicpay.plans.cleaning import CLEANED_SOURCES_SQL
 from civicpay.sources import tables
+from civicpay.sources.catalog import DELIVERY
 
 AS_PUBLISHED = "as_published"
 CORRECTED = "corrected"
@@ -34,6 +35,8 @@ def harmonize_rows(
 ) -> DataFrame:
     """Standard department name for each cleaned row; unmatched and null departments dropped.
 
+    A delivery column of the cleaned rows is kept.
+
     `rule_rows` may carry the rule set's rows already read (see `read_rule_set`).
     """
     if rule_rows is not None:
@@ -41,7 +44,7 @@ def harmonize_rows(
     else:
         chosen = select_rules(rules, rule_set, city)
     named = apply_rules(cleaned, chosen, "Department", "DepartmentName")
-    return named.select("DepartmentName", "Title", "Salary")
+    return named.select("DepartmentName", "Title", "Salary", *(c for c in cleaned.columns if c == DELIVERY))
 
 
 # Rule rows already read, by (fingerprint of the rule files, rule set, inline bound).
@@ -70,8 +73,9 @@ def read_rule_set(rules: DataFrame, rule_set: str) -> list | None:
 
 
 def combine(frames: dict[str, DataFrame]) -> DataFrame:
-    """Tag each city's harmonized rows with the city and stack them, repeats kept."""
-    tagged = [df.select(F.lit(city).alias("City"), "DepartmentName", "Title", "Salary") for city, df in frames.items()]
+    """Tag each city's harmonized rows with the city and stack them, repeats and deliveries kept."""
+    columns = [c for c in ("DepartmentName", "Title", "Salary", DELIVERY) if all(c in df.columns for df in frames.values())]
+    tagged = [df.select(F.lit(city).alias("City"), *columns) for city, df in frames.items()]
     return union_all(*tagged)
 
 

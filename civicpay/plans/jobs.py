@@ -10,7 +10,7 @@ restarted by running it again: no cleanup, no partial table visible, no doubled
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +19,8 @@ from civicpay.operators.ranking import extreme_groups
 from civicpay.operators.relational import sorted_domain, union_all
 from civicpay.plans import cleaning, cohorts, dashboard, harmonize
 from civicpay.plans.profiling import profile_sources
-from civicpay.sources import tables
-from civicpay.sources.catalog import Publisher
-from civicpay.sources.files import read_csv
+from civicpay.sources import city_files, tables
+from civicpay.sources.catalog import DELIVERY, Publisher
 from civicpay.sources.staging import staged
 
 StepCallback = Callable[[str], None]
@@ -104,19 +103,40 @@ def ingest_raw_extracts(spark: SparkSession, data_dir: str, publisher: Publisher
 
 
 def ingest_csv_extracts(spark: SparkSession, csv_dir: str, publisher: Publisher | None = None) -> DataFrame:
-    """Check and land header CSV extracts (`{name}.csv` files or folders) as Parquet tables.
+    """Check and land the cities' CSV files (`{name}.csv` files or folders) as tables.
 
-    Every column is read as text by header name. Postings hold quoted line breaks in their
-    free-text fields and are read as multi-line records; payroll files stay splittable.
+    Returns (table_name, rows, missing_columns); a file lacking a column is not landed.
     """
     pub = _publisher(spark, publisher)
     summaries = []
     for name in tables.RAW_EXTRACTS:
-        raw = read_csv(spark, f"{csv_dir.rstrip('/')}/{name}.csv", multiline=name == tables.NYC_POSTINGS)
-        summaries.append(land_extract(pub, raw, name, REQUIRED_COLUMNS[name]))
+        path = city_files.csv_path(csv_dir, name)
+        source = tables.files_fingerprint(spark, {name: path})
+        summaries.append(land_extract(pub, city_files.read_city_file(spark, path), name, REQUIRED_COLUMNS[name], source))
     return union_all(*summaries)
 
 
+def clean_city_csv_files(spark: SparkSession, csv_dir: str, publisher: Publisher | None = None) -> DataFrame:
+    """The cleaning job from the cities' own CSV files: land them as raw tables, clean those.
+
+    `csv_dir` holds `chicago_payroll.csv`, `nyc_payroll.csv` and `nyc_postings.csv`, files or folders
+    of parts, under the headers that the cities publish. If a file lacks a header that cleaning needs,
+    nothing is landed and the error names the file and the header. A file landed before and unchanged
+    since is not read again. Returns what `clean_all_sources` returns.
+    """
+    pub = _publisher(spark, publisher)
+    paths = {name: city_files.csv_path(csv_dir, name) for name in tables.RAW_EXTRACTS}
+    files = {name: city_files.read_city_file(spark, path) for name, path in paths.items()}
+    city_files.refuse_missing_headers({paths[name]: (df.columns, city_files.NEEDED_HEADERS[name]) for name, df in files.items()})
+    landed = {}
+    for name, df in files.items():
+        source = tables.files_fingerprint(spark, {name: paths[name]})
+        if pub.built_from(f"raw_{name}") != source:
+            pub.publish(df, f"raw_{name}", csv=False, source=source)
+        landed[name] = pub.read(f"raw_{name}")
+    return _all_sources(publish_cleaned(pub, landed, tables.files_fingerprint(spark, paths)))
+
+
 # Cleaning job ----------------------------------------------------------------------------------
 
 
@@ -136,63 +156,63 @@ def _all_sources(frames: dict[str, DataFrame]) -> DataFrame:
     return union_all(*out)
 
 
-def run_cleaning_job(
-    spark: SparkSession,
-    data_dir: str,
-    publisher: Publisher | None = None,
-    on_step: StepCallback | None = None,
-    resume: bool = False,
+def publish_cleaned(
+    pub: Publisher, raw: Mapping[str, DataFrame], source: str | None, on_step: StepCallback | None = None, resume: bool = False
 ) -> dict[str, DataFrame]:
-    """Clean the three extracts and publish `chicago`, `nyc`, `nyc_history`, `nyc_jobs`.
+    """Clean the three raw tables and publish `chicago`, `nyc`, `nyc_history`, `nyc_jobs`.
 
     The NYC payroll is scanned once: its kept rows are staged as Parquet with a flag for the raw
     fiscal year, and both NYC datasets are written from that stage. The history is stored
-    partitioned by Year. Every table records the fingerprint of the extracts it was built from;
-    with `resume`, tables already published from the same files are kept and only the missing
-    ones are built (each table is published atomically, so a kept table is complete).
+    partitioned by Year; both NYC datasets are also partitioned by delivery, so that correction files can be
+    taken in later. Every table records the `source` it was built from; with `resume`, tables already
+    published from the same source are kept and only the missing ones are built (each table is
+    published atomically, so a kept table is complete).
     """
-    pub = _publisher(spark, publisher)
-    source = tables.input_fingerprint(spark, data_dir, tables.RAW_EXTRACTS)
 
     def current(name: str) -> bool:
         return resume and pub.built_from(name) == source
 
-    out: dict[str, DataFrame] = {}
     if current("nyc_history") and current("nyc"):
         _done(on_step, "read_nyc_payroll")
         _done(on_step, "nyc_history")
         _done(on_step, "nyc")
     else:
-        raw_nyc = tables.nyc_payroll(spark, data_dir)
-        kept = raw_nyc.filter(cleaning.nyc_keep()).select(
-            *cleaning.nyc_columns(with_year=True),
-            (F.col("fiscal_year") == F.lit(cleaning.NYC_YEAR)).alias("in_year"),
-        )
-        with staged(kept) as nyc_rows:
+        with staged(delivered_nyc_rows(raw[tables.NYC_PAYROLL])) as nyc_rows:
             _done(on_step, "read_nyc_payroll")
             if not current("nyc_history"):
-                pub.publish(nyc_rows.drop("in_year"), "nyc_history", partition_by=("Year",), source=source)
+                pub.publish(nyc_rows.drop("in_year"), "nyc_history", partition_by=("Year", DELIVERY), source=source)
             _done(on_step, "nyc_history")
             if not current("nyc"):
-                pub.publish(
-                    nyc_rows.filter(F.col("in_year")).select("Department", "Title", "Salary"), "nyc", source=source
-                )
+                pub.publish(nyc_rows.where("in_year").drop("in_year", "Year"), "nyc", partition_by=(DELIVERY,), source=source)
             _done(on_step, "nyc")
     if not current("chicago"):
-        pub.publish(cleaning.clean_chicago(spark, data_dir), "chicago", source=source)
+        pub.publish(cleaning.clean_chicago_rows(raw[tables.CHICAGO_PAYROLL]), "chicago", source=source)
     _done(on_step, "chicago")
     if not current("nyc_jobs"):
-        pub.publish(cleaning.clean_nyc_postings(spark, data_dir), "nyc_jobs", source=source)
+        pub.publish(cleaning.clean_postings_rows(raw[tables.NYC_POSTINGS]), "nyc_jobs", source=source)
     _done(on_step, "nyc_jobs")
-    columns = {
-        "chicago": ("Department", "Title", "Salary"),
-        "nyc": ("Department", "Title", "Salary"),
-        "nyc_history": ("Year", "Department", "Title", "Salary"),
-        "nyc_jobs": ("Year", "Department", "Title", "Salary"),
-    }
-    for name in CLEANED_DATASETS:
-        out[name] = pub.read(name).select(*columns[name])
-    return out
+    columns = ("Year", "Department", "Title", "Salary")
+    published = {name: pub.read(name) for name in CLEANED_DATASETS}
+    return {name: df.select(*(c for c in columns if c in df.columns)) for name, df in published.items()}
+
+
+def delivered_nyc_rows(raw: DataFrame) -> DataFrame:
+    """The cleaned NYC history with each row's delivery, and whether its raw fiscal year is the compared one."""
+    in_year = F.coalesce(F.col("fiscal_year") == F.lit(cleaning.NYC_YEAR), F.lit(False))
+    return raw.filter(cleaning.nyc_keep()).select(*cleaning.nyc_columns(), cleaning.delivery_of(raw), in_year.alias("in_year"))
+
+
+def run_cleaning_job(
+    spark: SparkSession,
+    data_dir: str,
+    publisher: Publisher | None = None,
+    on_step: StepCallback | None = None,
+    resume: bool = False,
+) -> dict[str, DataFrame]:
+    """Clean the three extracts of a data folder and publish the results (see `publish_cleaned`)."""
+    raw = {name: tables.read_source(spark, data_dir, name) for name in tables.RAW_EXTRACTS}
+    source = tables.input_fingerprint(spark, data_dir, tables.RAW_EXTRACTS)
+    return publish_cleaned(_publisher(spark, publisher), raw, source, on_step, resume)
 
 
 def clean_all_sources(spark: SparkSession, data_dir: str, publisher: Publisher | None = None) -> DataFrame:
@@ -227,15 +247,14 @@ def resume_clean_after_stop(
 
 
 def reload_year(publisher: Publisher, raw_nyc: DataFrame, year: str) -> DataFrame:
-    """Replace one Year partition of the published NYC history from the raw extract.
+    """Replace one Year of the published NYC history from the raw extract.
 
     The raw scan is narrowed with a substring filter the Parquet reader can apply before the
     exact comparison on the trimmed text.
     """
-    rows = cleaning.clean_nyc_history_rows(raw_nyc.filter(F.col("fiscal_year").contains(year))).filter(
-        F.col("Year") == F.lit(year)
-    )
-    return publisher.replace_partition(rows, "nyc_history", "Year", year)
+    rows = delivered_nyc_rows(raw_nyc.filter(F.col("fiscal_year").contains(year))).filter(F.col("Year") == F.lit(year))
+    rows = rows.select("Year", "Department", "Title", "Salary", *(c for c in publisher.partition_columns("nyc_history") if c == DELIVERY))
+    return publisher.replace_partition(rows, "nyc_history", "Year", year).drop(DELIVERY)
 
 
 def reload_payroll_year(
@@ -244,43 +263,86 @@ def reload_payroll_year(
     """Publish the NYC history, then reload one fiscal year of it twice (idempotent)."""
     pub = _publisher(spark, publisher)
     raw = tables.nyc_payroll(spark, data_dir)
-    pub.publish(cleaning.clean_nyc_history_rows(raw), "nyc_history", partition_by=("Year",))
+    pub.publish(delivered_nyc_rows(raw).drop("in_year"), "nyc_history", partition_by=("Year", DELIVERY))
     reload_year(pub, raw, year)
     return reload_year(pub, raw, year)
 
 
+def reload_published_year(
+    spark: SparkSession, data_dir: str, publisher: Publisher | None = None, year: str = cleaning.NYC_YEAR
+) -> DataFrame:
+    """Reload one fiscal year of the history that is published, leaving the other years as they are."""
+    return reload_year(_publisher(spark, publisher), tables.nyc_payroll(spark, data_dir), year)
+
+
 # Comparison job --------------------------------------------------------------------------------
 
 
+def harmonized_deliveries(
+    raw_nyc: DataFrame, rules: DataFrame, rule_rows: list | None = None, rule_set: str = harmonize.AS_PUBLISHED
+) -> DataFrame:
+    """Harmonized NYC rows of the compared year with each row's delivery."""
+    cleaned = delivered_nyc_rows(raw_nyc.filter(F.col("fiscal_year") == F.lit(cleaning.NYC_YEAR))).drop("in_year", "Year")
+    return harmonize.harmonize_rows(cleaned, rules, harmonize.NYC, rule_set, rule_rows)
+
+
 def run_comparison_job(
     spark: SparkSession, data_dir: str, publisher: Publisher | None = None, on_step: StepCallback | None = None
 ) -> dict[str, DataFrame]:
-    """Harmonize, combine, extract officer cohorts and statistics; publish each with a CSV copy.
+    """Harmonize, combine, extract officer cohorts and statistics; publish each with a CSV copy."""
+    raw = {name: tables.read_source(spark, data_dir, name) for name in (tables.CHICAGO_PAYROLL, tables.NYC_PAYROLL)}
+    rule_rows = harmonize.cached_rule_set(spark, data_dir, harmonize.AS_PUBLISHED)
+    source = tables.input_fingerprint(spark, data_dir, COMPARISON_INPUTS)
+    return publish_comparison(_publisher(spark, publisher), raw, tables.department_rules(spark, data_dir), source, on_step, rule_rows)
+
+
+def publish_comparison(
+    pub: Publisher,
+    raw: Mapping[str, DataFrame],
+    rules: DataFrame,
+    source: str | None,
+    on_step: StepCallback | None = None,
+    rule_rows: list | None = None,
+) -> dict[str, DataFrame]:
+    """The comparison job over raw payroll tables.
 
     Each step reads the table the previous step published, so the raw extracts are scanned
-    once per city.
+    once per city. The NYC and combined tables are partitioned by delivery, so that correction files can
+    be taken in later.
     """
-    pub = _publisher(spark, publisher)
-    source = tables.input_fingerprint(spark, data_dir, COMPARISON_INPUTS)
     out = {}
-    out["chicago_departments_cleaned"] = pub.publish(
-        harmonize.harmonize_chicago(spark, data_dir), "chicago_departments_cleaned"
+    chicago = harmonize.harmonize_rows(
+        cleaning.clean_chicago_rows(raw[tables.CHICAGO_PAYROLL]), rules, harmonize.CHICAGO, rule_rows=rule_rows
     )
-    out["nyc_departments_cleaned"] = pub.publish(harmonize.harmonize_nyc(spark, data_dir), "nyc_departments_cleaned")
-    _done(on_step, "harmonize")
-    combined = harmonize.combine(
-        {harmonize.NYC: out["nyc_departments_cleaned"], harmonize.CHICAGO: out["chicago_departments_cleaned"]}
+    out["chicago_departments_cleaned"] = pub.publish(chicago, "chicago_departments_cleaned")
+    nyc = pub.publish(
+        harmonized_deliveries(raw[tables.NYC_PAYROLL], rules, rule_rows), "nyc_departments_cleaned", partition_by=(DELIVERY,)
     )
-    out["combined"] = pub.publish(combined, "combined", source=source)
+    out["nyc_departments_cleaned"] = nyc.drop(DELIVERY)
+    _done(on_step, "harmonize")
+    out["combined"] = publish_combined(pub, nyc, out["chicago_departments_cleaned"], source)
     _done(on_step, "combine")
-    out["departments"] = pub.publish(sorted_domain(out["combined"], "City", "DepartmentName"), "departments")
-    officers = cohorts.officer_rows(out["combined"])
+    return out | publish_from_combined(pub, on_step)
+
+
+def publish_combined(pub: Publisher, nyc: DataFrame, chicago: DataFrame, source: str | None) -> DataFrame:
+    """Publish both cities' harmonized rows as `combined`; those of NYC come with their delivery."""
+    chicago = chicago.withColumn(DELIVERY, F.lit(cleaning.YEARLY_EXTRACTS))
+    combined = harmonize.combine({harmonize.NYC: nyc, harmonize.CHICAGO: chicago})
+    return pub.publish(combined, "combined", partition_by=(DELIVERY,), source=source).drop(DELIVERY)
+
+
+def publish_from_combined(pub: Publisher, on_step: StepCallback | None = None) -> dict[str, DataFrame]:
+    """Publish what follows from the combined table: its departments, officer cohorts and their statistics."""
+    combined = pub.read("combined").drop(DELIVERY)
+    departments = pub.publish(sorted_domain(combined, "City", "DepartmentName"), "departments")
+    officers = cohorts.officer_rows(combined)
     cohorts.publish_officer_tables(pub, officers)
     _done(on_step, "officers")
     with staged(cohorts.officer_stats(officers)) as stats:
         cohorts.publish_officer_stats(pub, stats)
     _done(on_step, "officer_stats")
-    return out
+    return {"departments": departments}
 
 
 def compare_cities(spark: SparkSession, data_dir: str, publisher: Publisher | None = None) -> DataFrame:
@@ -292,7 +354,10 @@ def combine_cities(spark: SparkSession, data_dir: str, publisher: Publisher | No
     """Harmonized rows of both cities tagged with the city, published as `combined`."""
     pub = _publisher(spark, publisher)
     source = tables.input_fingerprint(spark, data_dir, COMPARISON_INPUTS)
-    return pub.publish(harmonize.combined_rows(spark, data_dir), "combined", source=source)
+    rules = tables.department_rules(spark, data_dir)
+    rule_rows = harmonize.cached_rule_set(spark, data_dir, harmonize.AS_PUBLISHED)
+    nyc = harmonized_deliveries(tables.nyc_payroll(spark, data_dir), rules, rule_rows)
+    return publish_combined(pub, nyc, harmonize.harmonize_chicago(spark, data_dir), source)
 
 
 # Dashboard -------------------------------------------------------------------------------------

@@ -28,6 +28,9 @@ from pyspark.sql import functions as F
 from civicpay.sources.files import write_csv
 
 DEFAULT_DATABASE = "civicpay"
+# Partition column of tables that grow by deliveries: which delivery each row came with. A delivery
+# taken in again overwrites its own partitions, so its rows count once.
+DELIVERY = "delivery"
 
 # Version directories this process wrote and still owns, per table, oldest first.
 _WRITTEN_HERE: dict[str, list[str]] = {}
@@ -165,7 +168,7 @@ class Publisher:
         if csv:
             # Not known as complete until its copy is: a job stopped here publishes both again.
             self.spark.sql(f"ALTER TABLE {q} SET TBLPROPERTIES ('civicpay.source' = '')")
-            self.export_csv(out, name)
+            self.export_csv(out.drop(DELIVERY), name)
         self.spark.sql(f"ALTER TABLE {q} SET TBLPROPERTIES ('civicpay.source' = {_literal(source or '')})")
         return out
 
@@ -203,22 +206,44 @@ class Publisher:
                 self.spark.conf.set(conf_key, before)
 
     def replace_partition(self, df: DataFrame, name: str, column: str, value: str) -> DataFrame:
-        """Overwrite one partition of a published table with `df`, which may have no rows.
+        """Overwrite all rows with one value of a table's first partition column by `df`.
 
-        Returns the table with the columns in the order of `df`.
+        `df` may have no rows. Returns the table with the columns in the order of `df`.
         """
         view = f"replacement_{uuid.uuid4().hex}"
         df.createOrReplaceTempView(view)
         columns = ", ".join(f"`{c}`" for c in self.read(name).columns if c != column)
+        finer = "".join(f", `{c}`" for c in self.partition_columns(name) if c != column)
         try:
             self.spark.sql(
-                f"INSERT OVERWRITE TABLE {self.qualified(name)} PARTITION (`{column}` = {_literal(value)}) SELECT {columns} FROM {view}"
+                f"INSERT OVERWRITE TABLE {self.qualified(name)} PARTITION (`{column}` = {_literal(value)}{finer}) SELECT {columns} FROM {view}"
             )
         finally:
             self.spark.catalog.dropTempView(view)
         self.spark.catalog.refreshTable(self.qualified(name))
         return self.read(name).select(*df.columns)
 
+    def partition_columns(self, name: str) -> list[str]:
+        return [c.name for c in self.spark.catalog.listColumns(f"{self.database}.{name}") if c.isPartition]
+
+    def take_in(self, df: DataFrame, name: str) -> DataFrame:
+        """Add deliveries to a table that is partitioned by DELIVERY, and return the table.
+
+        Only the partitions that `df` has rows for are written, each as a whole, so taking in the
+        same delivery again leaves the table as it is. The table then no longer counts as built
+        from its former source alone.
+        """
+        q = self.qualified(name)
+        partitions = self.partition_columns(name)
+        if DELIVERY not in partitions:
+            raise ValueError(f"{name} is not partitioned by {DELIVERY}")
+        self.spark.sql(f"ALTER TABLE {q} SET TBLPROPERTIES ('civicpay.source' = '')")
+        rows = df.select(*self.read(name).columns).hint("rebalance", *partitions)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions)
+        writer.parquet(self.location(name))
+        self.spark.catalog.refreshTable(q)
+        return self.read(name)
+
     def export_csv(self, df: DataFrame, name: str) -> None:
         """Header CSV copy of a published table, replacing the previous copy."""
         write_csv(df, self.csv_dir(name), mode="overwrite")

@@ -68,11 +68,16 @@ def input_fingerprint(spark: SparkSession, data_dir: str, names: tuple[str, ...]
     file anywhere under a table changes the digest, so results built from equal digests can be
     reused.
     """
+    return files_fingerprint(spark, {name: table_path(data_dir, name) for name in names})
+
+
+def files_fingerprint(spark: SparkSession, paths: dict[str, str]) -> str:
+    """`input_fingerprint` of named files or folders anywhere."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     digest = hashlib.sha256()
-    for name in names:
-        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    for name, location in paths.items():
+        path = jvm.org.apache.hadoop.fs.Path(location)
         fs = path.getFileSystem(conf)
         digest.update(name.encode())
         if not fs.exists(path):

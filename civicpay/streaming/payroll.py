@@ -1,7 +1,8 @@
 """Streaming NYC payroll: cleaned history appended as extracts land, and running totals.
 
-- `stream_history` appends cleaned rows to a catalog table through the file sink, whose
-  metadata log makes each micro-batch visible exactly once, also across restarts.
+- `stream_history` adds cleaned rows to the published history that the other jobs read. Each landed
+  file is a delivery with partitions of its own, so a micro-batch replayed after a failure writes the
+  same partitions again.
 - `stream_budget` and `stream_headcount` keep running aggregates in the checkpoint's state
   store; each micro-batch republishes the complete (small) aggregate atomically, so a batch
   replayed after a failure rewrites the same table instead of adding to it.
@@ -15,9 +16,9 @@ from pyspark.sql.types import StructType
 
 from civicpay.functions.dates import four_digit_year
 from civicpay.plans import cleaning
-from civicpay.sources.catalog import Publisher
+from civicpay.sources.catalog import DELIVERY, Publisher
 
-HISTORY_TABLE = "nyc_history_streamed"
+HISTORY_TABLE = "nyc_history"
 BUDGET_TABLE = "nyc_budget_by_year_streamed"
 HEADCOUNT_TABLE = "nyc_headcount_by_agency_year_streamed"
 
@@ -38,18 +39,23 @@ def cleaned_history(landed: DataFrame) -> DataFrame:
 def stream_history(
     publisher: Publisher, landed: DataFrame, checkpoint: str, table: str = HISTORY_TABLE
 ) -> DataFrame:
-    """Append cleaned rows of every file landed so far to `table`; returns the table."""
+    """Add the cleaned rows of every file landed so far to the published history; returns the table.
+
+    `landed` is the stream of `read_landings`; files are told apart by name. A complete cleaning run
+    replaces the history, streamed rows included, so give each extract to one of the two.
+    """
+    named = F.col("_metadata.file_name").alias(DELIVERY)
+    rows = landed.filter(cleaning.nyc_keep()).select(*cleaning.nyc_columns(), named)
+    if not publisher.exists(table):
+        publisher.publish(publisher.spark.createDataFrame([], rows.schema), table, partition_by=("Year", DELIVERY), csv=False)
     query = (
-        cleaned_history(landed)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
+        rows.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, _: publisher.take_in(batch, table) and None)
         .trigger(availableNow=True)
-        .toTable(publisher.qualified(table))
+        .start()
     )
     query.awaitTermination()
-    publisher.spark.catalog.refreshTable(publisher.qualified(table))
-    return publisher.read(table)
+    return publisher.read(table).select("Year", "Department", "Title", "Salary")
 
 
 def _republish_each_batch(publisher: Publisher, table: str):

@@ -120,3 +120,21 @@ def test_command_line_runs_a_stream(spark, publisher, folders, capsys):
     assert main(args) == 0
     rows = {r.Year: (r.total_salary, r.headcount) for r in publisher.read("nyc_budget_by_year_streamed").collect()}
     assert rows == {2014: (82000, 2), 2018: (58000, 1), 2019: (250000, 4)}
+
+
+def test_batch_reload_and_stream_share_one_history(spark, publisher, folders):
+    from civicpay.plans import jobs
+
+    landing, checkpoint = folders
+    extracts = payroll_extracts(spark)
+    publisher.publish(jobs.delivered_nyc_rows(extracts[0]).drop("in_year"), "nyc_history", partition_by=("Year", "delivery"))
+    land(extracts[1], landing, 0)
+    got = payroll.stream_history(publisher, payroll.read_landings(spark, landing, extracts[0].schema, 1), checkpoint)
+    both = extracts[0].unionByName(extracts[1])
+    assert same_rows(got.toPandas(), cleaning.clean_nyc_history_rows(both).toPandas())[0]
+    # The same files from a new checkpoint, as after its loss, change nothing.
+    again = payroll.stream_history(publisher, payroll.read_landings(spark, landing, extracts[0].schema, 1), f"{checkpoint}-new")
+    assert again.count() == cleaning.clean_nyc_history_rows(both).count()
+    # Reloading a year replaces its rows whichever way they came.
+    reloaded = jobs.reload_year(publisher, extracts[1], "2019")
+    assert same_rows(reloaded.toPandas(), cleaning.clean_nyc_history_rows(both).toPandas())[0]
