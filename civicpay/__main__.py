@@ -24,6 +24,7 @@ from civicpay.plans import (
     jobs,
     postings,
     profiling,
+    titles,
     trends,
     workforce,
 )
@@ -53,7 +54,7 @@ STREAMS = {
     "stream-postings": postings_streams.stream_latest,
 }
 
-QUERY_MODULES = (cleaning, cohorts, comparisons, dashboard, estimates, harmonize, postings, profiling, trends, workforce)
+QUERY_MODULES = (cleaning, cohorts, comparisons, dashboard, estimates, harmonize, postings, profiling, titles, trends, workforce)
 
 
 def find_query(name: str):

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from civicpay.functions.amounts import range_midpoint, whole_amount, whole_amount_problem
 from civicpay.functions.dates import four_digit_year, leading_us_date, year_of
+from civicpay.functions.fingerprint import row_fingerprint
 from civicpay.functions.text import clean_text
 from civicpay.sources import tables
 from civicpay.sources.catalog import DELIVERY
@@ -156,6 +157,27 @@ def column_quality(raw: DataFrame, table_name: str) -> DataFrame:
     return columns.join(counts, "column_name", "left").select(F.lit(table_name).alias("table_name"), "column_name", *measures)
 
 
+def repeat_impact(raw: DataFrame) -> DataFrame:
+    """Exact repeats among the rows that the NYC history keeps, and their salaries, per fiscal year.
+
+    Rows are repeats if all raw columns are equal, so employees who share department, title and salary
+    are not. Of equal rows all but one are extra. Rows meet by a digest of 16 bytes, and those of one map
+    task are counted before the shuffle.
+    """
+    kept = raw.filter(nyc_keep())
+    year, salary = four_digit_year(clean_text("fiscal_year")), whole_amount("base_salary").cast("bigint")
+    rows = kept.select(year.alias("Year"), salary.alias("salary"), row_fingerprint(kept).alias("row"))
+    distinct = rows.groupBy("Year", "salary", "row").agg(F.count(F.lit(1)).alias("n"))
+    total = lambda times: F.coalesce(F.sum(F.col("salary") * times), F.lit(0).cast("bigint"))
+    years = distinct.groupBy("Year").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.col("n") - 1).alias("extra_rows"),
+        total(F.col("n")).alias("total_salary"),
+        total(F.col("n") - 1).alias("extra_salary"),
+    )
+    return years.withColumn("extra_share", F.try_divide(F.col("extra_salary").cast("double"), F.col("total_salary").cast("double")))
+
+
 def landing_lag(raw: DataFrame) -> DataFrame:
     """How late each fiscal year's rows landed, counted from the day after the year closed.
 
@@ -201,6 +223,11 @@ def landing_lag_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing_lag(tables.nyc_payroll(spark, data_dir))
 
 
+def repeated_payroll_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many NYC payroll rows are exact repeats, and what they add to each fiscal year's budget."""
+    return repeat_impact(tables.nyc_payroll(spark, data_dir))
+
+
 def raw_column_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null, blank and distinct counts of every text column of the three raw extracts."""
     frames = [column_quality(tables.read_source(spark, data_dir, name), name) for name in tables.RAW_EXTRACTS]
@@ -331,3 +358,19 @@ FROM (
 )
 GROUP BY Year
 """
+
+REPEATED_PAYROLL_IMPACT_SQL = f"""
+WITH sets AS (
+  SELECT *, count(*) AS n FROM nyc_payroll
+  WHERE leave_status_as_of_june_30 = 'ACTIVE' AND pay_basis = 'per Annum' AND base_salary IS NOT NULL AND base_salary <> 'null'
+  GROUP BY ALL
+), paid AS (
+  SELECT CASE WHEN regexp_full_match(trim(fiscal_year, {ASCII_TRIM_SQL}), '[0-9]{{4}}') THEN CAST(trim(fiscal_year, {ASCII_TRIM_SQL}) AS INTEGER) END AS Year,
+         n, TRY_CAST(regexp_extract(base_salary, '^([+-]?[0-9]+)(\\.[0-9]+)?$', 1) AS INTEGER) AS salary
+  FROM sets
+)
+SELECT Year, CAST(sum(n) AS BIGINT) AS rows, CAST(sum(n - 1) AS BIGINT) AS extra_rows,
+       CAST(coalesce(sum(salary * n), 0) AS BIGINT) AS total_salary, CAST(coalesce(sum(salary * (n - 1)), 0) AS BIGINT) AS extra_salary,
+       sum(salary * (n - 1)) / nullif(sum(salary * n), 0) AS extra_share
+FROM paid GROUP BY Year
+"""
