@@ -15,8 +15,10 @@ therefore has two parts:
    many comparisons. Only where a neighbourhood still holds separate components are documents
    of different components compared, and of those only pairs whose distances to the pivot
    differ by no more than the allowed distance (the triangle inequality). A large
-   neighbourhood is cut into blocks of members; any two blocks meet in some task, which
-   returns only the pairs that distances and sketches leave.
+   neighbourhood is cut into blocks of members; any two blocks meet in some task. Of the pairs
+   that distances and sketches leave, it returns each member's nearest; once those are compared
+   and linked, most others are within one component. Where a member had more, it returns more in
+   the next round, until all that are left have been compared.
 
 Before two texts are brought together, their parity sketches are: bit i tells whether an odd
 number of shingles hash to i, so two sketches never differ in more bits than their sets in
@@ -36,7 +38,7 @@ from pyspark.sql import functions as F
 from civicpay.llm.graph import components
 from civicpay.llm.texts import quoted
 from civicpay.llm.words import Words, grams, mix, pieces, split_words
-from civicpay.sources.staging import materialize
+from civicpay.sources.staging import materialize, temporary_stages
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
@@ -44,6 +46,8 @@ SPARE_PARTS = 3  # and `_spare_percent` of the parts
 SCREEN_BYTES = 128  # of a sketch that go with each place of a member
 BLOCK_MEMBERS = 4096  # of a neighbourhood that one step compares with as many others
 
+PARTNERS_GROWTH = 64  # how many more partners a member may have in the next round
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -192,10 +196,12 @@ def _screen(percent: int) -> Callable[[Batches], Batches]:
     return run
 
 
-def block_pairs(members: dict[str, np.ndarray], percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def block_pairs(members: dict[str, np.ndarray], percent: int, most: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Pairs of nodes of different components, one from each of two blocks, that may be similar.
 
-    `members` has the rows of both blocks; `low`, `high` and `block` tell the blocks apart.
+    `members` has the rows of both blocks; `low`, `high` and `block` tell the blocks apart. A member of
+    the first block has its `most` nearest partners by sketch; the third array marks pairs of those
+    that had more.
     """
     left, right = (np.flatnonzero(members["block"] == members[end][0]) for end in ("low", "high"))
     same_block = members["low"][0] == members["high"][0]
@@ -214,14 +220,24 @@ def block_pairs(members: dict[str, np.ndarray], percent: int) -> Iterator[tuple[
         may &= ~(np.abs(distance[rows, None] - distance[right]) > (100 - percent) / 100 + 1e-9)
         if same_block:
             may &= rows[:, None] < right
+        crowded = may.sum(axis=1) > most
+        if crowded.any():
+            ranked = np.where(may[crowded], differing[crowded], np.iinfo(np.int64).max)
+            nearest = np.zeros(ranked.shape, bool)
+            np.put_along_axis(nearest, np.argpartition(ranked, most - 1, axis=1)[:, :most], True, axis=1)
+            may[crowded] = nearest
         x, y = np.nonzero(may)
+        more = crowded[x]
         x, y = node[rows[x]], node[right[y]]
-        yield np.minimum(x, y), np.maximum(x, y)
+        yield np.minimum(x, y), np.maximum(x, y), more
 
 
-def _meet(percent: int) -> Callable[[Batches], Batches]:
+def _meet(percent: int, most: int) -> Callable[[Batches], Batches]:
     """`block_pairs` of each two blocks; input sorted by part, low and high."""
 
+    def batch_of(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], names=["part", "a", "b", "crowded"])
+
     def compare(table: pa.Table, edges: list[int]) -> Batches:
         columns = {c: table[c].to_numpy() for c in table.column_names if c != "screen"}
         columns["screen"] = np.array([*table["screen"].to_pylist(), None], object)[:-1]
@@ -229,14 +245,14 @@ def _meet(percent: int) -> Callable[[Batches], Batches]:
         for begin, end in zip(edges, edges[1:], strict=False):
             if end - begin < 2:
                 continue
-            for a, b in block_pairs({c: v[begin:end] for c, v in columns.items()}, percent):
-                found.append((a, b))
+            for a, b, crowded in block_pairs({c: v[begin:end] for c, v in columns.items()}, percent, most):
+                found.append((np.full(len(a), columns["part"][begin]), a, b, crowded))
                 pairs += len(a)
                 if pairs > 100_000:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], names=["a", "b"])
+                    yield batch_of(found)
                     found, pairs = [], 0
         if pairs:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], names=["a", "b"])
+            yield batch_of(found)
 
     def run(batches: Batches) -> Batches:
         held = None
@@ -299,10 +315,20 @@ def near_duplicate_links(texts: DataFrame, size: int = SHINGLE_WORDS, percent: i
     similar = F.expr(f"100 * common >= {percent} * union")
     to_pivots = compare(places.where("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct())
     found = to_pivots.where(similar).select("a", "b")
-
-    regions = components(found)
     distance = to_pivots.select(F.col("a").alias("node"), F.col("b").alias("pivot"), (1 - F.col("common") / F.col("union")).alias("distance"))
-    placed = places.join(regions, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    most = 1
+    while True:
+        met = materialize(_meetings(places, found, distance, members).mapInArrow(_meet(percent, most), "part long, a long, b long, crowded boolean"))
+        found = found.union(compare(met.select("a", "b").distinct()).where(similar).select("a", "b"))
+        crowded = met.where("crowded").select("part").distinct()
+        if crowded.isEmpty():
+            return found
+        places, most = materialize(places.join(crowded, "part", "left_semi")), most * PARTNERS_GROWTH
+
+
+def _meetings(places: DataFrame, found: DataFrame, distance: DataFrame, members: DataFrame) -> DataFrame:
+    """The members of every two blocks of the neighbourhoods that still hold several components."""
+    placed = places.join(components(found), "node", "left").withColumn("component", F.coalesce("component", "node"))
     divided = (
         placed.groupBy("part")
         .agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count(F.lit(1)).alias("members"))
@@ -319,8 +345,7 @@ def near_duplicate_links(texts: DataFrame, size: int = SHINGLE_WORDS, percent: i
         .select("part", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "pivot", "component", "distance", "shingles", "screen")
     )
     blocks = ["part", "low", "high"]
-    pairs = open_places.repartition(*blocks).sortWithinPartitions(*blocks).mapInArrow(_meet(percent), "a long, b long").distinct()
-    return found.union(compare(pairs).where(similar).select("a", "b"))
+    return open_places.repartition(*blocks).sortWithinPartitions(*blocks)
 
 
 def near_duplicates(
@@ -346,10 +371,11 @@ def near_duplicates(
     own = [quoted(c) for c in docs.columns if c.lower() not in ("n_shingles", "component_id")]
     word = quoted(text).rlike(r"[^\x20\x09-\x0D]")
     texts = docs.where(word).select(_text_node(quoted(text)).alias("node"), quoted(text).alias("text")).groupBy("node").agg(F.max("text").alias("text"))
-    regions = components(near_duplicate_links(texts, size, percent))
     nodes = docs.where(word).select(_text_node(quoted(text)).alias("node"), quoted(doc_id).alias("id"))
-    least = nodes.groupBy("node").agg(F.min("id").alias("id")).join(regions, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    least = materialize(least)
+    with temporary_stages(docs.sparkSession):
+        regions = components(near_duplicate_links(texts, size, percent))
+        least = nodes.groupBy("node").agg(F.min("id").alias("id")).join(regions, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        least = materialize(least, keep=True)
     smallest = least.groupBy("component").agg(F.min("id").alias("_text_component"))
     by_node = least.join(smallest, "component").select(F.col("node").alias("_text_node"), "_text_component")
     return (

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from civicpay.llm.graph import components
 from civicpay.llm.texts import KEY, attach, distinct_texts, quoted
 from civicpay.llm.words import Words, grams, mix, pieces, split_words
-from civicpay.sources.staging import materialize
+from civicpay.sources.staging import materialize, temporary_stages
 
 LEADING_WORDS = 3
 MIN_DOCUMENTS = 10
@@ -173,6 +173,16 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", leading: int = LEA
     as one document, and so do all lines of one text. A null text stays null with 0 lines dropped; an empty table gives an empty table.
     """
     distinct = distinct_texts(docs, text)
+    with temporary_stages(docs.sparkSession):
+        dropped = materialize(_recurring_lines(distinct, leading, min_documents), keep=True)
+    kept = distinct.join(dropped.hint("shuffle_hash"), KEY, "left").mapInArrow(_drop_lines, f"{KEY} binary, _text_kept string, n_dropped_lines long")
+    out = attach(docs, kept, text).withColumnRenamed("_text_kept", text)
+    own = [quoted(c) for c in docs.columns if c.lower() != "n_dropped_lines"]
+    return out.select(*own, F.coalesce("n_dropped_lines", F.lit(0)).alias("n_dropped_lines"))
+
+
+def _recurring_lines(distinct: DataFrame, leading: int, min_documents: int) -> DataFrame:
+    """The numbers of the lines that each text loses, as `dropped`, for texts that lose any."""
     found = f"{KEY} binary, leaves array<long>, lines array<int>, bands array<long>, sketch binary"
     texts = materialize(distinct.mapInArrow(_find_leaves(leading), found).withColumn("node", F.xxhash64(KEY)))
     grouped = texts.join(_near_copies(texts), "node", "left").select(KEY, F.coalesce("component", "node").alias("group"), F.col("component").isNotNull().alias("copied"), "leaves", "lines")
@@ -219,11 +229,7 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", leading: int = LEA
     )
     chosen = templates.join(recurring, ["leaf", "template"]).select("leaf", "variant")
     # The lines of a frequent variant are many rows with one key, which adaptive execution splits here.
-    dropped = read.select(KEY, "line", "leaf", "variant").join(chosen, ["leaf", "variant"]).groupBy(KEY).agg(F.collect_list("line").alias("dropped"))
-    kept = distinct.join(dropped.hint("shuffle_hash"), KEY, "left").mapInArrow(_drop_lines, f"{KEY} binary, _text_kept string, n_dropped_lines long")
-    out = attach(docs, kept, text).withColumnRenamed("_text_kept", text)
-    own = [quoted(c) for c in docs.columns if c.lower() != "n_dropped_lines"]
-    return out.select(*own, F.coalesce("n_dropped_lines", F.lit(0)).alias("n_dropped_lines"))
+    return read.select(KEY, "line", "leaf", "variant").join(chosen, ["leaf", "variant"]).groupBy(KEY).agg(F.collect_list("line").alias("dropped"))
 
 
 def documents_without_recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
