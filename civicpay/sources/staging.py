@@ -6,7 +6,8 @@ stage columnar, so later steps read only the columns they use, and a lost execut
 re-read of those files rather than a recomputation from the raw extracts.
 
 `materialize` leaves the stage in place (the returned DataFrame keeps reading it);
-`staged` removes it when the block that used it ends, for stages that do not outlive a job.
+`staged` removes it when the block that used it ends, for stages that do not outlive a job;
+`temporary_stages` removes all stages that were materialized within a block.
 """
 
 from __future__ import annotations
@@ -37,14 +38,43 @@ def _stage_path(spark: SparkSession) -> str:
     return f"{base.rstrip('/')}/civicpay-stage-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once into the checkpoint folder and return it read from there."""
+# Stages to remove when their block ends, for each open `temporary_stages`, innermost last.
+_TEMPORARY: list[list[str]] = []
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    """Remove a stage folder that this process wrote."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+
+
+def materialize(df: DataFrame, keep: bool = False) -> DataFrame:
+    """Compute `df` once into the checkpoint folder and return it read from there.
+
+    With `keep`, the stage outlives a surrounding `temporary_stages`.
+    """
     spark = df.sparkSession
     path = _stage_path(spark)
+    if _TEMPORARY and not keep:
+        _TEMPORARY[-1].append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
 
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove the stages materialized within the block when it ends.
+
+    Nothing that is used after the block may read them: materialize the block's result with `keep`.
+    """
+    _TEMPORARY.append([])
+    try:
+        yield
+    finally:
+        for path in _TEMPORARY.pop():
+            _remove(spark, path)
+
+
 @contextmanager
 def staged(df: DataFrame) -> Iterator[DataFrame]:
     """`materialize` for the duration of a block; the stage is removed when the block ends."""
@@ -54,6 +84,4 @@ def staged(df: DataFrame) -> Iterator[DataFrame]:
     try:
         yield spark.read.parquet(path)
     finally:
-        jvm = spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(path)
-        jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+        _remove(spark, path)
