@@ -6,6 +6,7 @@ import os
 
 from civicpay.plans import cleaning, jobs, postings, profiling
 from civicpay.sources import tables
+from civicpay.sources.staging import materialize, temporary_stages
 
 
 def test_earlier_results_read_after_republishing(spark, publisher):
@@ -75,3 +76,14 @@ def test_column_quality_tells_long_values_apart_and_has_rows_for_an_empty_table(
     got = {r.column_name: tuple(r)[2:] for r in cleaning.column_quality(rows, "t").collect()}
     assert got == {"a": (4, 1, 0, 2), "b": (4, 1, 2, 3)}
     assert {tuple(r) for r in cleaning.column_quality(rows.limit(0), "t").collect()} == {("t", c, 0, 0, 0, 0) for c in "ab"}
+
+
+def test_temporary_stages_go_and_kept_ones_stay(spark):
+    with temporary_stages(spark):
+        inner = materialize(spark.range(5))
+        with temporary_stages(spark):
+            materialize(spark.range(3))
+        kept = materialize(inner.where("id > 1"), keep=True)
+        paths = [df.inputFiles()[0].removeprefix("file://") for df in (inner, kept)]
+    assert kept.count() == 3
+    assert [os.path.exists(os.path.dirname(p)) for p in paths] == [False, True]
