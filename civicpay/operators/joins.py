@@ -4,10 +4,9 @@ The per-group side (one row per key) is materialized first, so its size is known
 join is planned:
 
 - at most `max_broadcast_rows` keys: the side is broadcast and rows never move;
-- beyond that: both sides are joined on (key, salt). Rows get a salt in [0, buckets) from a
-  hash of their own values, and each per-group row is repeated once per salt, so a key holding a
-  third of all rows is spread over `buckets` tasks instead of one. The salt is deterministic, so
-  a retried task sees the same split.
+- beyond that: both sides are joined on (key, salt). Rows are dealt salts in [0, buckets) in turn,
+  so equal rows are spread too, and each per-group row is repeated once per salt. A key holding a
+  third of all rows is thus spread over `buckets` tasks instead of one.
 
 Keys are compared null-safely: a null key is a group of its own.
 """
@@ -16,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicpay.sources.staging import materialize
@@ -27,6 +26,11 @@ MAX_BROADCAST_ROWS = 200_000
 SALT_BUCKETS = 32
 
 
+def dealt_salt(buckets: int) -> Column:
+    """A salt for each row, dealt in turn within a partition."""
+    return F.pmod(F.monotonically_increasing_id(), F.lit(buckets).cast("long"))
+
+
 def join_group_rows(
     rows: DataFrame,
     groups: DataFrame,
@@ -45,7 +49,7 @@ def join_group_rows(
     if stored.limit(limit + 1).count() <= limit:
         joined = rows.join(F.broadcast(g), cond, how)
     else:
-        salted_rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
+        salted_rows = rows.withColumn("_salt", dealt_salt(salts))
         salted_groups = g.withColumn("_g_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
         joined = salted_rows.join(
             salted_groups, cond + [F.col("_salt") == F.col("_g_salt")], how

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from civicpay.operators.joins import join_group_rows
+from civicpay.operators.joins import dealt_salt, join_group_rows
 from civicpay.plans import comparisons, harmonize
 from tests.oracle_support import same_rows
 
@@ -34,3 +34,9 @@ def test_outliers_agree_on_both_join_paths(spark, sf01, monkeypatch):
     salted = comparisons.outlier_rows(combined).toPandas()
     ok, detail = same_rows(salted, broadcast)
     assert ok, detail
+
+
+def test_equal_rows_are_spread_over_all_salts(spark):
+    same = spark.range(0, 3200, 1, 4).selectExpr("'a' as k", "1 as v")
+    counts = [r["count"] for r in same.groupBy(dealt_salt(32).alias("salt")).count().collect()]
+    assert counts == [100] * 32
