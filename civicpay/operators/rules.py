@@ -6,8 +6,12 @@ and the `standard_name` it gives. Both kinds are case-sensitive and a null value
 
 A rule set is small and fixed, so the default path reads it once (bounded by
 `MAX_INLINE_RULES`) and compiles it into one `CASE WHEN` column. Recoding then runs inside the
-scan-filter-project stage of the data with no shuffle and no join. Beyond the bound, the same
-semantics run as a join of the distinct source names against the rules.
+scan-filter-project stage of the data with no shuffle and no join. Beyond the bound, the distinct
+source names are looked up among the rules: whole values by an equi-join, substrings through an
+index of short substrings (`operators.substrings`). Both ways give the same names.
+
+Of two rules with equal `rule_order`, the smaller `rule_id` wins; nulls come first in both. A rule
+without a pattern matches nothing, and one without a standard name leaves what it matches unnamed.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from civicpay.operators.joins import join_group_rows
+from civicpay.operators.substrings import containing_texts
 
 # Largest rule set compiled into a single expression; larger sets are joined instead.
 MAX_INLINE_RULES = 500
@@ -30,11 +35,9 @@ def select_rules(rules: DataFrame, rule_set: str, city: str) -> DataFrame:
     return rules.filter((F.col("rule_set") == F.lit(rule_set)) & (F.col("city") == F.lit(city))).select(*RULE_COLUMNS)
 
 
-def rule_matches(value: Column, match_kind: Column | str, pattern: Column | str) -> Column:
-    """Whether a value matches one rule: whole-value equality or case-sensitive substring."""
-    kind = F.lit(match_kind) if isinstance(match_kind, str) else match_kind
-    pat = F.lit(pattern) if isinstance(pattern, str) else pattern
-    return ((kind == F.lit("equals")) & (value == pat)) | ((kind == F.lit("contains")) & value.contains(pat))
+def _in_order(rules: Sequence[Row | dict]) -> list[Row | dict]:
+    """Rules in the order they are tried, nulls first as Spark sorts them."""
+    return sorted(rules, key=lambda r: [(r[k] is not None, r[k]) for k in ("rule_order", "rule_id")])
 
 
 def recode(value: Column, rules: Sequence[Row | dict], default: Column | str | None = None) -> Column:
@@ -46,9 +49,8 @@ def recode(value: Column, rules: Sequence[Row | dict], default: Column | str | N
     def get(r, k):
         return r[k]
 
-    ordered = sorted(rules, key=lambda r: (get(r, "rule_order"), get(r, "rule_id")))
     expr: Column | None = None
-    for r in ordered:
+    for r in _in_order(rules):
         kind, pattern, name = get(r, "match_kind"), get(r, "pattern"), get(r, "standard_name")
         if kind == "equals":
             cond = value == F.lit(pattern)
@@ -60,18 +62,19 @@ def recode(value: Column, rules: Sequence[Row | dict], default: Column | str | N
     if default is not None:
         fallback = F.lit(default) if isinstance(default, str) else default
         return expr.otherwise(fallback) if expr is not None else fallback
-    return expr if expr is not None else F.lit(None).cast("string")
+    return (expr if expr is not None else F.lit(None)).cast("string")
 
 
-def sql_literal(text: str) -> str:
+def sql_literal(text: str | None) -> str:
     """A Spark SQL string literal for any text (backslashes and quotes escaped)."""
+    if text is None:
+        return "CAST(NULL AS STRING)"
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _case_sql(ref: str, rules: Sequence[Row | dict]) -> str | None:
-    ordered = sorted(rules, key=lambda r: (r["rule_order"], r["rule_id"]))
     branches = []
-    for r in ordered:
+    for r in _in_order(rules):
         kind, pattern, name = r["match_kind"], r["pattern"], r["standard_name"]
         if kind == "equals":
             cond = f"{ref} = {sql_literal(pattern)}"
@@ -119,18 +122,21 @@ def collect_bounded_rules(rules: DataFrame, limit: int | None = None) -> list[Ro
 
 
 def rule_mapping(values: DataFrame, rules: DataFrame, source: str, target: str) -> DataFrame:
-    """Map each distinct non-null source value to its winning standard name by a join.
+    """Map each distinct non-null source value that a rule matches to its standard name.
 
-    The distinct values are few (one per department name), so the theta join runs against the
-    deduplicated names, never against the rows. A rule of an unknown kind is an error.
+    The distinct values are few (one per department name) and only those are looked up, never
+    the rows. A rule of an unknown kind is an error.
     """
-    names = values.select(source).where(F.col(source).isNotNull()).distinct()
+    names = values.select(F.col(source).alias("text")).where(F.col("text").isNotNull()).distinct()
     unknown = F.concat(F.lit("unknown match_kind "), F.coalesce("match_kind", F.lit("null")), F.lit(" in rule "), F.col("rule_id").cast("string"))
     known = F.when(F.col("match_kind").isin("equals", "contains"), F.col("match_kind")).otherwise(F.raise_error(unknown))
-    cand = names.join(rules.withColumn("match_kind", known), rule_matches(F.col(source), F.col("match_kind"), F.col("pattern")), "inner")
-    return cand.groupBy(source).agg(
-        F.min_by(F.col("standard_name"), F.struct("rule_order", "rule_id")).alias(target)
-    )
+    # Of rules with the same pattern only the first can win.
+    first = F.min(F.struct("rule_order", "rule_id", "standard_name")).alias("rule")
+    patterns = rules.groupBy(known.alias("match_kind"), "pattern").agg(first)
+    whole = patterns.where("match_kind = 'equals'").select(F.col("pattern").alias("text"), "rule")
+    part = patterns.where("match_kind = 'contains'").select("pattern", "rule")
+    matches = names.join(whole, "text").unionByName(containing_texts(names, part.select("pattern")).join(part, "pattern").select("text", "rule"))
+    return matches.groupBy(F.col("text").alias(source)).agg(F.min("rule").getField("standard_name").alias(target))
 
 
 def apply_rules(
@@ -154,4 +160,4 @@ def apply_rules(
     # One row per distinct source name: broadcast when its size allows, salted beyond, so the
     # rows of a very common name (a third of all rows) are not funnelled into one task.
     mapping = rule_mapping(df, rules, source, target)
-    return join_group_rows(df, mapping, [source], "left" if keep_unmatched else "inner")
+    return join_group_rows(df, mapping if keep_unmatched else mapping.where(F.col(target).isNotNull()), [source], "left" if keep_unmatched else "inner")

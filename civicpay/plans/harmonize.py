@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from civicpay.operators.relational import sorted_domain, union_all
 from civicpay.operators import rules as rule_ops
 from civicpay.operators.rules import RULE_COLUMNS, apply_rules, collect_bounded_rules, select_rules
+from civicpay.operators.substrings import containing_texts
 from civicpay.plans import cleaning
 from civicpay.plans.cleaning import CLEANED_SOURCES_SQL
 from civicpay.sources import tables
@@ -132,14 +133,11 @@ def shared_department_rows(combined: DataFrame) -> DataFrame:
 def keyword_candidates(departments: DataFrame, keywords: DataFrame) -> DataFrame:
     """Pairs (keyword, Department) where the keyword occurs in the department name.
 
-    Both sides are deduplicated first. The keywords come from the rule table (bounded), so
-    they are broadcast and each task checks its share of department names against all of them.
+    Both sides are deduplicated first; names and keywords meet through an index of short
+    substrings, so not every name is compared with every keyword.
     """
-    names = departments.select("Department").where(F.col("Department").isNotNull()).distinct()
-    words = keywords.select(F.col("pattern").alias("keyword")).distinct()
-    return names.join(F.broadcast(words), F.col("Department").contains(F.col("keyword")), "inner").select(
-        "keyword", "Department"
-    )
+    found = containing_texts(departments.select("Department"), keywords.select("pattern"))
+    return found.select(F.col("pattern").alias("keyword"), F.col("text").alias("Department"))
 
 
 def crosswalk_rows(cleaned: DataFrame, rules: DataFrame, city: str, rule_set: str = AS_PUBLISHED) -> DataFrame:

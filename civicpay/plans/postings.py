@@ -4,9 +4,9 @@ A posting is keyed by (job_id, posting_type). The newest version has the latest
 `posting_updated` (read as a time; a missing stamp loses to any dated row), then the latest
 `landed_at`. Arrival order does not matter: an older version that lands late never wins.
 
-Selection is an aggregate (`operators.latest`), so merging is a partial + final hash aggregate
-over the union of the published table and the new rows, and merging the same rows twice gives
-the same table.
+Selection is an aggregate (`operators.latest`). New versions are appended to the published table,
+which takes the newest of each posting when it is read (`sources.keyed`); adding the same rows
+twice gives the same postings.
 """
 
 from __future__ import annotations
@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 from civicpay.functions.dates import leading_us_date, parse_version_time, year_of
 from civicpay.operators.latest import newest_per_key
 from civicpay.sources import tables
-from civicpay.sources.catalog import KeyedTable, Publisher
+from civicpay.sources.catalog import Publisher
+from civicpay.sources.keyed import KeyedTable
 
 POSTING_KEYS = ("job_id", "posting_type")
 POSTINGS_TABLE = "nyc_postings_latest"
-# Hash buckets of the postings table; an upsert rewrites only the buckets its rows touch.
-POSTING_BUCKETS = 64
 
 MERGED_COLUMNS = (
     "job_id",
@@ -49,13 +48,8 @@ def newest_versions(rows: DataFrame) -> DataFrame:
 
 
 def merge_into(publisher: Publisher, incoming: DataFrame, name: str = POSTINGS_TABLE) -> DataFrame:
-    """Upsert rows into the published postings table by key and return the table.
-
-    The table is laid out in hash buckets of the key (`catalog.KeyedTable`): only the buckets
-    the new rows fall into are read, reduced to the newest versions and rewritten.
-    """
-    table = KeyedTable(publisher, name, POSTING_KEYS, POSTING_BUCKETS)
-    return table.upsert(incoming, lambda rows: newest_per_key(rows, (*POSTING_KEYS, KeyedTable.BUCKET), version_order()))
+    """Add posting versions to the published table and return the newest version of each posting."""
+    return KeyedTable(publisher, name, POSTING_KEYS).upsert(incoming, version_order())
 
 
 POSITION_COLUMNS = (

@@ -8,8 +8,7 @@ and rerunning it publishes a fresh complete version. A rerun replaces, never app
 Partitioned tables are created with partitions discovered from the files, so the same switch
 covers them; one partition can be replaced in place with dynamic partition overwrite.
 
-Tables kept current by upserts (`KeyedTable`) are laid out in hash buckets of their key and
-replace only the buckets an upsert touches, each with its own partition location.
+Tables kept current by upserts are in `sources.keyed`.
 
 A DataFrame read from a table keeps reading the version it resolved, so superseded versions are
 not removed, unless a publisher is given `retained_versions`: then, of the versions this process
@@ -22,8 +21,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from civicpay.sources.files import write_csv
 
@@ -34,18 +32,16 @@ DELIVERY = "delivery"
 
 # Version directories this process wrote and still owns, per table, oldest first.
 _WRITTEN_HERE: dict[str, list[str]] = {}
-# Bucket folders this process wrote and still owns, per (table, bucket), oldest first.
-_BUCKETS_WRITTEN: dict[tuple[str, int], list[str]] = {}
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def _qualify(spark: SparkSession, path: str) -> str:
-    fs, jpath = _hadoop_fs(spark, path)
+def qualify(spark: SparkSession, path: str) -> str:
+    fs, jpath = hadoop_fs(spark, path)
     return fs.makeQualified(jpath).toString().rstrip("/")
 
 
@@ -54,11 +50,11 @@ def _prune_own_versions(spark: SparkSession, table_key: str, keep: int) -> None:
     versions = _WRITTEN_HERE.get(table_key, [])
     while len(versions) > keep:
         old = versions.pop(0)
-        fs, jpath = _hadoop_fs(spark, old)
+        fs, jpath = hadoop_fs(spark, old)
         fs.delete(jpath, True)
 
 
-def _literal(text: str) -> str:
+def literal(text: str) -> str:
     """A SQL string literal (backslashes and quotes escaped)."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -68,7 +64,7 @@ def _discard_failed_version(spark: SparkSession, table_key: str, path: str) -> N
     versions = _WRITTEN_HERE.get(table_key, [])
     if path in versions:
         versions.remove(path)
-        fs, jpath = _hadoop_fs(spark, path)
+        fs, jpath = hadoop_fs(spark, path)
         fs.delete(jpath, True)
 
 
@@ -76,7 +72,7 @@ def _fields(df: DataFrame) -> set[tuple[str, str]]:
     return {(f.name, f.dataType.simpleString()) for f in df.schema.fields}
 
 
-def _ddl(df: DataFrame) -> str:
+def ddl(df: DataFrame) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
 
 
@@ -134,7 +130,7 @@ class Publisher:
         return self.spark.table(self.qualified(name))
 
     def new_version_dir(self, name: str) -> str:
-        path = _qualify(self.spark, f"{self.table_dir(name)}/v-{uuid.uuid4().hex}")
+        path = qualify(self.spark, f"{self.table_dir(name)}/v-{uuid.uuid4().hex}")
         _WRITTEN_HERE.setdefault(self.qualified(name), []).append(path)
         return path
 
@@ -169,7 +165,7 @@ class Publisher:
             # Not known as complete until its copy is: a job stopped here publishes both again.
             self.spark.sql(f"ALTER TABLE {q} SET TBLPROPERTIES ('civicpay.source' = '')")
             self.export_csv(out.drop(DELIVERY), name)
-        self.spark.sql(f"ALTER TABLE {q} SET TBLPROPERTIES ('civicpay.source' = {_literal(source or '')})")
+        self.spark.sql(f"ALTER TABLE {q} SET TBLPROPERTIES ('civicpay.source' = {literal(source or '')})")
         return out
 
     def point_to(self, name: str, path: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
@@ -183,7 +179,7 @@ class Publisher:
         if previous is None:
             self._create(name, path, df, partition_by)
         else:
-            self.spark.sql(f"ALTER TABLE {q} SET LOCATION {_literal(path)}")
+            self.spark.sql(f"ALTER TABLE {q} SET LOCATION {literal(path)}")
         self.spark.catalog.refreshTable(q)
         if self.retained_versions:
             _prune_own_versions(self.spark, q, self.retained_versions)
@@ -198,7 +194,7 @@ class Publisher:
         # Partitions are discovered from the files so that repointing the table is atomic.
         self.spark.conf.set(conf_key, "false")
         try:
-            self.spark.sql(f"CREATE TABLE {q} ({_ddl(df)}) USING parquet{parts} LOCATION {_literal(path)}")
+            self.spark.sql(f"CREATE TABLE {q} ({ddl(df)}) USING parquet{parts} LOCATION {literal(path)}")
         finally:
             if before is None:
                 self.spark.conf.unset(conf_key)
@@ -216,7 +212,7 @@ class Publisher:
         finer = "".join(f", `{c}`" for c in self.partition_columns(name) if c != column)
         try:
             self.spark.sql(
-                f"INSERT OVERWRITE TABLE {self.qualified(name)} PARTITION (`{column}` = {_literal(value)}{finer}) SELECT {columns} FROM {view}"
+                f"INSERT OVERWRITE TABLE {self.qualified(name)} PARTITION (`{column}` = {literal(value)}{finer}) SELECT {columns} FROM {view}"
             )
         finally:
             self.spark.catalog.dropTempView(view)
@@ -253,85 +249,3 @@ class Publisher:
         path = f"{self.root}/text/{name}"
         df.write.mode("overwrite").text(path)
         return path
-
-
-class KeyedTable:
-    """A published table kept current by upserts, laid out in hash buckets of its key.
-
-    Rows live in `buckets` partitions by `pmod(xxhash64(key), buckets)`. An upsert reads only
-    the buckets its rows fall into (partition pruning), reduces them together with the new
-    rows, writes those buckets to a fresh folder and repoints each touched partition with
-    `ALTER TABLE ... PARTITION ... SET LOCATION` (or adds it). Untouched buckets are neither
-    read nor rewritten. Each bucket switches atomically and every key lives in one bucket, so
-    readers always see whole keys; an upsert stopped part way is completed by running it again,
-    since reducing the same rows twice gives the same result.
-
-    Of the folders this process wrote for a bucket, the newest `retained_versions` are kept
-    (readers holding an older DataFrame keep working) and older ones are removed, so a
-    long-running stream does not accumulate superseded buckets.
-    """
-
-    BUCKET = "key_bucket"
-
-    def __init__(self, publisher: Publisher, name: str, keys: Sequence[str], buckets: int = 64):
-        self.publisher = publisher
-        self.spark = publisher.spark
-        self.name = name
-        self.keys = tuple(keys)
-        self.buckets = buckets
-        self.retained_versions = publisher.retained_versions
-
-    def _record(self, path: str, written: Sequence[int]) -> None:
-        """Remember the bucket folders just written and prune this process's older ones."""
-        q = self.publisher.qualified(self.name)
-        for b in written:
-            history = _BUCKETS_WRITTEN.setdefault((q, b), [])
-            history.append(f"{path}/{self.BUCKET}={b}")
-            while self.retained_versions and len(history) > self.retained_versions:
-                fs, jpath = _hadoop_fs(self.spark, history.pop(0))
-                fs.delete(jpath, True)
-
-    def bucket_of(self) -> Column:
-        """The bucket of each row: a hash of its key modulo the number of buckets."""
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
-
-    def read(self) -> DataFrame:
-        """The current rows, without the bucket column."""
-        return self.publisher.read(self.name).drop(self.BUCKET)
-
-    def _partitions(self) -> set[int]:
-        rows = self.spark.sql(f"SHOW PARTITIONS {self.publisher.qualified(self.name)}").collect()
-        return {int(r.partition.split("=", 1)[1]) for r in rows}
-
-    def upsert(self, rows: DataFrame, reduce) -> DataFrame:
-        """Merge `rows` into the table; `reduce` maps the union of old and new rows to the
-        rows to keep (one per key). Returns the table."""
-        q = self.publisher.qualified(self.name)
-        incoming = rows.withColumn(self.BUCKET, self.bucket_of())
-        path = _qualify(self.spark, f"{self.publisher.table_dir(self.name)}/u-{uuid.uuid4().hex}")
-        if not self.publisher.exists(self.name):
-            merged = reduce(incoming)
-            merged.write.partitionBy(self.BUCKET).parquet(path)
-            self.spark.sql(
-                f"CREATE TABLE {q} ({_ddl(merged.select(*[c for c in merged.columns if c != self.BUCKET], self.BUCKET))}) "
-                f"USING parquet PARTITIONED BY (`{self.BUCKET}`) LOCATION {_literal(path)}"
-            )
-            self.spark.sql(f"ALTER TABLE {q} RECOVER PARTITIONS")
-            self.spark.catalog.refreshTable(q)
-            self._record(path, sorted(self._partitions()))
-            return self.read()
-        # The touched buckets are at most `buckets` small integers.
-        touched = sorted(r[0] for r in incoming.select(self.BUCKET).distinct().collect())
-        current = self.publisher.read(self.name).filter(F.col(self.BUCKET).isin(touched))
-        merged = reduce(current.unionByName(incoming.select(*current.columns)))
-        merged.write.partitionBy(self.BUCKET).parquet(path)
-        existing = self._partitions()
-        for b in touched:
-            location = _literal(f"{path}/{self.BUCKET}={b}")
-            if b in existing:
-                self.spark.sql(f"ALTER TABLE {q} PARTITION (`{self.BUCKET}` = {b}) SET LOCATION {location}")
-            else:
-                self.spark.sql(f"ALTER TABLE {q} ADD PARTITION (`{self.BUCKET}` = {b}) LOCATION {location}")
-        self.spark.catalog.refreshTable(q)
-        self._record(path, touched)
-        return self.read()

@@ -1,9 +1,9 @@
 """Streaming job postings: the newest version of each posting kept current by upsert.
 
-Each micro-batch is merged into the published table by key (`plans.postings.merge_into`): the
-table and the batch are reduced to the newest version per (job_id, posting_type) and the result
-is published atomically. Merging is idempotent, so a micro-batch replayed after a failure leaves
-the same table, and an old version that lands late cannot replace a newer one.
+Each micro-batch is appended to the published table (`plans.postings.merge_into`), which shows the
+newest version per (job_id, posting_type), so a batch costs its own size and not the table's. A
+micro-batch replayed after a failure changes nothing, and an old version that lands late cannot
+replace a newer one.
 """
 
 from __future__ import annotations

@@ -191,49 +191,6 @@ def test_command_line_runs_a_query_and_a_job(spark, publisher, sf001, capsys):
     assert publisher.exists("nyc_payroll_quarantine")
 
 
-def test_upsert_rewrites_only_the_touched_bucket(spark, publisher, sf001):
-    raw = spark.read.parquet(f"{sf001}/nyc_postings.parquet")
-    postings.merge_into(publisher, raw)
-    q = publisher.qualified(postings.POSTINGS_TABLE)
-
-    def locations():
-        out = {}
-        for r in spark.sql(f"SHOW PARTITIONS {q}").collect():
-            spec = r.partition
-            desc = spark.sql(f"DESCRIBE TABLE EXTENDED {q} PARTITION ({spec})").collect()
-            out[spec] = next(d.data_type for d in desc if d.col_name == "Location")
-        return out
-
-    before = locations()
-    one = raw.orderBy("job_id").limit(1).withColumn("posting_updated", F.lit("2030-01-01T00:00:00.000"))
-    after_table = postings.merge_into(publisher, one)
-    after = locations()
-    changed = [k for k in after if before.get(k) != after[k]]
-    assert len(changed) == 1
-    key = one.first()
-    got = after_table.filter((F.col("job_id") == key.job_id) & (F.col("posting_type") == key.posting_type)).collect()
-    assert [r.posting_updated for r in got] == ["2030-01-01T00:00:00.000"]
-    assert after_table.count() == postings.newest_versions(raw).count()
-
-
-def test_upserts_keep_two_generations_of_a_bucket_if_told_so(spark, publisher, sf001):
-    import glob
-
-    publisher.retained_versions = 2
-    raw = spark.read.parquet(f"{sf001}/nyc_postings.parquet")
-    postings.merge_into(publisher, raw)
-    one = raw.orderBy("job_id").limit(1)
-    for stamp in ("2030-01-01T00:00:00.000", "2031-01-01T00:00:00.000", "2032-01-01T00:00:00.000"):
-        table = postings.merge_into(publisher, one.withColumn("posting_updated", F.lit(stamp)))
-    bucket = spark.sql(
-        f"SELECT key_bucket FROM {publisher.qualified(postings.POSTINGS_TABLE)} WHERE posting_updated LIKE '2032%'"
-    ).first()[0]
-    folders = glob.glob(f"{publisher.table_dir(postings.POSTINGS_TABLE).replace('file:', '')}/u-*/key_bucket={bucket}")
-    assert len(folders) == 2
-    assert table.count() == postings.newest_versions(raw).count()
-    assert table.filter(F.col("posting_updated").startswith("2032")).count() == 1
-
-
 def test_ingest_does_not_copy_an_unchanged_extract_twice(spark, publisher, sf001):
     first = {r.table_name: r.rows for r in jobs.ingest_raw_extracts(spark, sf001, publisher).collect()}
     before = publisher.location("raw_nyc_payroll")

@@ -132,3 +132,55 @@ def test_sql_compiled_rules_equal_column_rules(spark):
     ).collect()
     assert [r.sql for r in got] == [r.col for r in got] == [r.once for r in got]
     assert [r.col for r in got] == ["IT'S", "BACK\\SLASH", "TICK", None, None]
+
+
+def test_large_and_small_rule_sets_name_alike(spark, monkeypatch):
+    # Invented rules: ties in order, repeated patterns, empty, short and missing patterns, a missing name and order.
+    rules = spark.createDataFrame(
+        [
+            (1, 5, "contains", "AB", "SHORT"),
+            (2, 4, "contains", "ABCDE", "LONG"),
+            (3, 4, "equals", "ABCDE", "TIE"),
+            (4, 3, "contains", "XYZ", None),
+            (5, 6, "contains", "ü", "UMLAUT"),
+            (6, 2, "contains", None, "NOTHING"),
+            (7, None, "equals", "FIRST", "NO ORDER"),
+            (8, 1, "equals", "FIRST", "ORDER"),
+            (9, 6, "contains", "ü", "LATER"),
+            (10, 9, "equals", "", "EMPTY"),
+        ],
+        "rule_id int, rule_order int, match_kind string, pattern string, standard_name string",
+    )
+    names = ["AB", "xABx", "ABCDE", "ABCDEF", "XYZ AB", "Büro", "FIRST", "", "ab", "nothing", None, "AB", "ABDE"]
+    rows = spark.createDataFrame([(n,) for n in names], "Department string")
+    for more in ([], [(11, 10, "contains", "", "REST")]):
+        all_rules = rules.union(spark.createDataFrame(more, rules.schema))
+        for keep in (True, False):
+            monkeypatch.setattr(rule_ops, "MAX_INLINE_RULES", 500)
+            compiled = rule_ops.apply_rules(rows, all_rules, keep_unmatched=keep).collect()
+            monkeypatch.setattr(rule_ops, "MAX_INLINE_RULES", 3)
+            joined = rule_ops.apply_rules(rows, all_rules, keep_unmatched=keep).collect()
+            assert sorted(map(str, compiled)) == sorted(map(str, joined))
+            assert len(compiled) == len(names) if keep else all(r.DepartmentName for r in compiled)
+
+
+def test_rules_are_looked_up_by_equality_only(spark, rules):
+    names = spark.createDataFrame([(d,) for _, d, _ in CASES], "Department string")
+    mapping = rule_ops.rule_mapping(names, rule_ops.select_rules(rules, "as_published", "NYC"), "Department", "DepartmentName")
+    plan = mapping._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_substrings_are_found_as_by_comparing_all_pairs(spark, seed):
+    import random
+
+    from civicpay.operators.substrings import containing_texts
+
+    draw = random.Random(seed)
+    texts = ["".join(draw.choices("abü", k=draw.randrange(12))) for _ in range(60)] + [None]
+    patterns = ["".join(draw.choices("abü", k=draw.randrange(6))) for _ in range(40)] + [None, "zzz"]
+    found = containing_texts(spark.createDataFrame([(t,) for t in texts], "a string"), spark.createDataFrame([(p,) for p in patterns], "b string"))
+    want = {(t, p) for t in texts for p in patterns if t is not None and p is not None and p in t}
+    got = [tuple(r) for r in found.collect()]
+    assert len(got) == len(set(got)) and set(got) == want
