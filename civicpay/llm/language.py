@@ -22,6 +22,7 @@ WIDTHS = (2, 3, 4)
 FILTERS = 12  # of each width
 EMBEDDING = 8
 SAMPLE_TEXTS = 400  # labelled texts per language that the network is fitted on
+SAMPLE_WINDOWS = 16  # of each of these texts, at even distances over the whole text
 STEPS = 600
 BATCH = 64
 UNDETERMINED = "und"
@@ -101,15 +102,32 @@ class ByteNetwork:
                 self.weights[name] -= (0.01 * change).astype(np.float32)
 
 
-def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int = SAMPLE_TEXTS) -> ByteNetwork | None:
-    """Fit a network on at most `sample` texts per language, drawn by hash; None without any."""
+def spread_windows(text: bytes, most: int) -> np.ndarray:
+    """At most `most` of the text's windows, the first and the last among them, at even distances."""
+    windows = windows_of(text)
+    return windows[np.linspace(0, len(windows) - 1, min(most, len(windows))).astype(np.int64)]
+
+
+def _draw_windows(most: int) -> Callable[[Batches], Batches]:
+    def run(batches: Batches) -> Batches:
+        for batch in pieces(batches):
+            drawn = [spread_windows(t.encode(), most).tobytes() for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("lang"), batch.column("place"), pa.array(drawn, pa.binary())], names=["lang", "place", "windows"])
+
+    return run
+
+
+def fit_language_model(
+    labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int = SAMPLE_TEXTS, windows: int = SAMPLE_WINDOWS
+) -> ByteNetwork | None:
+    """Fit a network on `windows` windows each of at most `sample` texts per language, drawn by hash; None without any."""
     rows = labelled.where(quoted(lang).isNotNull() & quoted(text).rlike(r"\p{L}")).select(quoted(lang).cast("string").alias("lang"), quoted(text).alias("text"))
     drawn = rows.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text")))).where(F.col("place") <= sample)
-    texts = drawn.select("lang", F.substring("text", 1, 20_000).alias("text")).orderBy("lang", F.xxhash64("text")).collect()
+    texts = drawn.select("lang", "place", "text").mapInArrow(_draw_windows(windows), "lang string, place int, windows binary").orderBy("lang", "place").collect()
     if not texts:
         return None
     languages = sorted({r.lang for r in texts})
-    cut = [windows_of(r.text.encode())[:16] for r in texts]
+    cut = [windows_of(bytes(r.windows)) for r in texts]
     labels = np.repeat([languages.index(r.lang) for r in texts], [len(c) for c in cut])
     network = ByteNetwork(languages)
     network.fit(np.concatenate(cut), labels)

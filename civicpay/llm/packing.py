@@ -48,7 +48,6 @@ def _tokenize(tokenizer: str, end: int) -> Callable[[Batches], Batches]:
         from civicpay.llm import packing
 
         encoder = Tokenizer.from_str(tokenizer)
-        encoder.encode_special_tokens = True  # their names in a text are ordinary text
         known = packing._known.setdefault(tokenizer, {})
         last = np.array([end], "<u4").tobytes()
         for batch in pieces(batches):

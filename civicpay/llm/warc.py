@@ -206,7 +206,10 @@ def read_archive(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every page to archives and list what the archives hold."""
-    folder = f"{checkpoint_dir(spark)}/warc-{uuid.uuid4().hex}"
+    base = checkpoint_dir(spark)
+    if base is None:
+        raise RuntimeError("spark.checkpoint.dir is not set: set it to a folder on shared storage")
+    folder = f"{base}/warc-{uuid.uuid4().hex}"
     write_pages(spark.read.parquet(f"{data_dir}/pages.parquet"), folder)
     page = lambda c: F.regexp_extract(c, r"<urn:page:(-?\d+)>", 1).cast("long")
     return read_archive(spark, folder, payloads=False).select(

@@ -197,6 +197,15 @@ def test_packing_places_every_token_once(docs, texts):
             assert all(a + n == b for (a, n), (b, _) in zip(sorted(own), sorted(own)[1:], strict=False))
 
 
+def test_names_of_special_tokens_are_read_as_the_tokenizer_reads_them(spark):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    text = "one <|endoftext|> two<|startoftext|>three <|endoftext|"  # made up for the test
+    packed = packing.pack_documents(spark.createDataFrame([(1, "web", text)], "doc_id long, source string, text string"), path).first()
+    assert np.frombuffer(packed.ids, "<u4").tolist() == [*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, 1]
+
+
 def test_deficits_keep_the_mixture():
     dealt = list(packing.fill_sequences({"x": [700] * 300, "y": [300] * 233}, {"x": 0.75, "y": 0.25}, {}, 2048))
     first = sum(n for s, _, _, n, q, _ in dealt if s == "x" and q < 100)
@@ -264,6 +273,13 @@ def test_language_of_held_out_texts(spark):
     assert all(r.lang_pred == (r.lang if r.doc_id < 900 else "und") and 0 <= r.score <= 1 for r in got)
 
 
+def test_language_is_learned_from_whole_texts():
+    text = bytes(range(256)) * 3 + b"x" * 256 * 100 + b"end"
+    drawn = language.spread_windows(text, 16)
+    assert len(drawn) == 16 and bytes(drawn[0]) == text[:256] and bytes(drawn[-1]).rstrip() == b"end"
+    assert (language.spread_windows(b"short", 16) == language.windows_of(b"short")).all()
+
+
 def test_archives_return_what_was_written(spark, scratch):
     pages = spark.createDataFrame([(1, "u\r\nv", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "w", None), (4, "x", "WARC/1.1\r\n\r\n")], "page_id long, url string, html string")
     folder = os.path.join(scratch, "archives")
