@@ -199,23 +199,28 @@ def _recurring_lines(distinct: DataFrame, leading: int, min_documents: int) -> D
     # Lines alike in all but variable words are one variant of their leaf, however many there are.
     per_group = materialize(read.groupBy("leaf", "variant", "group").agg(F.max("tokens").alias("tokens"), F.max("several").alias("several")))
     variants = per_group.groupBy("leaf", "variant").agg(F.max("tokens").alias("tokens"), F.count_if(~F.col("several")).alias("having"))
-    words = variants.select("leaf", "variant", "having", F.posexplode("tokens").alias("place", "word"))
+    # The leading words are the same in a whole leaf, and digits stay digits: only the other words are looked up.
+    open_word = (F.col("place") >= leading) & (F.col("word") != VARIABLE)
+    words = variants.select("leaf", "variant", "having", F.posexplode("tokens").alias("place", "word")).where(open_word)
 
     # A group with several variants in a leaf counts once for each word at a place.
-    once = per_group.where("several").select("leaf", "group", F.posexplode("tokens").alias("place", "word")).distinct().withColumn("having", F.lit(1).cast("long"))
+    once = per_group.where("several").select("leaf", "group", F.posexplode("tokens").alias("place", "word")).where(open_word).distinct().withColumn("having", F.lit(1).cast("long"))
     counted = words.select("leaf", "place", "word", "having").union(once.select("leaf", "place", "word", "having"))
-    constant = counted.where(F.col("word") != VARIABLE).groupBy("leaf", "place", "word").agg(F.sum("having").alias("having")).where(F.col("having") >= min_documents)
-    generalised = words.drop("having").join(constant, ["leaf", "place", "word"], "left").withColumn("kept", F.when(F.col("having").isNotNull() | (F.col("word") == VARIABLE), F.col("word")))
+    constant = counted.groupBy("leaf", "place", "word").agg(F.sum("having").alias("having")).where(F.col("having") >= min_documents)
+    kept = words.drop("having").join(constant.drop("having"), ["leaf", "place", "word"])
+    found = kept.groupBy("leaf", "variant").agg(
+        F.sum(F.xxhash64("place", "word").cast("decimal(20,0)")).alias("words"),
+        F.count(F.lit(1)).alias("n_words"),
+        F.max(F.col("word").bitwiseAND(LETTERS) != 0).alias("letters"),
+    )
+    digits = F.transform("tokens", lambda word: word == VARIABLE)
+    given = F.size(F.filter("tokens", lambda word, place: (place < leading) | (word == VARIABLE)))  # constant without a look
+    named = F.exists(F.slice("tokens", 1, leading), lambda word: word.bitwiseAND(LETTERS) != 0) | F.coalesce("letters", F.lit(False))
+    fixed = given + F.coalesce("n_words", F.lit(0))
     templates = materialize(
-        generalised.groupBy("leaf", "variant")
-        .agg(
-            F.sum(F.xxhash64("place", "kept").cast("decimal(20,0)")).alias("template"),
-            (F.count("kept") / F.count(F.lit(1))).alias("fixed"),
-            (F.count("having") == F.count(F.lit(1))).alias("constant"),
-            F.max(F.col("having").isNotNull() & (F.col("word").bitwiseAND(LETTERS) != 0)).alias("named"),
-        )
-        .where((F.col("fixed") >= MIN_FIXED) & (F.col("constant") | F.col("named")))
-        .select("leaf", "variant", "template")
+        variants.join(found, ["leaf", "variant"], "left")
+        .where((fixed / F.size("tokens") >= MIN_FIXED) & (named | ((fixed == F.size("tokens")) & ~F.exists(digits, lambda digit: digit))))
+        .select("leaf", "variant", F.struct(F.xxhash64(digits).alias("digits"), F.coalesce("words", F.lit(0).cast("decimal(30,0)")).alias("words")).alias("template"))
     )
     recurring = (
         per_group.select("leaf", "variant", "group")
