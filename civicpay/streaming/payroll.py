@@ -50,7 +50,7 @@ def stream_history(
         publisher.publish(publisher.spark.createDataFrame([], rows.schema), table, partition_by=("Year", DELIVERY), csv=False)
     query = (
         rows.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, _: publisher.take_in(batch, table) and None)
+        .foreachBatch(lambda batch, _: publisher.add_deliveries(batch, table))
         .trigger(availableNow=True)
         .start()
     )

@@ -62,6 +62,25 @@ def test_history_stream_survives_restart_and_takes_late_rows(spark, publisher, f
     assert ok, detail
 
 
+def test_history_stream_lists_the_published_files_once_a_run(spark, publisher, folders, monkeypatch):
+    landing, checkpoint = folders
+    extracts = payroll_extracts(spark)
+    for i in range(6):
+        land(extracts[i % 3], landing, i)
+    payroll.stream_history(publisher, payroll.read_landings(spark, landing, extracts[0].schema, 6), checkpoint)
+    listed = []
+    monkeypatch.setattr(type(spark.catalog), "refreshTable", lambda _, name: listed.append(name))
+    read = type(publisher).read
+    monkeypatch.setattr(type(publisher), "read", lambda self, name: listed.append(name) or read(self, name))
+    for i in range(6, 9):
+        land(extracts[i % 3], landing, i)
+    got = payroll.stream_history(publisher, payroll.read_landings(spark, landing, extracts[0].schema, 1), checkpoint)
+    assert len(os.listdir(f"{checkpoint}/commits")) >= 4
+    assert listed == ["nyc_history"]
+    everything = extracts[0].unionByName(extracts[1]).unionByName(extracts[2])
+    assert got.count() == 3 * cleaning.clean_nyc_history_rows(everything).count()
+
+
 def test_running_budget_counts_each_row_once(spark, publisher, folders):
     landing, checkpoint = folders
     extracts = payroll_extracts(spark)
