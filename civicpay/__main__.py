@@ -80,7 +80,7 @@ def main(argv: list[str] | None = None) -> int:
         p = sub.add_parser(name, help=f"process every extract landed so far ({name})")
         p.add_argument("--landing", required=True, help="folder where extract files land as Parquet")
         p.add_argument("--checkpoint", required=True, help="the stream's checkpoint folder (shared storage)")
-        p.add_argument("--files-per-batch", type=int, default=1)
+        p.add_argument("--files-per-batch", type=int, help="files in a micro-batch (default: as many as make up 1 GiB)")
         p.add_argument("--root", help="folder for published tables (default: under the warehouse)")
         p.add_argument("--database", default=DEFAULT_DATABASE)
     q = sub.add_parser("query", help="print a query's result")

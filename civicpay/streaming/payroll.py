@@ -21,13 +21,21 @@ from civicpay.sources.catalog import DELIVERY, Publisher
 HISTORY_TABLE = "nyc_history"
 BUDGET_TABLE = "nyc_budget_by_year_streamed"
 HEADCOUNT_TABLE = "nyc_headcount_by_agency_year_streamed"
+BYTES_PER_BATCH = 1024**3
 
 
 def read_landings(spark: SparkSession, landing_dir: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet extract files of a landing folder, oldest file first."""
+    """Stream the Parquet extract files of a landing folder, oldest file first.
+
+    A micro-batch takes `files_per_batch` files or, if not given, as many as make up `BYTES_PER_BATCH`.
+    Every micro-batch has a fixed cost (its jobs, and a task for each partition of the state), so a
+    number of files only suits extracts that are large or few.
+    """
     reader = spark.readStream.schema(schema).option("latestFirst", False)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     return reader.parquet(landing_dir)
 
 

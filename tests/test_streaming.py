@@ -105,6 +105,20 @@ def test_running_headcount_groups_nulls_and_keeps_rows_without_salary(spark, pub
     assert rows[("2014", "POLICE DEPARTMENT")] == (2, 2)
 
 
+@pytest.mark.parametrize("stream", ["stream-headcount"])
+def test_small_extracts_share_a_micro_batch(spark, publisher, folders, stream, capsys):
+    from civicpay.__main__ import main
+
+    landing, checkpoint = folders
+    for i, e in enumerate(payroll_extracts(spark)):
+        land(e, landing, i)
+    args = [stream, "--landing", landing, "--checkpoint", checkpoint, "--root", publisher.root, "--database", publisher.database]
+    assert main(args) == 0
+    assert [f for f in os.listdir(f"{checkpoint}/commits") if f.isdigit()] == ["0"]
+    (table,) = {payroll.HEADCOUNT_TABLE, payroll.BUDGET_TABLE} & {t.name for t in spark.catalog.listTables(publisher.database)}
+    assert publisher.read(table).agg({"headcount": "sum"}).first()[0] == 7
+
+
 def test_latest_postings_stream_ignores_late_older_versions(spark, publisher, folders):
     # Invented versions: an older version of job 7 lands after its newer one.
     landing, checkpoint = folders
