@@ -105,7 +105,7 @@ def test_running_headcount_groups_nulls_and_keeps_rows_without_salary(spark, pub
     assert rows[("2014", "POLICE DEPARTMENT")] == (2, 2)
 
 
-@pytest.mark.parametrize("stream", ["stream-headcount"])
+@pytest.mark.parametrize("stream", ["stream-headcount", "stream-budget"])
 def test_small_extracts_share_a_micro_batch(spark, publisher, folders, stream, capsys):
     from civicpay.__main__ import main
 
