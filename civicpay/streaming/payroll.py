@@ -10,6 +10,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,6 +25,7 @@ HISTORY_TABLE = "nyc_history"
 BUDGET_TABLE = "nyc_budget_by_year_streamed"
 HEADCOUNT_TABLE = "nyc_headcount_by_agency_year_streamed"
 BYTES_PER_BATCH = 1024**3
+STATE_PARTITIONS = 8
 
 
 def read_landings(spark: SparkSession, landing_dir: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -73,14 +77,32 @@ def _republish_each_batch(publisher: Publisher, table: str):
     return write
 
 
+@contextmanager
+def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Streams started within the block keep their state in at most STATE_PARTITIONS partitions.
+
+    Each task of a stateful stream reports figures for every partition of the state, so what reaches
+    the driver grows with the square of their number. Totals per year or agency are few rows, already
+    summed within each task that reads an extract. A checkpoint keeps the number it was started with.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(min(int(before), STATE_PARTITIONS)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def _run_complete(publisher: Publisher, aggregated: DataFrame, checkpoint: str, table: str) -> DataFrame:
-    query = (
-        aggregated.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_republish_each_batch(publisher, table))
-        .trigger(availableNow=True)
-        .start()
-    )
+    with _few_state_partitions(aggregated.sparkSession):
+        query = (
+            aggregated.writeStream.outputMode("complete")
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(_republish_each_batch(publisher, table))
+            .trigger(availableNow=True)
+            .start()
+        )
     query.awaitTermination()
     return publisher.read(table)
 

@@ -119,6 +119,23 @@ def test_small_extracts_share_a_micro_batch(spark, publisher, folders, stream, c
     assert publisher.read(table).agg({"headcount": "sum"}).first()[0] == 7
 
 
+@pytest.mark.parametrize("stream", [payroll.stream_budget, payroll.stream_headcount])
+def test_running_totals_keep_their_state_in_few_partitions(spark, publisher, folders, stream):
+    landing, checkpoint = folders
+    extracts = payroll_extracts(spark)
+    for i, e in enumerate(extracts):
+        land(e, landing, i)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        got = stream(publisher, payroll.read_landings(spark, landing, extracts[0].schema), checkpoint)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len([f for f in os.listdir(f"{checkpoint}/state/0") if f.isdigit()]) == payroll.STATE_PARTITIONS
+    assert got.agg({"headcount": "sum"}).first()[0] == 7
+
+
 def test_latest_postings_stream_ignores_late_older_versions(spark, publisher, folders):
     # Invented versions: an older version of job 7 lands after its newer one.
     landing, checkpoint = folders
