@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 from collections import deque
 from collections.abc import Callable, Iterator
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +27,13 @@ from civicpay.llm.texts import quoted
 from civicpay.llm.words import pieces
 from civicpay.sources.staging import materialize
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 SEQUENCE_TOKENS = 2048
 BLOCK_TOKENS = 4_000_000
 CACHED_WORDS = 600_000
+GROUPED_WORDS = 500
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -36,6 +41,21 @@ Batches = Iterator[pa.RecordBatch]
 _known: dict[str, dict[bytes, bytes]] = {}
 
 
+def _encode_words(encoder: Tokenizer, words: list[bytes]) -> Iterator[bytes]:
+    """Each word's token ids. Words are encoded as texts of GROUPED_WORDS, since each text costs more than
+    a word's encoding, and tokens are told apart by where they start.
+    """
+    groups = [[w.decode() for w in words[i : i + GROUPED_WORDS]] for i in range(0, len(words), GROUPED_WORDS)]
+    for group, found in zip(groups, encoder.encode_batch([" ".join(g) for g in groups], add_special_tokens=False), strict=True):
+        ids = np.array(found.ids, "<u4").tobytes()
+        starts = np.fromiter((start for start, _ in found.offsets), np.int64, len(found))
+        next_words = np.cumsum([len(word) + 1 for word in group])
+        start = 0
+        for stop in (4 * np.searchsorted(starts, next_words)).tolist():
+            yield ids[start:stop]
+            start = stop
+
+
 def _tokenize(tokenizer: str, end: int) -> Callable[[Batches], Batches]:
     """Token ids of whole texts with `end` appended. The tokenizer drops white space, so words
     are encoded on their own and remembered, up to CACHED_WORDS of them.
@@ -54,9 +74,8 @@ def _tokenize(tokenizer: str, end: int) -> Callable[[Batches], Batches]:
             texts = [(t or "").encode().split() for t in batch.column("text").to_pylist()]
             if len(known) > CACHED_WORDS:
                 known.clear()
-            new = list({w for words in texts for w in words if w not in known})
-            for word, found in zip(new, encoder.encode_batch([w.decode() for w in new], add_special_tokens=False), strict=True):
-                known[word] = np.array(found.ids, "<u4").tobytes()
+            new = list(set().union(*texts).difference(known))
+            known.update(zip(new, _encode_words(encoder, new), strict=True))
             ids = [b"".join([*map(known.__getitem__, words), last]) for words in texts]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("source"), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array([_narrow(x) for x in ids], pa.binary())],

@@ -178,6 +178,25 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, expected))
 
 
+def test_packing_encodes_new_words_in_groups():
+    from tokenizers import Tokenizer
+
+    encoder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    # Words made up for the test: a combining accent, special tokens, a no-break space, control characters.
+    odd = ["it's", "'s", "\u0301e", "caf\u00e9", "\u00a0", "x\u00a0y", "\x00", "\x1c", "<|endoftext|>", "a<|endoftext|>b", "\u65e5\u672c", "\U0001f600", "A" * 3000]
+    words = [*odd, *(f"word{i}" for i in range(2 * packing.GROUPED_WORDS)), *odd]
+    texts = []
+
+    class Counting:
+        def encode_batch(self, batch, **options):
+            texts.extend(batch)
+            return encoder.encode_batch(batch, **options)
+
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in packing._encode_words(Counting(), [w.encode() for w in words])]
+    assert found == [encoder.encode(w, add_special_tokens=False).ids for w in words]
+    assert len(texts) == 3
+
+
 def test_packing_places_every_token_once(docs, texts):
     from tokenizers import Tokenizer
 
