@@ -151,8 +151,8 @@ def _neighbourhoods(batches: Batches) -> Batches:
 
 
 def _sketch(shingles: np.ndarray) -> bytes:
-    """Parity of the shingles that hash to each bit, with about one bit per shingle."""
-    bits = max(64, 1 << int(len(shingles) - 1).bit_length())
+    """Parity of the shingles that hash to each bit, with one bit per shingle at least; small sets have more."""
+    bits = max(8 * SCREEN_BYTES, 1 << int(len(shingles) - 1).bit_length())
     place = (mix(shingles ^ np.uint64(0x27D4EB2F165667C5)) & np.uint64(bits - 1)).astype(np.int64)
     return np.packbits((np.bincount(place, minlength=bits) & 1).astype(np.uint8), bitorder="little").tobytes()
 

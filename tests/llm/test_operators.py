@@ -121,6 +121,15 @@ def test_chains_of_near_copies_are_found_in_blocks(spark, monkeypatch):
     assert len(set(group.values())) > 10 and {r.doc_id: r.component_id for r in got} == group
 
 
+def test_sketches_of_short_texts_tell_those_apart_that_are_not_similar():
+    rng = np.random.default_rng(7)
+    texts = [np.unique(rng.integers(0, 2**63, 100, dtype=np.uint64))]
+    texts += [np.concatenate([texts[0][12:], rng.integers(0, 2**63, 12, dtype=np.uint64)]) for _ in range(200)]  # 79 % alike with the first
+    sketches = [near._sketch(x) for x in texts]
+    passed = sum(near.sketches_allow(100, sketches[0], 100, y, 85) for y in sketches[1:])
+    assert passed < 10
+
+
 def test_recurring_lines_go_and_near_copies_keep_theirs(spark):
     rows = [(i, f"Published on day {i} by the news desk.\n{prose(100 + i)}") for i in range(30)]
     rows += [(100 + i, f"{prose(7)}\n{prose(8)}\nCopy {i}") for i in range(30)] + [(200, None), (201, "")]
