@@ -37,8 +37,9 @@ GROUPED_WORDS = 500
 
 Batches = Iterator[pa.RecordBatch]
 
-# Words already encoded, by tokenizer; a Python worker keeps them from one task to the next.
-_known: dict[str, dict[bytes, bytes]] = {}
+# Words already encoded, by tokenizer; a Python worker keeps them from one task to the next. The second
+# dictionary has those of some time before; words that are met again return to the first.
+_known: dict[str, tuple[dict[bytes, bytes], dict[bytes, bytes]]] = {}
 
 
 def _encode_words(encoder: Tokenizer, words: list[bytes]) -> Iterator[bytes]:
@@ -58,7 +59,7 @@ def _encode_words(encoder: Tokenizer, words: list[bytes]) -> Iterator[bytes]:
 
 def _tokenize(tokenizer: str, end: int) -> Callable[[Batches], Batches]:
     """Token ids of whole texts with `end` appended. The tokenizer drops white space, so words
-    are encoded on their own and remembered, up to CACHED_WORDS of them.
+    are encoded on their own and remembered, about CACHED_WORDS of them.
     """
 
     def run(batches: Batches) -> Batches:
@@ -68,13 +69,17 @@ def _tokenize(tokenizer: str, end: int) -> Callable[[Batches], Batches]:
         from civicpay.llm import packing
 
         encoder = Tokenizer.from_str(tokenizer)
-        known = packing._known.setdefault(tokenizer, {})
+        known, before = packing._known.get(tokenizer, ({}, {}))
         last = np.array([end], "<u4").tobytes()
         for batch in pieces(batches):
             texts = [(t or "").encode().split() for t in batch.column("text").to_pylist()]
-            if len(known) > CACHED_WORDS:
-                known.clear()
-            new = list(set().union(*texts).difference(known))
+            if len(known) > CACHED_WORDS // 2:
+                known, before = {}, known
+            packing._known[tokenizer] = known, before
+            missing = set().union(*texts).difference(known)
+            again = missing & before.keys()
+            known.update((word, before[word]) for word in again)
+            new = list(missing - again)
             known.update(zip(new, _encode_words(encoder, new), strict=True))
             ids = [b"".join([*map(known.__getitem__, words), last]) for words in texts]
             yield pa.RecordBatch.from_arrays(

@@ -206,6 +206,20 @@ def test_packing_encodes_new_words_in_groups():
     assert len(texts) == 3
 
 
+def test_packing_remembers_words_that_are_met_again(monkeypatch):
+    import pyarrow as pa
+
+    monkeypatch.setattr(packing, "CACHED_WORDS", 40)
+    monkeypatch.setattr(packing, "_known", {})
+    encode, encoded = packing._encode_words, []
+    monkeypatch.setattr(packing, "_encode_words", lambda encoder, new: encoded.extend(new) or encode(encoder, new))
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        run = packing._tokenize(file.read(), 1)
+    texts = [" ".join(["often", *(f"word{i}x{k}" for k in range(15))]) for i in range(20)]
+    batches = [pa.RecordBatch.from_pydict({"doc_id": [1], "source": [""], "text": [t]}) for t in texts]
+    assert len(list(run(iter(batches)))) == 20 and encoded.count(b"often") == 1
+
+
 def test_packing_places_every_token_once(docs, texts):
     from tokenizers import Tokenizer
 
