@@ -14,7 +14,7 @@ import itertools
 import math
 import re
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from os import environ, path
 
 import pyarrow as pa
@@ -57,7 +57,8 @@ class MergeDropoutEncoder:
                 self.pieces[text] = (-processor.get_score(i), i)
                 self.content.append(text.encode())
         self.dropout, self.seed = dropout, seed
-        self.known: dict[tuple[str, tuple[int, ...]], tuple[list[int], int, int]] = {}
+        self.costs = {text: cost for text, (cost, _) in self.pieces.items()}
+        self.known: dict[tuple[str, tuple[int, ...]], tuple[list[int], int]] = {}
 
     def _merge(self, chunk: str, skips: Iterator[int]) -> tuple[list[int], int, int]:
         """Ids of a word whose candidate merges numbered in `skips` are skipped, the number of
@@ -92,18 +93,43 @@ class MergeDropoutEncoder:
                 before[after[right]] = left
             propose(before[left])
             propose(left)
+        return self._ids(filter(None, symbols)), candidates + 1, skip
+
+    def _merge_short(self, chunk: str, skips: tuple[int, ...]) -> tuple[list[int], int]:
+        """The same ids and number of candidates as from `_merge`; a search of all pairs is faster than
+        an agenda where there are few.
+        """
+        symbols, costs = list(chunk), self.costs
+        pairs = [costs.get(a + b, math.inf) for a, b in itertools.pairwise(chunk)]
+        pairs.append(math.inf)
+        candidates = 0
+        while (best := min(pairs)) < math.inf:
+            left = pairs.index(best)
+            if candidates in skips:
+                pairs[left] = math.inf
+            else:
+                symbols[left] += symbols.pop(left + 1)
+                del pairs[left]
+                if left + 1 < len(symbols):
+                    pairs[left] = costs.get(symbols[left] + symbols[left + 1], math.inf)
+                if left:
+                    pairs[left - 1] = costs.get(symbols[left - 1] + symbols[left], math.inf)
+            candidates += 1
+        return self._ids(symbols), candidates
+
+    def _ids(self, symbols: Iterable[str]) -> list[int]:
         ids: list[int] = []
-        for symbol in filter(None, symbols):
+        for symbol in symbols:
             found = self.pieces.get(symbol)
             ids.extend([found[1]] if found else [self.bytes[b] for b in symbol.encode()])
-        return ids, candidates + 1, skip
+        return ids
 
-    def _known(self, chunk: str, skips: tuple[int, ...]) -> tuple[list[int], int, int]:
+    def _known(self, chunk: str, skips: tuple[int, ...]) -> tuple[list[int], int]:
         found = self.known.get((chunk, skips))
         if found is None:
             if len(self.known) >= CACHED_WORDS:
                 self.known.clear()
-            found = self.known[chunk, skips] = self._merge(chunk, iter(skips))
+            found = self.known[chunk, skips] = self._merge_short(chunk, skips)
         return found
 
     def _gaps(self, text: str) -> Iterator[int]:
@@ -125,11 +151,11 @@ class MergeDropoutEncoder:
             if len(chunk) >= LONG_WORD:
                 found, candidates, skip = self._merge(chunk, itertools.accumulate(gaps, lambda at, gap: at + 1 + gap, initial=skip))
             else:
-                found, candidates, _ = self._known(chunk, ())
+                found, candidates = self._known(chunk, ())
                 skips: tuple[int, ...] = ()
                 while skip < candidates:
                     skips += (skip,)
-                    found, candidates, _ = self._known(chunk, skips)
+                    found, candidates = self._known(chunk, skips)
                     skip += 1 + next(gaps)
             skip -= candidates
             ids += found

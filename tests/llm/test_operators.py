@@ -263,6 +263,14 @@ def test_merge_dropout_is_lossless_repeatable_and_varied(docs, texts):
     assert varied.encode(texts[1]) == subwords.MergeDropoutEncoder(model, 0.3).encode(texts[1]) != plain.encode(texts[1])
 
 
+def test_short_words_merge_as_long_ones_do():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        encoder, rng = subwords.MergeDropoutEncoder(file.read()), random.Random(8)
+    for word in (" international", " é漢ß", " aaaaaaaa", "x", *(" " + "".join(rng.choices("abcdeinorst", k=12)) for _ in range(200))):
+        for skips in ((), (0,), (1, 2), (3, 7)):
+            assert encoder._merge_short(word, skips) == encoder._merge(word, iter(skips))[:2]
+
+
 def test_a_frequent_word_takes_many_segmentations_and_seeds_add_more():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         model = file.read()
