@@ -187,6 +187,15 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, expected))
 
 
+def test_removal_of_near_copies_stages_no_copy_of_all_texts(spark, monkeypatch):
+    staged, materialize = [], corpus_pipeline.materialize
+    monkeypatch.setattr(corpus_pipeline, "materialize", lambda df: staged.append(df.columns) or materialize(df))
+    rows = [(1, prose(43)), (1, prose(43)), (2, prose(43) + " end"), (3, prose(44))]
+    got = corpus_pipeline.near_duplicate_removal(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, got)) == [rows[0], rows[3]]
+    assert not any("text" in columns for columns in staged)
+
+
 def test_packing_encodes_new_words_in_groups():
     from tokenizers import Tokenizer
 
