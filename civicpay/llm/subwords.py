@@ -3,38 +3,73 @@
 The vocabulary is a byte-pair SentencePiece model with byte fallback. Encoding merges the best
 adjacent pair first, from an agenda; each candidate merge is skipped with a set probability, so
 that a model sees a word in several segmentations. Whether one is skipped depends only on the
-seed, the text, the word's place in it and the candidate, so encoding is repeatable. What a word
-becomes when given candidates are skipped is remembered; which are skipped is drawn anew each time.
+seed, the text, the word's place in it and the candidate, so encoding is repeatable. Many texts
+are encoded side by side, and only the words with a skipped candidate are merged anew.
 """
 
 from __future__ import annotations
 
+import bisect
+import collections
+import functools
 import heapq
 import itertools
 import math
 import re
-import sys
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from os import environ, path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
+from civicpay.llm.merging import Pairs, Rows, merge_plainly
 from civicpay.llm.texts import quoted
 from civicpay.llm.words import pieces
 
 DROPOUT = 0.1
 CACHED_WORDS = 500_000  # segmentations that are remembered
 LONG_WORD = 100  # characters from which none are
+GROUP_BYTES = 10_000_000  # of texts that are encoded side by side
+FEW_TEXTS = 30  # fewer are faster one by one
+STEPS = 4  # candidates of each text before finished words are collected
+_ENDLESS = 1 << 40  # more candidates than any word has
+_NEVER = 1 << 39  # more than any text has
+_FACTOR, _STEP = 6364136223846793005, 1442695040888963407
 # No piece of the vocabulary has a space after another character, so these never merge.
 _CHUNK = re.compile(r" +[^ ]*|[^ ]+")
 
 Batches = Iterator[pa.RecordBatch]
 
 
+def _draw(state: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
+    """What `Gaps` draws next from each state, and the states after it."""
+    state = state * np.uint64(_FACTOR) + np.uint64(_STEP)
+    if dropout <= 0:
+        return state, np.full(len(state), _NEVER)
+    scale = 1 / math.log1p(-dropout) if dropout < 1 else 0.0
+    return state, (np.log(((state >> np.uint64(11)) + np.uint64(1)) / 2**53) * scale).astype(np.int64)
+
+
+class Gaps:
+    """How many candidates are kept before each skipped one, so that each is skipped with the set probability."""
+
+    def __init__(self, state: int, dropout: float):
+        self.state, self.never = state, dropout <= 0
+        self.scale = 1 / math.log1p(-dropout) if 0 < dropout < 1 else 0.0
+
+    def __iter__(self) -> Gaps:
+        return self
+
+    def __next__(self) -> int:
+        self.state = (self.state * _FACTOR + _STEP) & 0xFFFFFFFFFFFFFFFF
+        return _NEVER if self.never else int(math.log(((self.state >> 11) + 1) / 2**53) * self.scale)
+
+
 class MergeDropoutEncoder:
     """Encodes and decodes texts; `model` is the content of a SentencePiece model file."""
 
@@ -58,6 +93,7 @@ class MergeDropoutEncoder:
                 self.content.append(text.encode())
         self.dropout, self.seed = dropout, seed
         self.costs = {text: cost for text, (cost, _) in self.pieces.items()}
+        self.pairs = Pairs(self.pieces, len(self.content))
         self.known: dict[tuple[str, tuple[int, ...]], tuple[list[int], int]] = {}
 
     def _merge(self, chunk: str, skips: Iterator[int]) -> tuple[list[int], int, int]:
@@ -95,9 +131,10 @@ class MergeDropoutEncoder:
             propose(left)
         return self._ids(filter(None, symbols)), candidates + 1, skip
 
-    def _merge_short(self, chunk: str, skips: tuple[int, ...]) -> tuple[list[int], int]:
+    def _merge_short(self, chunk: str, skips: Sequence[int], gaps: Iterator[int] | None = None) -> tuple[list[int], int]:
         """The same ids and number of candidates as from `_merge`; a search of all pairs is faster than
-        an agenda where there are few.
+        an agenda where there are few. Given `gaps`, more skips are drawn when the last of the list
+        `skips` is reached, and appended; so the last one lies beyond the word.
         """
         symbols, costs = list(chunk), self.costs
         pairs = [costs.get(a + b, math.inf) for a, b in itertools.pairwise(chunk)]
@@ -107,6 +144,8 @@ class MergeDropoutEncoder:
             left = pairs.index(best)
             if candidates in skips:
                 pairs[left] = math.inf
+                if gaps and candidates == skips[-1]:
+                    skips.append(candidates + 1 + next(gaps))
             else:
                 symbols[left] += symbols.pop(left + 1)
                 del pairs[left]
@@ -124,57 +163,190 @@ class MergeDropoutEncoder:
             ids.extend([found[1]] if found else [self.bytes[b] for b in symbol.encode()])
         return ids
 
-    def _known(self, chunk: str, skips: tuple[int, ...]) -> tuple[list[int], int]:
-        found = self.known.get((chunk, skips))
-        if found is None:
-            if len(self.known) >= CACHED_WORDS:
-                self.known.clear()
-            found = self.known[chunk, skips] = self._merge_short(chunk, skips)
+    def _remember(self, key: str | tuple[str, tuple[int, ...]], found: tuple[list[int], int]) -> tuple[list[int], int]:
+        if len(self.known) >= CACHED_WORDS:
+            self.known.clear()
+        self.known[key] = found
         return found
 
-    def _gaps(self, text: str) -> Iterator[int]:
-        """How many candidates are kept before each skipped one, so that each is skipped with the set probability."""
-        state = xxhash.xxh64_intdigest(text.encode(), self.seed)
-        scale = 1 / math.log1p(-self.dropout) if self.dropout < 1 else 0.0
-        while True:
-            state = (state * 6364136223846793005 + 1442695040888963407) & 0xFFFFFFFFFFFFFFFF
-            yield int(math.log(((state >> 11) + 1) / 2**53) * scale)
+    def _plain(self, chunk: str) -> tuple[list[int], int]:
+        """Ids and number of candidates if none is skipped; a long word is left to `_varied`."""
+        if len(chunk) >= LONG_WORD:
+            return [], _ENDLESS
+        return self.known.get(chunk) or self._remember(chunk, self._merge_short(chunk, ()))
+
+    def _varied(self, chunk: str, skip: int, gaps: Iterator[int]) -> tuple[list[int], int, int]:
+        """Ids and number of candidates if `skip` is the first skipped one, and the first skip beyond the word."""
+        if len(chunk) >= LONG_WORD:
+            return self._merge(chunk, itertools.accumulate(gaps, lambda at, gap: at + 1 + gap, initial=skip))
+        skips: tuple[int, ...] = (skip,)
+        while found := self.known.get((chunk, skips)):
+            skip += 1 + next(gaps)
+            if skip >= found[1]:
+                return *found, skip
+            skips += (skip,)
+        drawn = list(skips)
+        found = self._merge_short(chunk, drawn, gaps)
+        skip = drawn.pop()
+        return *self._remember((chunk, tuple(drawn)), found), skip
 
     def encode(self, text: str) -> list[int]:
         """Ids of the text after a leading space; an empty text has none."""
         if not text:
             return []
-        gaps = self._gaps(text) if self.dropout > 0 else itertools.repeat(sys.maxsize)
-        skip = next(gaps)  # the next skipped candidate, counted from the word's first
-        ids: list[int] = []
-        for chunk in _CHUNK.findall(" " + text):
-            if len(chunk) >= LONG_WORD:
-                found, candidates, skip = self._merge(chunk, itertools.accumulate(gaps, lambda at, gap: at + 1 + gap, initial=skip))
-            else:
-                found, candidates = self._known(chunk, ())
-                skips: tuple[int, ...] = ()
-                while skip < candidates:
-                    skips += (skip,)
-                    found, candidates = self._known(chunk, skips)
-                    skip += 1 + next(gaps)
-            skip -= candidates
-            ids += found
-        return ids
+        gaps = Gaps(xxhash.xxh64_intdigest(text.encode(), self.seed), self.dropout)
+        chunks = _CHUNK.findall(" " + text)
+        found = [self._plain(c) for c in chunks]
+        ids = [x for x, _ in found]
+        for word, varied in self._skipping(chunks, list(itertools.accumulate(n for _, n in found)), next(gaps), gaps)[0]:
+            ids[word] = varied
+        return list(itertools.chain.from_iterable(ids))
+
+    def _skipping(self, chunks: list[str], ends: list[int], skip: int, gaps: Iterator[int], start: int = 0) -> tuple[list[tuple[int, list[int]]], int]:
+        """Each word with a skipped candidate and its ids, and the first skip beyond the words. `ends` has the
+        number of candidates up to each word's end if none were skipped, from `start`; skips are counted likewise.
+        """
+        found, word = [], 0
+        while (word := bisect.bisect_right(ends, skip, word)) < len(ends):
+            first = ends[word - 1] if word else start
+            ids, candidates, skip = self._varied(chunks[word], skip - first, gaps)
+            found.append((word, ids))
+            skip += ends[word] - candidates
+            word += 1
+        return found, skip
+
+    def encode_all(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids that `encode` gives for each text, one text after another, and where each begins and ends.
+
+        The texts are worked on side by side: the next word with a skip is only known when the
+        candidates of the last one are counted.
+        """
+        numbers: dict[str, int] = collections.defaultdict(itertools.count().__next__)
+        chunks = [np.fromiter(map(numbers.__getitem__, _CHUNK.findall(" " + t) if t else ()), np.int32) for t in texts]
+        first = np.cumsum([0, *map(len, chunks)])
+        words = np.concatenate([np.zeros(0, np.int32), *chunks])
+        names = list(numbers)
+
+        none = self.pairs.none
+        symbols, long = self.pairs.symbols(names)
+        merged = np.full_like(symbols, none)
+        merged[:, :-1] = self.pairs.merge(symbols[:, :-1], symbols[:, 1:])
+        plain, candidates = merge_plainly(self.pairs, symbols, merged)
+        lengths = (plain != none).sum(1)
+        begins = np.cumsum(lengths) - lengths
+        pool, used = [plain[plain != none]], int(lengths.sum())
+        for i in np.flatnonzero(long).tolist():
+            ids, candidates[i] = self._plain(names[i])
+            pool.append(np.array(ids, np.int32))
+            begins[i], lengths[i] = used, len(ids)
+            used += len(ids)
+        begins, lengths = begins[words], lengths[words]  # of each word's ids in the pool
+
+        ends = np.cumsum(candidates[words])
+        state = np.array([xxhash.xxh64_intdigest(t.encode(), self.seed) for t in texts], np.uint64)
+        state, skips = _draw(state, self.dropout)
+        skips += np.concatenate([[0], ends])[first[:-1]]
+        rows = Rows(self.pairs, len(texts))
+        word = np.zeros(len(texts), np.int64)
+        count = np.zeros(len(texts), np.int64)  # candidates up to now, numbered as in `ends`
+        waiting, active = np.arange(len(texts)), np.zeros(0, np.int64)
+        while len(waiting) or len(active):
+            if len(waiting):
+                word[waiting] = np.searchsorted(ends, skips[waiting], "right")
+                waiting = waiting[word[waiting] < first[waiting + 1]]
+                few = len(waiting) + len(active) < FEW_TEXTS
+                alone = np.ones(len(waiting), bool) if few else long[words[word[waiting]]]
+                for t in waiting[alone].tolist():
+                    a = int(word[t])
+                    b = int(first[t + 1]) if few else a + 1
+                    gaps = Gaps(int(state[t]), self.dropout)
+                    found, skips[t] = self._skipping([names[i] for i in words[a:b].tolist()], ends[a:b].tolist(), int(skips[t]), gaps, int(ends[a - 1]) if a else 0)
+                    state[t] = gaps.state
+                    for i, ids in found:
+                        pool.append(np.array(ids, np.int32))
+                        begins[a + i], lengths[a + i] = used, len(ids)
+                        used += len(ids)
+                again = waiting[alone]
+                waiting = waiting[~alone]
+                new = words[word[waiting]]
+                rows.put(waiting, symbols[new], merged[new])
+                count[waiting] = ends[word[waiting]] - candidates[new]
+                active = np.concatenate([active, waiting])
+                waiting = again
+            found = np.ones(len(active), bool)
+            for _ in range(STEPS):
+                places, found = rows.best(active)
+                places, merging = places[found], active[found]
+                at = count.take(merging)
+                skipped = at == skips.take(merging)
+                count[merging] = at + 1
+                rows.merge(places[~skipped])
+                rows.skip(places[skipped])
+                drawn = merging[skipped]
+                state[drawn], gap = _draw(state[drawn], self.dropout)
+                skips[drawn] += 1 + gap
+            done, active = active[~found], active[found]
+            if len(done):
+                ids = rows.symbols[done]
+                kept = ids != none
+                sizes, at = kept.sum(1), word[done]
+                pool.append(ids[kept])
+                begins[at], lengths[at] = used + np.cumsum(sizes) - sizes, sizes
+                used += len(pool[-1])
+                skips[done] += ends[at] - count[done]
+                waiting = np.sort(np.concatenate([waiting, done]))
+
+        bounds = np.concatenate([[0], np.cumsum(lengths)])
+        ids = np.concatenate(pool)[np.repeat(begins - bounds[:-1], lengths) + np.arange(bounds[-1])]
+        return self._spell(ids, bounds[first])
+
+    def _spell(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Replace characters that are no piece by their bytes' ids, and move the bounds accordingly."""
+        none = self.pairs.none
+        at = np.flatnonzero(symbols > none)
+        if not len(at):
+            return symbols, bounds
+        characters, which = np.unique(symbols[at], return_inverse=True)
+        spelled = [self._ids([chr(c)]) for c in (characters - none - 1).tolist()]
+        sizes = np.ones(len(symbols), np.int8)
+        sizes[at] = np.array([len(x) for x in spelled], np.int8)[which]
+        ends = np.cumsum(np.append(np.int8(0), sizes), dtype=np.int64)
+        ids = np.repeat(symbols, sizes)
+        for i in range(4):
+            longer = sizes[at] > i
+            ids[ends[at[longer]] + i] = np.array([x[i] if i < len(x) else 0 for x in spelled], np.int32)[which[longer]]
+        return ids, ends[bounds]
 
     def decode(self, ids: list[int]) -> str:
         return b"".join([self.content[i] for i in ids])[1:].decode()
 
+    def decode_all(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        """The texts that `decode` gives for the ids between each two bounds."""
+        content = pa.array(self.content, pa.large_binary()).take(pa.array(ids))
+        ends = np.frombuffer(content.buffers()[1], np.int64, len(ids) + 1)[bounds]
+        data = np.frombuffer(content.buffers()[2] or b"", np.uint8)[: ends[-1]]
+        filled = ends[1:] > ends[:-1]  # these begin with the added space
+        text = np.delete(data, ends[:-1][filled])
+        ends = ends - np.concatenate([[0], np.cumsum(filled)])
+        return pa.LargeStringArray.from_buffers(len(filled), pa.py_buffer(ends), pa.py_buffer(text)).cast(pa.string())
+
+
+@functools.lru_cache(1)
+def _encoder(model: bytes, dropout: float, seed: int) -> MergeDropoutEncoder:
+    """A Python worker keeps it from one task to the next."""
+    return MergeDropoutEncoder(model, dropout, seed)
+
 
 def _encode(model: bytes, dropout: float, seed: int) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
-        encoder = MergeDropoutEncoder(model, dropout, seed)
-        for batch in pieces(batches, "_text"):
-            ids = [None if t is None else encoder.encode(t) for t in batch.column("_text").to_pylist()]
-            decoded = [None if x is None else encoder.decode(x) for x in ids]
-            own = [batch.column(i) for i in range(batch.num_columns - 1)]
-            yield pa.RecordBatch.from_arrays(
-                [*own, pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.string())], names=[*batch.schema.names[:-1], "token_ids", "decoded"]
-            )
+        encoder = _encoder(model, dropout, seed)
+        for batch in pieces(batches, "_text", GROUP_BYTES):
+            texts = batch.column("_text")
+            ids, bounds = encoder.encode_all(texts.fill_null("").to_pylist())
+            nulls = texts.is_null()
+            lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()), mask=nulls)
+            columns = [*(batch.column(i) for i in range(batch.num_columns - 1)), lists]
+            yield pa.RecordBatch.from_arrays([*columns, pc.if_else(nulls, None, encoder.decode_all(ids, bounds))], names=[*batch.schema.names[:-1], "token_ids", "decoded"])
 
     return run
 

@@ -94,14 +94,14 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     return Words(hashes, np.searchsorted(starts, offsets), starts, ends, data, offsets)
 
 
-def pieces(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut record batches into runs of whole rows with about PIECE_BYTES of text each."""
+def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches into runs of whole rows with about `size` bytes of text each."""
     for batch in batches:
         if not batch.num_rows:
             continue
         lengths = batch.column(batch.schema.get_field_index(column))
         sizes = np.array([0 if n is None else n for n in pc.binary_length(lengths).to_pylist()], np.int64)
-        piece = np.cumsum(sizes) // PIECE_BYTES
+        piece = np.cumsum(sizes) // size
         edges = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), batch.num_rows]
         for a, b in zip(edges, edges[1:], strict=False):
             yield batch.slice(a, b - a)

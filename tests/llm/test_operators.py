@@ -280,6 +280,27 @@ def test_short_words_merge_as_long_ones_do():
             assert encoder._merge_short(word, skips) == encoder._merge(word, iter(skips))[:2]
 
 
+def test_texts_encoded_side_by_side_have_the_ids_they_have_alone(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    # Texts made up for the test: characters outside the vocabulary, long words, no words.
+    odd = ["", " ", "\n\n", "x", "é ß 漢 ▁ <s>  x\U0001f600", "a" * 500 + " b" + "x" * 130, "unbelievably" * 2 + " end", "aaaaaaaa " * 9]
+    own = [*odd, *(prose(seed, 40 + 5 * seed) for seed in range(50)), *(f"international {i} readings" for i in range(30))]
+    merged = []
+    merge = subwords.MergeDropoutEncoder._merge_short
+    monkeypatch.setattr(subwords.MergeDropoutEncoder, "_merge_short", lambda self, chunk, *rest: merged.append(chunk) or merge(self, chunk, *rest))
+    for dropout in (0, 0.1, 0.4, 1.0):
+        encoder = subwords.MergeDropoutEncoder(model, dropout, 5)
+        merged.clear()
+        ids, bounds = encoder.encode_all(own)
+        together = len(merged)
+        assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:], strict=False)] == [encoder.encode(t) for t in own]
+        assert together < len(merged) / 2  # most words are not merged one by one
+        assert encoder.decode_all(ids, bounds).to_pylist() == own
+    ids, bounds = encoder.encode_all([])
+    assert len(ids) == 0 and bounds.tolist() == [0]
+
+
 def test_a_frequent_word_takes_many_segmentations_and_seeds_add_more():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         model = file.read()
