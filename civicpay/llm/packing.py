@@ -13,6 +13,7 @@ source; so no block waits for another.
 
 from __future__ import annotations
 
+import functools
 import os
 from collections import deque
 from collections.abc import Callable, Iterator
@@ -57,6 +58,13 @@ def _encode_words(encoder: Tokenizer, words: list[bytes]) -> Iterator[bytes]:
             start = stop
 
 
+@functools.lru_cache(1)
+def _encoder(tokenizer: str) -> Tokenizer:
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(tokenizer)
+
+
 def _tokenize(tokenizer: str, end: int) -> Callable[[Batches], Batches]:
     """Token ids of whole texts with `end` appended. The tokenizer drops white space, so words
     are encoded on their own and remembered, about CACHED_WORDS of them.
@@ -64,11 +72,9 @@ def _tokenize(tokenizer: str, end: int) -> Callable[[Batches], Batches]:
 
     def run(batches: Batches) -> Batches:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
         from civicpay.llm import packing
 
-        encoder = Tokenizer.from_str(tokenizer)
+        encoder = _encoder(tokenizer)
         known, before = packing._known.get(tokenizer, ({}, {}))
         last = np.array([end], "<u4").tobytes()
         for batch in pieces(batches):

@@ -229,6 +229,29 @@ def test_packing_remembers_words_that_are_met_again(monkeypatch):
     assert len(list(run(iter(batches)))) == 20 and encoded.count(b"often") == 1
 
 
+def test_packing_loads_a_tokenizer_once_for_several_tasks(monkeypatch):
+    import pyarrow as pa
+    import tokenizers
+
+    loaded = []
+
+    class Counting:
+        @staticmethod
+        def from_str(text):
+            loaded.append(text)
+            return tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        content = file.read() + "\n"
+    tokenizer = tokenizers.Tokenizer.from_str(content)
+    monkeypatch.setattr(tokenizers, "Tokenizer", Counting)
+    for text in ("one two", "two three"):
+        batch = pa.RecordBatch.from_pydict({"doc_id": [1], "source": [""], "text": [text]})
+        ids = next(packing._tokenize(content, 1)(iter([batch]))).column("ids")[0].as_py()
+        assert packing._wide(ids).tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+    assert len(loaded) == 1
+
+
 def test_packing_places_every_token_once(docs, texts):
     from tokenizers import Tokenizer
 
