@@ -14,7 +14,9 @@ source; so no block waits for another.
 from __future__ import annotations
 
 import functools
+import json
 import os
+import re
 from collections import deque
 from collections.abc import Callable, Iterator
 from typing import TYPE_CHECKING
@@ -36,6 +38,11 @@ BLOCK_TOKENS = 4_000_000
 CACHED_WORDS = 600_000
 GROUPED_WORDS = 500
 
+# Words in Latin letters up to U+017F, digits and signs, but without "<", with which special tokens begin. They are
+# in composed form already, and lower-casing them does not depend on the letters around.
+_LATIN = re.compile(rb"(?:[!-;=-~]|\xc2[\xa1-\xbf]|[\xc3-\xc5][\x80-\xbf])+")
+_LOWER_CASING = ({"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"})
+
 Batches = Iterator[pa.RecordBatch]
 
 # Words already encoded, by tokenizer; a Python worker keeps them from one task to the next. The second
@@ -65,6 +72,33 @@ def _encoder(tokenizer: str) -> Tokenizer:
     return Tokenizer.from_str(tokenizer)
 
 
+@functools.lru_cache(1)
+def _lower_case_encoder(tokenizer: str) -> Tokenizer | None:
+    """The tokenizer for _LATIN words that are in lower case already, without the cost of its normalizer;
+    None if that does more to such words than to lower-case them.
+    """
+    parts = json.loads(tokenizer)
+    steps = (parts.get("normalizer") or {}).get("normalizers", [])
+    if {"type": "Lowercase"} not in steps or any(step not in _LOWER_CASING for step in steps):
+        return None
+    if parts.get("post_processor") or not all(token["content"].startswith("<") for token in parts.get("added_tokens", [])):
+        return None
+    whole = _encoder(tokenizer)
+    encoder = type(whole)(whole.model)
+    encoder.pre_tokenizer = whole.pre_tokenizer
+    return encoder
+
+
+def _encode_new(tokenizer: str, words: set[bytes]) -> Iterator[tuple[bytes, bytes]]:
+    """Words with their token ids."""
+    encoder = _lower_case_encoder(tokenizer)
+    latin = [word for word in words if _LATIN.fullmatch(word)] if encoder else []
+    if encoder:
+        yield from zip(latin, _encode_words(encoder, [word.decode().lower().encode() for word in latin]), strict=True)
+    others = list(words.difference(latin))
+    yield from zip(others, _encode_words(_encoder(tokenizer), others), strict=True)
+
+
 def _tokenize(tokenizer: str, end: int) -> Callable[[Batches], Batches]:
     """Token ids of whole texts with `end` appended. The tokenizer drops white space, so words
     are encoded on their own and remembered, about CACHED_WORDS of them.
@@ -74,7 +108,6 @@ def _tokenize(tokenizer: str, end: int) -> Callable[[Batches], Batches]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from civicpay.llm import packing
 
-        encoder = _encoder(tokenizer)
         known, before = packing._known.get(tokenizer, ({}, {}))
         last = np.array([end], "<u4").tobytes()
         for batch in pieces(batches):
@@ -85,8 +118,7 @@ def _tokenize(tokenizer: str, end: int) -> Callable[[Batches], Batches]:
             missing = set().union(*texts).difference(known)
             again = missing & before.keys()
             known.update((word, before[word]) for word in again)
-            new = list(missing - again)
-            known.update(zip(new, _encode_words(encoder, new), strict=True))
+            known.update(_encode_new(tokenizer, missing - again))
             ids = [b"".join([*map(known.__getitem__, words), last]) for words in texts]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("source"), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array([_narrow(x) for x in ids], pa.binary())],

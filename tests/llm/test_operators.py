@@ -252,6 +252,22 @@ def test_packing_loads_a_tokenizer_once_for_several_tasks(monkeypatch):
     assert len(loaded) == 1
 
 
+def test_packing_encodes_latin_words_without_the_normalizer(monkeypatch):
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(packing, "_known", {})
+    encode, plain = packing._encode_words, []
+    monkeypatch.setattr(packing, "_encode_words", lambda encoder, new: plain.extend(new if encoder.normalizer is None else []) or encode(encoder, new))
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        content = file.read()
+    words = "Town TOWN's \u00c9COLE, \u0130zmir Stra\u00dfe \u017fo x\u00ad1 \u039f\u03a3 e\u0301t\u00e9 a\u00a0b \x1c1 <|endoftext|> <|ENDOFTEXT|> a<b \u212b \u4e2d"
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1], "source": [""], "text": [words]})
+    ids = next(packing._tokenize(content, 1)(iter([batch]))).column("ids")[0].as_py()
+    assert packing._wide(ids).tolist() == [*Tokenizer.from_str(content).encode(words, add_special_tokens=False).ids, 1]
+    assert {b"town", b"town's", "\u00e9cole,".encode()} <= set(plain) and b"<|endoftext|>" not in plain
+
+
 def test_packing_places_every_token_once(docs, texts):
     from tokenizers import Tokenizer
 
